@@ -258,12 +258,22 @@ def merge_links(stored: DataFrame, parsed_articles: DataFrame, versions: DataFra
 @dataclass
 class BatchResult:
     history: History        # all rows after the batch
-    added: History          # rows added by the batch (versions: new ones only)
+    added: History          # rows the batch adds or restates (versions and extraction of its fingerprints)
     report: DataFrame       # one row per pending object
+    cached: list            # intermediate tables persisted for the batch
 
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
-def load_batch(stored: History, docs: DataFrame) -> BatchResult:
-    """Merge one batch of prepared objects (see :func:`prepare_docs`) into stored history."""
+
+def load_batch(stored: History, docs: DataFrame, cache: bool = False) -> BatchResult:
+    """Merge one batch of prepared objects (see :func:`prepare_docs`) into stored history.
+
+    With ``cache``, the parsed chapters and articles and the versions are
+    persisted, so that writing all tables re-parses nothing; call
+    ``release()`` on the result afterwards.
+    """
     valid = docs.filter(F.col("loaded"))
     statuses_new = merge_statuses(stored.statuses, valid)
     laws_new = merge_laws(stored.laws, valid)
@@ -271,6 +281,14 @@ def load_batch(stored: History, docs: DataFrame) -> BatchResult:
     versions_all, versions_new = merge_versions(stored.versions, groups)
     extraction_all = merge_extraction(stored.extraction, groups)
     parsed_chapters, parsed_articles = parse_version_texts(valid, groups)
+    cached = []
+    if cache:
+        from pyspark import StorageLevel
+
+        parsed_chapters = parsed_chapters.persist(StorageLevel.MEMORY_AND_DISK)
+        parsed_articles = parsed_articles.persist(StorageLevel.MEMORY_AND_DISK)
+        versions_all = versions_all.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [parsed_chapters, parsed_articles, versions_all]
     chapters_new = merge_chapters(stored.chapters, parsed_chapters)
     articles_new = merge_article_revisions(stored.articles, parsed_articles)
     links_new = merge_links(stored.links, parsed_articles, versions_all)
@@ -284,8 +302,12 @@ def load_batch(stored: History, docs: DataFrame) -> BatchResult:
         articles=stored.articles.unionByName(articles_new),
         links=stored.links.unionByName(links_new),
     )
-    added = History(statuses_new, laws_new, versions_new, extraction_all, chapters_new, articles_new, links_new)
-    return BatchResult(history, added, load_report(docs, versions_all, history.links))
+    touched = groups.select("law_id", "hash")
+    versions_touched = versions_all.join(touched, ["law_id", "hash"], "left_semi")
+    touched_ids = touched.select(digest(F.col("law_id"), F.col("hash")).alias("law_version_id"))
+    extraction_touched = extraction_all.join(touched_ids, "law_version_id", "left_semi")
+    added = History(statuses_new, laws_new, versions_touched, extraction_touched, chapters_new, articles_new, links_new)
+    return BatchResult(history, added, load_report(docs, versions_all, history.links), cached)
 
 
 def load_report(docs: DataFrame, versions: DataFrame, links: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def objects(spark: SparkSession, root: str, date: str | None = None) -> DataFram
 def prepared(spark: SparkSession, root: str) -> DataFrame:
     """Every object validated, with header, status, fingerprint, law and effective date."""
     docs = V.prepare_docs(objects(spark, root), _t(spark, root, "sources"), E.hijri_month_table(spark))
+    # Kept for the rest of the query: several history tables are built from it.
     return docs.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -381,3 +382,46 @@ def approx_change_monitoring(spark: SparkSession, root: str) -> DataFrame:
 def today_in_riyadh() -> str:
     """The current date in Asia/Riyadh (UTC+3, no daylight saving)."""
     return (_dt.datetime.now(_dt.timezone.utc) + _dt.timedelta(hours=3)).date().isoformat()
+
+
+# ---------------------------------------------------------------------------
+# Timelines and audits over all objects
+# ---------------------------------------------------------------------------
+
+
+def late_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Objects that landed after an object of the same law with a later collection date had landed."""
+    from lawtrail.operators.timeline import late_objects
+
+    return late_objects(valid_objects(spark, root))
+
+
+def article_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every (logical article, content) seen in any valid object, with first/last collection date and object count."""
+    from lawtrail.operators.timeline import article_history as timeline
+
+    docs = valid_objects(spark, root)
+    return timeline(_article_rows(docs))
+
+
+def _article_rows(docs: DataFrame) -> DataFrame:
+    from lawtrail.functions.text import fingerprint
+
+    arts = D.parse_articles(docs.select(KEY, "text"))
+    meta = docs.select(KEY, "title_ar", "issue_date", "collected_at")
+    a = arts.select(KEY, "chapter_title_ar", F.col("title_ar").alias("article_title_ar"), fingerprint(F.col("content_ar")).alias("hash"))
+    return a.join(meta, KEY)
+
+
+CHANGE_WINDOW = ("2025-12-31", "2026-12-31")
+
+
+def changes_between_dates(spark: SparkSession, root: str, d1: str = CHANGE_WINDOW[0], d2: str = CHANGE_WINDOW[1]) -> DataFrame:
+    """Articles added, deleted or reworded between each law's state at ``d1`` and at ``d2``."""
+    from lawtrail.operators.timeline import changes_between, state_at
+
+    docs = valid_objects(spark, root)
+    s1, s2 = state_at(docs, d1), state_at(docs, d2)
+    chosen = s1.select(KEY).unionByName(s2.select(KEY)).distinct()
+    rows = _article_rows(docs.join(chosen, KEY, "left_semi"))
+    return changes_between(rows, s1, s2)

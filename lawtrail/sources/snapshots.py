@@ -106,3 +106,43 @@ def land_snapshots(store_objects: DataFrame, new_objects: DataFrame) -> DataFram
     kept = store_objects.select(*cols).join(new_objects.select(KEY), KEY, "left_anti")
     return kept.unionByName(new_objects.select(*cols))
 
+
+
+# Reference SQL (DuckDB) for the store-level jobs above, over tables registered
+# under their own names.  Used by the tests to check the DataFrame versions.
+
+LATEST_OBJECTS_SQL = """
+SELECT raw_object_key,
+       CAST(split_part(raw_object_key, '/', 1) AS DATE) AS collected_at,
+       split_part(raw_object_key, '/', 2) AS document_id,
+       text
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY raw_object_key ORDER BY landed_at DESC) AS rn
+  FROM snapshots WHERE raw_object_key LIKE '%/raw.txt'
+) WHERE rn = 1
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT raw_object_key,
+       count(*) AS landings,
+       count(DISTINCT text) + max(CASE WHEN text IS NULL THEN 1 ELSE 0 END) AS distinct_texts,
+       min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at
+FROM snapshots GROUP BY raw_object_key HAVING count(*) > 1
+"""
+
+PENDING_OBJECTS_SQL = """
+SELECT o.* FROM (""" + LATEST_OBJECTS_SQL + """) o
+WHERE NOT EXISTS (SELECT 1 FROM processed_objects p WHERE p.raw_object_key = o.raw_object_key)
+"""
+
+LEDGER_UPSERT_KEEP_SQL = """
+SELECT raw_object_key, processed_at FROM processed_objects
+UNION ALL
+SELECT o.raw_object_key, o.landed_at AS processed_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY raw_object_key ORDER BY landed_at DESC) AS rn
+  FROM snapshots WHERE raw_object_key LIKE '%/raw.txt'
+) o
+WHERE o.rn = 1 AND NOT EXISTS (SELECT 1 FROM processed_objects p WHERE p.raw_object_key = o.raw_object_key)
+"""
