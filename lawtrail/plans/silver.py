@@ -21,7 +21,6 @@ import time
 from functools import reduce
 
 from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
