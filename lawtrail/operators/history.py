@@ -66,6 +66,11 @@ class History:
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
+    def checkpoint(self) -> "History":
+        """The same tables written to the session's checkpoint folder, so that plans built on
+        them (the star schema, its checks) stay short and survive lost executors."""
+        return History(**{name: df.checkpoint(eager=True) for name, df in self.tables().items()})
+
 
 def digest(*cols: Column) -> Column:
     """Surrogate id: SHA-256 of the natural key's parts joined by a unit separator."""

@@ -21,6 +21,7 @@ from lawtrail.operators import history as V
 from lawtrail.operators import marts as G
 from lawtrail.operators import quality as Q
 from lawtrail.operators import reports as R
+from lawtrail.session import scratch_root
 from lawtrail.sources import snapshots as S
 
 KEY = "raw_object_key"
@@ -48,7 +49,8 @@ def valid_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def history(spark: SparkSession, root: str) -> V.History:
     """History built from all objects in one batch, starting from empty tables (ledger ignored)."""
-    return V.load_batch(V.History.empty(spark), prepared(spark, root)).history
+    scratch_root(spark)
+    return V.load_batch(V.History.empty(spark), prepared(spark, root)).history.checkpoint()
 
 
 def star(spark: SparkSession, root: str) -> tuple[V.History, dict[str, DataFrame]]:

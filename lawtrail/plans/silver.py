@@ -144,6 +144,12 @@ def load(spark: SparkSession, wh: Warehouse, landings: DataFrame, sources: DataF
     if docs.isEmpty():
         docs.unpersist()
         return None
+    # A rerun only re-examines rejected objects: when none loads and every reject is
+    # already quarantined, the batch would add nothing, so nothing is written.
+    new_rejects = docs.filter(~F.col("loaded")).select(KEY).join(wh.read_table("quarantine").select(KEY), KEY, "left_anti")
+    if docs.filter(F.col("loaded")).isEmpty() and new_rejects.isEmpty():
+        docs.unpersist()
+        return None
     result = V.load_batch(wh.history(), docs, cache=True)
     loaded = docs.filter(F.col("loaded")).select(KEY, F.lit(run_time).cast("timestamp").alias("processed_at"))
     quarantine = docs.filter(~F.col("loaded")).select(KEY, "collected_at", "reject_reason", "text")
