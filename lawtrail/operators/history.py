@@ -91,8 +91,8 @@ def attach_source(docs: DataFrame, sources: DataFrame, name: str = DEFAULT_SOURC
 
     The sources table is a small fixed list, so it is broadcast.
     """
-    src = sources.filter(F.col("name_en") == F.lit(name)).select(F.col("id").alias("source_id"))
-    return docs.join(F.broadcast(src), F.lit(True), "left")
+    src = sources.filter(F.col("name_en") == F.lit(name)).select(F.col("id").alias("source_id"), F.lit(name).alias("_source_name"))
+    return docs.withColumn("_source_name", F.lit(name)).join(F.broadcast(src), "_source_name", "left").drop("_source_name")
 
 
 def merge_statuses(stored: DataFrame, docs: DataFrame) -> DataFrame:

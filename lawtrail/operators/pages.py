@@ -190,9 +190,11 @@ def discover_links(listings: DataFrame, base_url: str = BASE_URL, needle: str =
     """Law links of listing pages up to the first page without one: url, page_number, position (first seen)."""
     p = with_parsed_html(listings.select("page_number", "html"), "html", "page")
     p = p.select("page_number", F.filter("page.anchors", lambda a: a["href"].contains(needle)).alias("_links"))
-    stop = p.filter(F.size("_links") == 0).agg(F.min("page_number").alias("_stop"))
-    # One row: the first empty page (NULL when every page has links).
-    kept = p.crossJoin(F.broadcast(stop)).filter(F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop")))
+    # One row: the first page without links (NULL when every page has some), joined on a constant key.
+    stop = p.filter(F.size("_links") == 0).agg(F.min("page_number").alias("_stop")).withColumn("_one", F.lit(1))
+    kept = p.withColumn("_one", F.lit(1)).join(F.broadcast(stop), "_one").filter(
+        F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop"))
+    )
     links = kept.select("page_number", F.posexplode("_links").alias("_i", "_a")).select(
         "page_number",
         (F.col("_i") + 1).cast("int").alias("position"),

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from lawtrail.operators.marts import STAR_TABLES, UPDATED
 
 
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """Columns of several one-row aggregates in one row (an equi-join on a constant key, each side one row)."""
+    keyed = [df.withColumn("_one", F.lit(1)) for df in one_row_frames]
+    return reduce(lambda a, b: a.join(F.broadcast(b), "_one"), keyed).drop("_one")
+
+
 def table_row_counts(spark: SparkSession, star: dict[str, DataFrame]) -> DataFrame:
     """table_name, row_count for the five star-schema tables (0 for an empty table)."""
     parts = [star[name].agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -26,7 +32,7 @@ def duplicate_keys(star: dict[str, DataFrame]) -> DataFrame:
     """Rows minus distinct non-NULL keys, for regulations and for articles."""
     reg = star["dim_regulations"].agg((F.count(F.lit(1)) - F.count_distinct("regulation_id")).cast("long").alias("duplicate_regulations"))
     art = star["dim_articles"].agg((F.count(F.lit(1)) - F.count_distinct("article_id")).cast("long").alias("duplicate_articles"))
-    return reg.crossJoin(art)
+    return side_by_side(reg, art)
 
 
 def orphan_articles(star: dict[str, DataFrame]) -> DataFrame:
@@ -47,7 +53,7 @@ def orphan_facts(star: dict[str, DataFrame]) -> DataFrame:
     arts = star["dim_articles"].select("article_id").distinct()
     a = fact.join(regs, "regulation_id", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("orphan_fact_regulations"))
     b = fact.join(arts, "article_id", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("orphan_fact_articles"))
-    return a.crossJoin(b)
+    return side_by_side(a, b)
 
 
 def invalid_fact_dates(star: dict[str, DataFrame]) -> DataFrame:
@@ -73,7 +79,7 @@ def reconcile_changes(links: DataFrame, star: dict[str, DataFrame]) -> DataFrame
     """Changed article links in history against Updated facts."""
     s = links.agg(F.count_if(F.col("is_changed")).cast("long").alias("silver_changed_articles"))
     g = star["fact_article_changes"].agg(F.count_if(F.col("change_type_key") == UPDATED).cast("long").alias("gold_updated_articles"))
-    return s.crossJoin(g)
+    return side_by_side(s, g)
 
 
 def change_report(star: dict[str, DataFrame], versions: DataFrame) -> DataFrame:
