@@ -47,14 +47,21 @@ def valid_objects(spark: SparkSession, root: str) -> DataFrame:
     return prepared(spark, root).filter(F.col("loaded"))
 
 
-def history(spark: SparkSession, root: str) -> V.History:
-    """History built from all objects in one batch, starting from empty tables (ledger ignored)."""
+def history(spark: SparkSession, root: str, cut: bool = False) -> V.History:
+    """History built from all objects in one batch, starting from empty tables (ledger ignored).
+
+    With ``cut``, the tables are written to the session's checkpoint folder (texts
+    parsed once), so that plans with many branches over them stay short.
+    """
+    result = V.load_batch(V.History.empty(spark), prepared(spark, root), cache=cut)
+    if not cut:
+        return result.history
     scratch_root(spark)
-    return V.load_batch(V.History.empty(spark), prepared(spark, root)).history.checkpoint()
+    return result.history.checkpoint()
 
 
 def star(spark: SparkSession, root: str) -> tuple[V.History, dict[str, DataFrame]]:
-    h = history(spark, root)
+    h = history(spark, root, cut=True)
     return h, G.build_star(spark, h)
 
 
