@@ -108,7 +108,7 @@ def land_snapshots(store_objects: DataFrame, new_objects: DataFrame) -> DataFram
 
 
 
-# Reference SQL (DuckDB) for the store-level jobs above, over tables registered
+# Equivalent SQL (DuckDB) for the store-level jobs above, over tables registered
 # under their own names.  Used by the tests to check the DataFrame versions.
 
 LATEST_OBJECTS_SQL = """

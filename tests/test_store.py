@@ -16,7 +16,7 @@ def _norm(rows):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_store_jobs_match_reference_sql(spark, data_dir, folder):
+def test_store_jobs_match_equivalent_sql(spark, data_dir, folder):
     snaps = spark.read.parquet(f"{data_dir}/{folder}/snapshots.parquet")
     ledger = spark.read.parquet(f"{data_dir}/{folder}/processed_objects.parquet")
     objs = S.scan_snapshots(snaps)
