@@ -56,15 +56,17 @@ def change_monitoring(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_change_monitoring(star: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """As :func:`change_monitoring`, with a HyperLogLog++ estimate of distinct regulations.
+def approx_change_monitoring(star: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """As :func:`change_monitoring`, with a mergeable HLL sketch estimate of distinct regulations.
 
-    ``rsd=0.01`` keeps the estimate within a few percent of the truth and exact
-    for small counts (HyperLogLog++ uses exact sparse counting there).
+    DataSketches HLL keeps exact coupons while a group is small (so small
+    counts come out exact) and has a relative standard error of about
+    1.04 / sqrt(2**lg_k) (0.8% at lg_k = 14) once it switches to registers.
+    Sketches combine before the shuffle, so no group's ids are collected.
     """
     return _facts_by_month(star).groupBy("year", "month", "change_type").agg(
         F.count(F.lit(1)).cast("long").alias("changes"),
-        F.approx_count_distinct("regulation_id", rsd).cast("double").alias("regulations_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("regulation_id", lg_k)).cast("double").alias("regulations_estimate"),
     )
 
 
