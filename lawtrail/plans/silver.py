@@ -141,15 +141,14 @@ def load(spark: SparkSession, wh: Warehouse, landings: DataFrame, sources: DataF
     objects = S.scan_snapshots(landings, date)
     pending = S.pending_snapshots(objects, wh.ledger())
     docs = V.prepare_docs(pending, sources, E.hijri_month_table(spark), source_name).persist(StorageLevel.MEMORY_AND_DISK)
-    if docs.isEmpty():
-        docs.unpersist()
-        return None
+    counts = docs.agg(F.count_if(F.col("loaded")).alias("ok"), F.count_if(~F.col("loaded")).alias("bad")).first()
     # A rerun only re-examines rejected objects: when none loads and every reject is
     # already quarantined, the batch would add nothing, so nothing is written.
-    new_rejects = docs.filter(~F.col("loaded")).select(KEY).join(wh.read_table("quarantine").select(KEY), KEY, "left_anti")
-    if docs.filter(F.col("loaded")).isEmpty() and new_rejects.isEmpty():
-        docs.unpersist()
-        return None
+    if counts["ok"] == 0:
+        quarantined = wh.read_table("quarantine").select(KEY)
+        if counts["bad"] == 0 or docs.filter(~F.col("loaded")).select(KEY).join(quarantined, KEY, "left_anti").isEmpty():
+            docs.unpersist()
+            return None
     result = V.load_batch(wh.history(), docs, cache=True)
     loaded = docs.filter(F.col("loaded")).select(KEY, F.lit(run_time).cast("timestamp").alias("processed_at"))
     quarantine = docs.filter(~F.col("loaded")).select(KEY, "collected_at", "reject_reason", "text")
