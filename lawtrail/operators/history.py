@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lawtrail.functions.ordinals import PLACEHOLDER_CHAPTER_AR, PLACEHOLDER_CHAPTER_EN
 from lawtrail.functions.text import fingerprint
 from lawtrail.operators import documents as D
-from lawtrail.operators.ranking import dense_sequence
+from lawtrail.operators.ranking import dense_sequence, distributed_lag
 
 KEY = "raw_object_key"
 SEP = "\u001f"
@@ -247,8 +247,10 @@ def merge_links(stored: DataFrame, parsed_articles: DataFrame, versions: DataFra
     touched = new.select(*logical).distinct()
     prior = stored.join(touched, logical, "left_semi").select(*logical, "version_number", "hash", F.lit(False).alias("_new"))
     both = prior.unionByName(new.select(*logical, "version_number", "hash", F.lit(True).alias("_new")))
-    w = Window.partitionBy(*logical).orderBy("version_number")
-    flagged = both.withColumn("is_changed", F.coalesce(F.lag("hash").over(w) != F.col("hash"), F.lit(False)))
+    # The previous version's fingerprint of each logical article; range-partitioned so that a
+    # law with very many versions is not one task per article.
+    flagged = distributed_lag(both, logical, "version_number", "hash", "_prev_hash")
+    flagged = flagged.withColumn("is_changed", F.coalesce(F.col("_prev_hash") != F.col("hash"), F.lit(False)))
     flags = flagged.filter("_new").select(*logical, "version_number", "is_changed")
     out = new.join(flags, logical + ["version_number"])
     cols = [c.strip().split(" ")[0] for c in SCHEMAS["links"].split(",")]

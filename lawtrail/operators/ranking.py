@@ -62,3 +62,27 @@ def window_sequence(df: DataFrame, group: str, order: str, out: str) -> DataFram
     """Same result as :func:`dense_sequence` with a plain window (one task per group)."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(order)).cast("long"))
 
+
+
+def distributed_lag(df: DataFrame, group: list[str], order: str, value: str, out: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous row of the same group in ``order`` (NULL for the first).
+
+    Equal to ``lag(value) OVER (PARTITION BY group ORDER BY order)`` with
+    ``order`` unique per group, without one task per group: rows are
+    range-partitioned on (group, order), the lag is taken inside each range
+    partition, and the first row of a group in a partition takes the last value
+    the group had in the previous partition (a table of one row per partition
+    and group).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id())
+    # Materialised once, so the boundary table and the rows come from one range partitioning.
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    w = Window.partitionBy("_pid", *group).orderBy(order)
+    local = ranged.withColumn("_lag", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    last = ranged.groupBy("_pid", *group).agg(F.max_by(value, order).alias("_last"))
+    prev = last.withColumn("_prev", F.lag("_last").over(Window.partitionBy(*group).orderBy("_pid"))).drop("_last")
+    j = local.join(prev, ["_pid", *group], "left")
+    return j.withColumn(out, F.when(F.col("_first"), F.col("_prev")).otherwise(F.col("_lag"))).drop("_pid", "_lag", "_first", "_prev")
