@@ -86,3 +86,24 @@ def distributed_lag(df: DataFrame, group: list[str], order: str, value: str, out
     prev = last.withColumn("_prev", F.lag("_last").over(Window.partitionBy(*group).orderBy("_pid"))).drop("_last")
     j = local.join(prev, ["_pid", *group], "left")
     return j.withColumn(out, F.when(F.col("_first"), F.col("_prev")).otherwise(F.col("_lag"))).drop("_pid", "_lag", "_first", "_prev")
+
+
+def distributed_running_sum(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                            partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the group's rows up to and including this one in ``order``.
+
+    Equal to ``sum(value) OVER (PARTITION BY group ORDER BY order ROWS UNBOUNDED PRECEDING)`` on rows whose
+    order keys are distinct or whose ties do not matter to the caller: range-partitioned on (group, order),
+    summed inside each partition, plus the group's total in earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(value).over(w))
+    totals = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
+    j = local.join(offsets, ["_pid", *group])
+    return j.withColumn(out, F.col("_local") + F.col("_off")).drop("_pid", "_local", "_off")

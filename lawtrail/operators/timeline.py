@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lawtrail.operators.ranking import distributed_running_sum
+
 KEY = "raw_object_key"
 LAW = ["title_ar", "issue_date"]
 LOGICAL = LAW + ["chapter_title_ar", "article_title_ar"]
@@ -36,8 +38,9 @@ def late_objects(objects: DataFrame) -> DataFrame:
     )
     both = filed.unionByName(asks)
     # Asks sort before filed rows landed at the same instant, so only strictly earlier landings count.
-    w = Window.partitionBy(*LAW, "_lvl", "_blk").orderBy("landed_at", "_filed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = both.withColumn("_before", F.sum("_filed").over(w)).filter(F.col("_filed") == 0)
+    # Range-partitioned running count, so a law holding many objects is not one task per block.
+    counted = distributed_running_sum(both, [*LAW, "_lvl", "_blk"], ["landed_at", "_filed"], "_filed", "_before")
+    counted = counted.filter(F.col("_filed") == 0)
     per_object = counted.groupBy(KEY).agg(F.sum("_before").cast("long").alias("overtaken_by"))
     return (
         o.join(per_object, KEY)
