@@ -220,3 +220,13 @@ def latest_page_per_document(pages_ok: DataFrame) -> DataFrame:
     """One page per document id: the one fetched last (ties: greatest URL)."""
     w = Window.partitionBy("document_id").orderBy(F.col("fetched_at").desc(), F.col("url").desc())
     return pages_ok.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+# Equivalent SQL (DuckDB) of :func:`key_pages` over the table ``law_pages``, used by the tests.
+KEYED_PAGES_SQL = r"""
+SELECT url, fetched_at,
+       NULLIF(regexp_extract(url, '/LawDetails/([0-9a-fA-F-]+)/', 1), '') AS document_id,
+       (NULLIF(regexp_extract(url, '/LawDetails/([0-9a-fA-F-]+)/', 1), '') IS NULL
+        OR fetch_error IS NOT NULL OR html IS NULL) AS failed
+FROM law_pages
+"""

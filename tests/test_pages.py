@@ -64,3 +64,15 @@ def test_discover_links(spark):
     df = spark.createDataFrame(rows, "page_number bigint, html string")
     got = {r["url"].rsplit("/", 2)[1]: (r["page_number"], r["position"]) for r in H.discover_links(df).collect()}
     assert got == {"a": (1, 1), "b": (1, 2), "c": (2, 2)}
+
+
+def test_key_pages_match_equivalent_sql(spark, data_dir):
+    import duckdb
+
+    for folder in ("odd", "sf0.001"):
+        path = f"{data_dir}/{folder}/law_pages.parquet"
+        got = sorted((r[0], r[2], r[3]) for r in H.key_pages(spark.read.parquet(path)).select("url", "fetched_at", "document_id", "failed").collect())
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW law_pages AS SELECT * FROM '{path}'")
+        want = sorted((r[0], r[2], r[3]) for r in con.execute(H.KEYED_PAGES_SQL).fetchall())
+        assert got == want
