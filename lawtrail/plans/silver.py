@@ -33,6 +33,8 @@ from lawtrail.sources import snapshots as S
 KEY = "raw_object_key"
 LEDGER_SCHEMA = "raw_object_key string, processed_at timestamp"
 QUARANTINE_SCHEMA = "raw_object_key string, collected_at date, reject_reason string, text string"
+# Batches with at most this many loadable objects number new versions with a plain window.
+SMALL_BATCH_OBJECTS = 100_000
 RESTATED_KEYS = {"versions": ["law_version_id"], "extraction": ["law_version_id", "field_name"]}
 
 
@@ -149,7 +151,7 @@ def load(spark: SparkSession, wh: Warehouse, landings: DataFrame, sources: DataF
         if counts["bad"] == 0 or docs.filter(~F.col("loaded")).select(KEY).join(quarantined, KEY, "left_anti").isEmpty():
             docs.unpersist()
             return None
-    result = V.load_batch(wh.history(), docs, cache=True)
+    result = V.load_batch(wh.history(), docs, cache=True, small_batch=counts["ok"] <= SMALL_BATCH_OBJECTS)
     loaded = docs.filter(F.col("loaded")).select(KEY, F.lit(run_time).cast("timestamp").alias("processed_at"))
     quarantine = docs.filter(~F.col("loaded")).select(KEY, "collected_at", "reject_reason", "text")
     wh.append(result.added, loaded, quarantine)
