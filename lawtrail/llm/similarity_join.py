@@ -84,17 +84,38 @@ def _band(n: np.ndarray, percent: int) -> np.ndarray:
     return np.floor(np.log(n) / -math.log(percent / 100) + 1e-9).astype(np.int64)
 
 
+def _prefix_length(n: int, percent: int) -> int:
+    """Long enough for two linked sets to share n // 20 + 1 prefix n-grams, n being the smaller size."""
+    return min(n, n + (-percent * n) // 100 + n // 20 + 1)
+
+
 def _cells(token: np.ndarray, group: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """Distinct (leader, band, group) of groups that share a token and a band; the leader is the cell's least group."""
-    band = _band(n, percent)
-    token, group, band = np.tile(token, 2), np.tile(group, 2), np.concatenate([band, band + 1])
-    order = np.lexsort((mix(group), band, token))
-    token, group, band = token[order], group[order], band[order]
-    new = np.append(True, (token[1:] != token[:-1]) | (band[1:] != band[:-1]))
-    size = np.diff(np.append(np.flatnonzero(new), len(token)))
-    leader, shared = np.repeat(group[new], size), np.repeat(size, size) > 1
-    rows = np.unique(np.rec.fromarrays([leader[shared], band[shared], group[shared]]))
-    return rows.f0, rows.f1, rows.f2
+    """Groups that share a token with a group of compatible size: leader, band, group, size, shared tokens.
+
+    A group enters the cells of its own band and the next; the leader is a cell's least
+    group. A token shared in both cells counts once, in the first.
+    """
+    band, count = _band(n, percent), len(token)
+    entry = np.concatenate([np.arange(count)] * 2)
+    cell = np.concatenate([band, band + 1])
+    order = np.lexsort((n[entry], cell, token[entry]))
+    entry, cell = entry[order], cell[order]
+    near = (token[entry[1:]] == token[entry[:-1]]) & (cell[1:] == cell[:-1]) & (100 * n[entry[:-1]] >= percent * n[entry[1:]])
+    kept = np.append(near, False) | np.append(False, near)
+    entry, cell = entry[kept], cell[kept]
+    order = np.lexsort((mix(group[entry]), cell, token[entry]))
+    entry, cell = entry[order], cell[order]
+    new = np.append(True, (token[entry[1:]] != token[entry[:-1]]) | (cell[1:] != cell[:-1]))[: len(entry)]
+    leader = np.repeat(group[entry][new], np.diff(np.append(np.flatnonzero(new), len(entry))))
+    own = np.zeros(count, bool)
+    own[entry[cell == band[entry]]] = True
+    counts = (cell == band[entry]) | ~own[entry]
+    order = np.lexsort((group[entry], cell, leader))
+    leader, cell, entry, counts = leader[order], cell[order], entry[order], counts[order]
+    member = group[entry]
+    first = np.flatnonzero(np.append(True, (leader[1:] != leader[:-1]) | (cell[1:] != cell[:-1]) | (member[1:] != member[:-1]))[: len(entry)])
+    shared = np.add.reduceat(counts.astype(np.int64), first) if len(first) else first
+    return leader[first], cell[first], member[first], n[entry][first], shared
 
 
 def _links(sets: list[np.ndarray], ids: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -136,6 +157,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with equal prefixes and sizes are one group in the candidate search. Groups that
     share a prefix n-gram and a size band meet in a cell, where members are expanded and
     compared exactly; a cell returns only the links that join it, never all its pairs.
+    Prefixes are long enough for linked documents to share many n-grams there, so those
+    that share only a passage with others are not compared.
 
     Returns doc_id, key (see ``content_key``), n_shingles and cluster (null for documents
     without words, which link with nothing).
@@ -156,7 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             for s in shingle_sets(part["text"].to_pylist(), words):
                 n = len(s)
                 common = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s if len(last) else np.zeros(n, bool)
-                prefix = np.concatenate([s[~common], s[common]])[: n + 1 + (-percent * n) // 100]
+                prefix = np.concatenate([s[~common], s[common]])[: _prefix_length(n, percent)]
                 same, group = (mix(mix(x + np.uint64(n)).sum(keepdims=True)).view(np.int64)[0] if n else 0 for x in (s, prefix))
                 out.append((n, same, group, prefix.tobytes()))
             yield to_batch((part["key"], part["doc_id"], *zip(*out)), signed_schema)
@@ -168,7 +191,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tokens = filled.agg(F.sum(F.length("prefix"))).first()[0] or 0
     shards = max(1, tokens // 8 // 2_000_000)
 
-    dealt_type, cell_type = "shard int, groups binary, sizes binary, tokens binary", "leader long, band long, prefix_group long"
+    dealt_type, cell_type = "shard int, groups binary, sizes binary, tokens binary", "leader long, band long, prefix_group long, n long, shared long"
     dealt_schema, cell_schema = arrow_schema(dealt_type), arrow_schema(cell_type)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,14 +206,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def meet(table: pa.Table) -> pa.Table:
         group, n, token = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("groups", np.uint64), ("sizes", np.int64), ("tokens", np.uint64)))
-        leader, band, group = _cells(token, group, n, percent)
-        return pa.Table.from_batches([to_batch((leader.view(np.int64), band, group.view(np.int64)), cell_schema)])
-
-    cells = groups.mapInArrow(deal, dealt_type).groupBy("shard").applyInArrow(meet, cell_type).distinct()
+        leader, band, group, n, shared = _cells(token, group, n, percent)
+        return pa.Table.from_batches([to_batch((leader.view(np.int64), band, group.view(np.int64), n, shared), cell_schema)])
+
+    met = groups.mapInArrow(deal, dealt_type).groupBy("shard").applyInArrow(meet, cell_type)
+    met = met.groupBy("leader", "band", "prefix_group").agg(F.min("n").alias("n"), F.sum("shared").alias("shared")).checkpoint()
+    enough = met.groupBy("prefix_group").agg(F.min("n").alias("n"), F.sum("shared").alias("shared")).where(
+        F.col("shared") > F.floor(F.floor(F.col("n") * percent / 100) / 20))
+    cells = met.join(enough, "prefix_group", "left_semi").select("leader", "band", "prefix_group")
     alone = sets.groupBy("prefix_group").count().where("count > 1")
     alone = alone.select(F.col("prefix_group").alias("leader"), F.lit(-1).cast("long").alias("band"), "prefix_group")
     members = cells.unionByName(alone).join(sets, "prefix_group").select("leader", "band", "same", "key").checkpoint()
-    parts = members.groupBy("leader", "band").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    parts = members.groupBy("leader", "band").agg(F.count("*").alias("size")).where("size > 1").select(
+        "leader", "band", F.ceil(F.col("size") / PART).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("same"), F.col("parts")).cast("int")
     piece = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(
         F.least(i, part).alias("low"), F.greatest(i, part).alias("high"), part.alias("side"))))
