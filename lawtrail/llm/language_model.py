@@ -102,12 +102,12 @@ def _spread(codes: np.ndarray, shards: int) -> np.ndarray:
     return ((mixed >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
 
 
-def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, prior: float = 2_000.0,
+def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, prior: float = 5.0,
                 shard_tokens: int = 3_000_000) -> DataFrame:
     """log10 probability of every whole text under a bigram model learnt from the ``training`` rows.
 
-    A word is drawn given the word before it, with a Dirichlet prior of weight ``prior``
-    around the words' overall shares; words outside the ``vocabulary`` most frequent share
+    A word is drawn given the word before it: its count after that word, smoothed with ``prior``
+    times as many draws from the words' overall shares; words outside the ``vocabulary`` most frequent share
     a class, and are drawn within it by their own counts. Token pairs are dealt to shards by the
     pair, so no word gathers in one task: a shard counts the training pairs, builds its
     trie, looks up the pairs of all documents and returns sums by document.
@@ -122,11 +122,12 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, pr
     counted = count_words(rows.where("training")).checkpoint()
     common = common_words(counted, vocabulary)
     shards = max(1, -(-rows_tokens(common, rows) // shard_tokens))
-    shared = spark.sparkContext.broadcast(common)
+    shared, train_tokens = spark.sparkContext.broadcast(common), common.tokens
     id_type = docs.schema["doc_id"].dataType.simpleString()
     dealt_type = f"shard int, first long, pairs binary, rare binary, row long, doc_id {id_type}, training boolean, n_tokens long, n_known long, base double"
-    sums_type = f"row long, doc_id {id_type}, training boolean, n_tokens long, n_known long, base double, score double"
-    dealt_schema, sums_schema = arrow_schema(dealt_type), arrow_schema(sums_type)
+    sums_type = f"first long, row long, doc_id {id_type}, training boolean, n_tokens long, n_known long, base double, sums binary"
+    out_type = f"doc_id {id_type}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    dealt_schema, sums_schema, out_schema = arrow_schema(dealt_type), arrow_schema(sums_type), arrow_schema(out_type)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per slice: one row a document with what is known here, and its token pairs and rare words by shard."""
@@ -147,7 +148,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, pr
                     rare += [xxhash.xxh64_intdigest(words[i]) for i in np.flatnonzero(~own)]
                     rare_owners += [2 * k + train[k]] * int((~own).sum())
                 told = classes[1:][own]
-                out.append((int(_spread(np.array([row]), shards)[0]), None, None, None, row, ids[k], train[k], len(words) + 1,
+                out.append((int(_spread(np.array([first]), shards)[0]), first, None, None, row, ids[k], train[k], len(words) + 1,
                             int(known[told].sum()), float(base[told].sum())))
                 row += 1
             codes, owners = np.concatenate(codes), np.concatenate(owners)
@@ -164,47 +165,55 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, pr
             yield to_batch(zip(*out), dealt_schema)
 
     def score(table: pa.Table) -> pa.Table:
-        """One shard: count training pairs, build the trie, and sum by document."""
+        """One shard: count training pairs, build the trie, and sum by document, packed by slice."""
         common: CommonWords = shared.value
-        told = table.filter(pa.compute.is_valid(table["row"]))
-        plain = told.select(["row", "doc_id", "training", "n_tokens", "n_known", "base"])
-        plain = plain.append_column("score", pa.array(np.zeros(len(told))))
-        codes, rows, train, rare, rare_rows, rare_train = ([] for _ in range(6))
-        packed = table.filter(pa.compute.is_valid(table["first"]))
-        for first, pairs, words in zip(*(packed[c].to_pylist() for c in ("first", "pairs", "rare"))):
+        is_document = pa.compute.is_valid(table["row"])
+        told = table.filter(is_document).select(["first", "row", "doc_id", "training", "n_tokens", "n_known", "base"])
+        told = told.append_column("sums", pa.nulls(len(told), pa.binary()))
+        dealt = table.filter(pa.compute.invert(is_document))
+        if not len(dealt):
+            return told.cast(sums_schema)
+        codes, owners, rare, rare_owners = [], [], [], []
+        for pairs, words in zip(dealt["pairs"].to_pylist(), dealt["rare"].to_pylist()):
             steps, owner = _unpack(pairs, np.int64, np.uint16)
             codes.append(np.cumsum(steps))
-            rows.append(first + (owner >> 1).astype(np.int64))
-            train.append((owner & 1).astype(bool))
+            owners.append(owner)
             word, owner = _unpack(words, np.uint64, np.uint16)
             rare.append(word)
-            rare_rows.append(first + (owner >> 1).astype(np.int64))
-            rare_train.append((owner & 1).astype(bool))
-        if not codes:
-            return plain.cast(sums_schema)
-        codes, rows, train, rare, rare_rows, rare_train = map(np.concatenate, (codes, rows, train, rare, rare_rows, rare_train))
-        asked, back = np.unique(codes, return_inverse=True)
-        log10 = _pair_scores(asked, np.bincount(back, train, len(asked)), common, prior)[back]
-        _, back = np.unique(rare, return_inverse=True)
-        n = np.bincount(back, rare_train)[back] if len(rare) else np.zeros(0)
-        rare_total, rare_words = common.counts[RARE], common.distinct - len(common.classes)
-        within = np.log10((n + 0.5) / (rare_total + 0.5 * (rare_words + 1)))
-        keys, at = np.unique(np.concatenate([rows, rare_rows]), return_inverse=True)
-        of_pair, of_rare = at[: len(rows)], at[len(rows) :]
-        size = len(keys)
-        sums = np.bincount(of_pair, log10, size) + np.bincount(of_rare, within, size)
-        known, base = np.bincount(of_rare, n > 0, size), np.bincount(of_rare, common.base(n), size)
-        none = pa.nulls(size)
-        found = to_batch((keys, none.cast(sums_schema.field("doc_id").type), none.cast(pa.bool_()), np.zeros(size, np.int64),
-                          known.astype(np.int64), base, sums), sums_schema)
-        return pa.concat_tables([plain.cast(sums_schema), pa.Table.from_batches([found])])
+            rare_owners.append(owner)
+        asked, back = np.unique(np.concatenate(codes), return_inverse=True)
+        log10 = _pair_scores(asked, np.bincount(back, np.concatenate(owners) & 1, len(asked)), common, prior)[back]
+        _, back = np.unique(np.concatenate(rare), return_inverse=True)
+        n = np.bincount(back, np.concatenate(rare_owners) & 1)[back] if len(back) else np.zeros(0)
+        within = np.log10((n + 0.5) / (common.counts[RARE] + 0.5 * (common.distinct - len(common.classes) + 1)))
+        base, sums, at, rare_at = common.base(n), [], 0, 0
+        for pairs, words in zip(owners, rare_owners):
+            of_pair, of_rare = pairs >> 1, words >> 1
+            size = int(max(of_pair.max(initial=0), of_rare.max(initial=0))) + 1
+            here, there = slice(at, at + len(pairs)), slice(rare_at, rare_at + len(words))
+            total = np.bincount(of_pair, log10[here], size) + np.bincount(of_rare, within[there], size)
+            sums.append(_pack(total, np.bincount(of_rare, base[there], size), np.bincount(of_rare, n[there] > 0, size).astype(np.int64)))
+            at, rare_at = here.stop, there.stop
+        none = [None] * len(sums)
+        found = to_batch((dealt["first"].to_pylist(), none, none, none, none, none, none, sums), sums_schema)
+        return pa.concat_tables([told.cast(sums_schema), pa.Table.from_batches([found])])
+
+    def finish(table: pa.Table) -> pa.Table:
+        """One slice of documents: add up what the shards returned for them."""
+        is_document = pa.compute.is_valid(table["row"])
+        told = table.filter(is_document).sort_by("row")
+        score, base, known = np.zeros(len(told)), told["base"].to_numpy().copy(), told["n_known"].to_numpy().copy()
+        for packed in table.filter(pa.compute.invert(is_document))["sums"].to_pylist():
+            total, rare_base, rare_known = _unpack(packed, np.float64, np.float64, np.int64)
+            score[: len(total)] += total
+            base[: len(total)] += rare_base
+            known[: len(total)] += rare_known
+        columns = (told["doc_id"].combine_chunks(), told["training"].combine_chunks(), told["n_tokens"].combine_chunks(), known,
+                   np.full(len(told), train_tokens), base, score)
+        return pa.Table.from_batches([to_batch(columns, out_schema)])
 
     dealt = rows.mapInArrow(deal, dealt_type)
-    sums = dealt.groupBy("shard").applyInArrow(score, sums_type).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("training").alias("training"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"), F.lit(common.tokens).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
-    return sums.drop("row")
+    return dealt.groupBy("shard").applyInArrow(score, sums_type).groupBy("first").applyInArrow(finish, out_type)
 
 
 def rows_tokens(common: CommonWords, rows: DataFrame) -> int:
@@ -217,8 +226,8 @@ def _pair_scores(codes: np.ndarray, seen: np.ndarray, common: CommonWords, prior
     """log10 probabilities of distinct (context, word) codes; pairs never seen in training fall back on the word's share."""
     contexts, words = codes >> 32, codes & 0xFFFFFFFF
     share = (common.counts + 0.5) / (common.counts + 0.5).sum()
-    expected = prior * share[words]
-    total = common.counts[contexts] + prior
+    drawn = prior * common.counts[contexts] + 20
+    expected, total = drawn * share[words], common.counts[contexts] + drawn
     trained = seen > 0
     log10 = np.log10((seen[trained] + expected[trained]) / total[trained])
     trie = BigramTrie(contexts[trained], words[trained], log10, len(common.counts))

@@ -47,6 +47,17 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return out
 
 
+def _shortened(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each fingerprint: enough to compare two sets, in less space."""
+    return np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _restored(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _frequent_shingles(docs: DataFrame, words: int, limit: int = 100_000) -> np.ndarray:
     """Shingles that many texts share, from an eighth of the texts; they only come last in the order of prefixes."""
     schema = arrow_schema("shingle long, n long")
@@ -186,30 +197,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     signed = rows.mapInArrow(sign, signed_type).checkpoint()
     filled = signed.where("n > 0")
-    groups = filled.groupBy("prefix_group").agg(F.min(F.struct("n", "prefix")).alias("of"))
     sets = filled.groupBy("prefix_group", "same").agg(F.min("key").alias("key"))
     tokens = filled.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    shards = max(1, tokens // 8 // 2_000_000)
+    shards = max(1, tokens // 8 // 700_000)
 
-    dealt_type, cell_type = "shard int, groups binary, sizes binary, tokens binary", "leader long, band long, prefix_group long, n long, shared long"
+    dealt_type, cell_type = "shard int, groups binary, sizes binary, owners binary, tokens binary", "leader long, band long, prefix_group long, n long, shared long"
     dealt_schema, cell_schema = arrow_schema(dealt_type), arrow_schema(cell_type)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 4096):
-            of = part["of"].to_pylist()
-            prefixes = [np.frombuffer(o["prefix"], np.uint64) for o in of]
-            token, length = np.concatenate(prefixes), [len(p) for p in prefixes]
-            group, n = np.repeat(part["prefix_group"].to_numpy(), length), np.repeat([o["n"] for o in of], length)
-            shard = mix(token) % np.uint64(shards)
+            group, at = np.unique(part["prefix_group"].to_numpy(), return_index=True)
+            part = part.take(pa.array(at))
+            prefixes = [np.frombuffer(p, np.uint64) for p in part["prefix"].to_pylist()]
+            token, owner = np.concatenate(prefixes), np.repeat(np.arange(len(group), dtype=np.uint16), [len(p) for p in prefixes])
+            shard, sizes = mix(token) % np.uint64(shards), part["n"].to_numpy().tobytes()
             picked = [np.flatnonzero(shard == s) for s in range(shards)]
-            yield to_batch(zip(*((s, group[i].tobytes(), n[i].astype(np.int64).tobytes(), token[i].tobytes()) for s, i in enumerate(picked))), dealt_schema)
+            yield to_batch(zip(*((s, group.tobytes(), sizes, owner[i].tobytes(), token[i].tobytes()) for s, i in enumerate(picked))), dealt_schema)
 
     def meet(table: pa.Table) -> pa.Table:
-        group, n, token = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("groups", np.uint64), ("sizes", np.int64), ("tokens", np.uint64)))
+        columns = [[], [], []]
+        for groups, sizes, owners, tokens in zip(*(table[c].to_pylist() for c in ("groups", "sizes", "owners", "tokens"))):
+            owner = np.frombuffer(owners, np.uint16)
+            for column, values in zip(columns, (np.frombuffer(tokens, np.uint64), np.frombuffer(groups, np.uint64)[owner],
+                                                np.frombuffer(sizes, np.int64)[owner])):
+                column.append(values)
+        token, group, n = map(np.concatenate, columns)
+        order = np.lexsort((group, token))
+        token, group, n = token[order], group[order], n[order]
+        new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))[: len(token)]
+        token, group, n = token[new], group[new], n[new]
         leader, band, group, n, shared = _cells(token, group, n, percent)
         return pa.Table.from_batches([to_batch((leader.view(np.int64), band, group.view(np.int64), n, shared), cell_schema)])
 
-    met = groups.mapInArrow(deal, dealt_type).groupBy("shard").applyInArrow(meet, cell_type)
+    met = filled.select("prefix_group", "n", "prefix").mapInArrow(deal, dealt_type).groupBy("shard").applyInArrow(meet, cell_type)
     met = met.groupBy("leader", "band", "prefix_group").agg(F.min("n").alias("n"), F.sum("shared").alias("shared")).checkpoint()
     enough = met.groupBy("prefix_group").agg(F.min("n").alias("n"), F.sum("shared").alias("shared")).where(
         F.col("shared") > F.floor(F.floor(F.col("n") * percent / 100) / 20))
@@ -236,7 +256,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             for s, same, places in zip(shingle_sets(part["text"].to_pylist(), words), part["same"].to_pylist(), part["places"].to_pylist()):
                 for p in places:
                     low, high, side = (p["piece"][c] for c in ("low", "high", "side"))
-                    out.append(((p["cell"] + 7919 * low + 104729 * high) % pieces, p["cell"], low, high, side, same, s.tobytes()))
+                    out.append(((p["cell"] + 7919 * low + 104729 * high) % pieces, p["cell"], low, high, side, same, _shortened(s)))
             yield to_batch(zip(*out), placed_schema)
 
     def verify(table: pa.Table) -> pa.Table:
@@ -247,7 +267,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             cell = table.slice(a, b - a)
             ids, at = np.unique(cell["same"].to_numpy(), return_index=True)
             if len(ids) > 1:
-                sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"].take(pa.array(at)).to_pylist()]
+                sets = [_restored(s) for s in cell["shingles"].take(pa.array(at)).to_pylist()]
                 out += _links(sets, ids, cell["side"].to_numpy()[at], percent)
         return pa.Table.from_batches([to_batch(zip(*out), link_schema)] if out else [], link_schema)
 
