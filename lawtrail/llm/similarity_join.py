@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lawtrail.llm.batches import arrow_schema, content_key, slices, to_batch
@@ -101,10 +101,11 @@ def _prefix_length(n: int, percent: int) -> int:
 
 
 def _cells(token: np.ndarray, group: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """Groups that share a token with a group of compatible size: leader, band, group, size, shared tokens.
+    """Groups that share a token with a group of compatible size: leader, band, group, size, tokens, shared.
 
     A group enters the cells of its own band and the next; the leader is a cell's least
-    group. A token shared in both cells counts once, in the first.
+    group. ``tokens`` counts all its shared tokens under that leader and band; in ``shared`` a
+    token shared in both bands counts once, in the first.
     """
     band, count = _band(n, percent), len(token)
     entry = np.concatenate([np.arange(count)] * 2)
@@ -126,7 +127,7 @@ def _cells(token: np.ndarray, group: np.ndarray, n: np.ndarray, percent: int) ->
     member = group[entry]
     first = np.flatnonzero(np.append(True, (leader[1:] != leader[:-1]) | (cell[1:] != cell[:-1]) | (member[1:] != member[:-1]))[: len(entry)])
     shared = np.add.reduceat(counts.astype(np.int64), first) if len(first) else first
-    return leader[first], cell[first], member[first], n[entry][first], shared
+    return leader[first], cell[first], member[first], n[entry][first], np.diff(np.append(first, len(entry))), shared
 
 
 def _links(sets: list[np.ndarray], ids: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -199,9 +200,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = signed.where("n > 0")
     sets = filled.groupBy("prefix_group", "same").agg(F.min("key").alias("key"))
     tokens = filled.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    shards = max(1, tokens // 8 // 700_000)
+    shards = max(1, tokens // 8 // 2_000_000)
 
-    dealt_type, cell_type = "shard int, groups binary, sizes binary, owners binary, tokens binary", "leader long, band long, prefix_group long, n long, shared long"
+    dealt_type, cell_type = "shard int, groups binary, sizes binary, owners binary, tokens binary", "leader long, band long, prefix_group long, n long, tokens long, shared long"
     dealt_schema, cell_schema = arrow_schema(dealt_type), arrow_schema(cell_type)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,18 +223,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                                 np.frombuffer(sizes, np.int64)[owner])):
                 column.append(values)
         token, group, n = map(np.concatenate, columns)
-        order = np.lexsort((group, token))
+        order = np.argsort(token)
+        again = token[order[1:]] == token[order[:-1]]
+        order = order[np.append(again, False) | np.append(False, again)]
+        order = order[np.lexsort((group[order], token[order]))]
         token, group, n = token[order], group[order], n[order]
         new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))[: len(token)]
         token, group, n = token[new], group[new], n[new]
-        leader, band, group, n, shared = _cells(token, group, n, percent)
-        return pa.Table.from_batches([to_batch((leader.view(np.int64), band, group.view(np.int64), n, shared), cell_schema)])
+        leader, band, group, *counts = _cells(token, group, n, percent)
+        return pa.Table.from_batches([to_batch((leader.view(np.int64), band, group.view(np.int64), *counts), cell_schema)])
 
     met = filled.select("prefix_group", "n", "prefix").mapInArrow(deal, dealt_type).groupBy("shard").applyInArrow(meet, cell_type)
-    met = met.groupBy("leader", "band", "prefix_group").agg(F.min("n").alias("n"), F.sum("shared").alias("shared")).checkpoint()
-    enough = met.groupBy("prefix_group").agg(F.min("n").alias("n"), F.sum("shared").alias("shared")).where(
-        F.col("shared") > F.floor(F.floor(F.col("n") * percent / 100) / 20))
-    cells = met.join(enough, "prefix_group", "left_semi").select("leader", "band", "prefix_group")
+    sums = [F.min("n").alias("n"), F.sum("tokens").alias("tokens"), F.sum("shared").alias("shared")]
+    met = met.groupBy("leader", "band", "prefix_group").agg(*sums)
+    # Linked groups share at least ``due`` tokens. So each may leave the cells where it shares
+    # fewest, up to half of that: at least one cell still holds both.
+    group = Window.partitionBy("prefix_group")
+    due = F.floor(F.floor(F.col("n") * percent / 100) / 20) + 1
+    fewest = F.sum("tokens").over(group.orderBy("tokens", "leader", "band"))
+    cells = met.withColumns({"all": F.sum("shared").over(group), "fewest": fewest}).where(
+        (F.col("all") >= due) & (2 * F.col("fewest") >= due)).select("leader", "band", "prefix_group")
     alone = sets.groupBy("prefix_group").count().where("count > 1")
     alone = alone.select(F.col("prefix_group").alias("leader"), F.lit(-1).cast("long").alias("band"), "prefix_group")
     members = cells.unionByName(alone).join(sets, "prefix_group").select("leader", "band", "same", "key").checkpoint()
