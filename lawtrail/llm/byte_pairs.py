@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import heapq
 import json
-import os
+import re
+from array import array
 from functools import cached_property, lru_cache
 
 import regex
+import tiktoken
 
 #: How byte-level vocabularies split a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces whose result a worker remembers; the memory starts afresh when full.
+#: Spaces that are not followed by a visible character.
+_UNEVEN = re.compile(r" (?=\s|\Z)").search
+#: Words whose result a worker remembers; the memory starts afresh when full.
 REMEMBERED = 600_000
 
 
@@ -54,13 +58,13 @@ class Vocabulary:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            self.source = f.read()
-        data = json.loads(self.source)
+            data = json.load(f)
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         by_length = sorted(self.special, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, by_length))) if by_length else None
         self._pieces = regex.compile(PIECES).findall
-        self._merges = data["model"]["merges"]
+        self._merges, self._tokens = data["model"]["merges"], data["model"]["vocab"]
+        self._merged = lru_cache(REMEMBERED // 2)(lambda piece: merged_length(piece.encode(), self.ranks))
         self._counts: dict[str, int] = {}
         self._ids: dict[str, bytes] = {}
 
@@ -71,11 +75,10 @@ class Vocabulary:
         return {tuple(bytes(code[c] for c in part) for part in pair): k for k, pair in enumerate(pairs)}
 
     @cached_property
-    def library(self):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        return Tokenizer.from_str(self.source)
+    def _encoding(self) -> tiktoken.Encoding:
+        code = _printable_bytes()
+        ids = {bytes(code[c] for c in token): k for token, k in self._tokens.items() if token not in self.special}
+        return tiktoken.Encoding("pieces", pat_str=PIECES, mergeable_ranks=ids, special_tokens={})
 
     def _parts(self, text: str):
         """Ordinary stretches of a text and the special strings between them, in order."""
@@ -85,36 +88,38 @@ class Vocabulary:
             at = m.end()
         yield text[at:], None
 
+    def _remembered(self, plain: str, known: dict, work) -> list:
+        """``work`` of each stretch between spaces, remembered for stretches that follow a space.
+
+        A space before a visible character always starts a piece, so such stretches do not
+        affect each other. Texts with other spaces are worked on whole.
+        """
+        if _UNEVEN(plain):
+            return [work(plain)]
+        head, *rest = plain.split(" ")
+        try:
+            return [work(head), *[known[w] for w in rest]]
+        except KeyError:
+            if len(known) > REMEMBERED:
+                known.clear()
+            for w in set(rest).difference(known):
+                known[w] = work(" " + w)
+            return [work(head), *[known[w] for w in rest]]
+
+    def _count(self, plain: str) -> int:
+        return sum(map(self._merged, self._pieces(plain)))
+
+    def _encode(self, plain: str) -> bytes:
+        return array("I", self._encoding.encode_ordinary(plain)).tobytes()
+
     def count(self, text: str) -> int:
-        known, total = self._counts, 0
-        for plain, special in self._parts(text):
-            pieces = self._pieces(plain)
-            try:
-                total += sum(map(known.__getitem__, pieces))
-            except KeyError:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                for p in set(pieces).difference(known):
-                    known[p] = merged_length(p.encode(), self.ranks)
-                total += sum(map(known.__getitem__, pieces))
-            total += special is not None
-        return total
+        return sum(sum(self._remembered(plain, self._counts, self._count)) + (special is not None) for plain, special in self._parts(text))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        known, out = self._ids, []
+        out: list[bytes] = []
         for plain, special in self._parts(text):
-            pieces = self._pieces(plain)
-            try:
-                ids = [known[p] for p in pieces]
-            except KeyError:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = list(set(pieces).difference(known))
-                for p, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-                    known[p] = b"".join(i.to_bytes(4, "little") for i in e.ids)
-                ids = [known[p] for p in pieces]
-            out += ids
+            out += self._remembered(plain, self._ids, self._encode)
             if special is not None:
                 out.append(self.special[special].to_bytes(4, "little"))
         return b"".join(out)
