@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = signed.where("n > 0")
     sets = filled.groupBy("prefix_group", "same").agg(F.min("key").alias("key"))
     tokens = filled.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    shards = max(1, tokens // 8 // 2_000_000)
+    shards = max(1, tokens // 8 // 1_200_000)
 
     dealt_type, cell_type = "shard int, groups binary, sizes binary, owners binary, tokens binary", "leader long, band long, prefix_group long, n long, tokens long, shared long"
     dealt_schema, cell_schema = arrow_schema(dealt_type), arrow_schema(cell_type)
@@ -216,17 +216,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield to_batch(zip(*((s, group.tobytes(), sizes, owner[i].tobytes(), token[i].tobytes()) for s, i in enumerate(picked))), dealt_schema)
 
     def meet(table: pa.Table) -> pa.Table:
-        columns = [[], [], []]
-        for groups, sizes, owners, tokens in zip(*(table[c].to_pylist() for c in ("groups", "sizes", "owners", "tokens"))):
-            owner = np.frombuffer(owners, np.uint16)
-            for column, values in zip(columns, (np.frombuffer(tokens, np.uint64), np.frombuffer(groups, np.uint64)[owner],
-                                                np.frombuffer(sizes, np.int64)[owner])):
-                column.append(values)
-        token, group, n = map(np.concatenate, columns)
+        packed = [table[c].to_pylist() for c in ("groups", "sizes", "owners", "tokens")]
+        groups, sizes, token = (np.frombuffer(b"".join(packed[k]), kind) for k, kind in ((0, np.uint64), (1, np.int64), (3, np.uint64)))
+        first = np.cumsum([0, *(len(g) // 8 for g in packed[0])])
+        owner = np.concatenate([np.frombuffer(o, np.uint16).astype(np.int32) + f for o, f in zip(packed[2], first)])
         order = np.argsort(token)
         again = token[order[1:]] == token[order[:-1]]
         order = order[np.append(again, False) | np.append(False, again)]
-        order = order[np.lexsort((group[order], token[order]))]
+        token, owner = token[order], owner[order]
+        group, n = groups[owner], sizes[owner]
+        order = np.lexsort((group, token))
         token, group, n = token[order], group[order], n[order]
         new = np.append(True, (token[1:] != token[:-1]) | (group[1:] != group[:-1]))[: len(token)]
         token, group, n = token[new], group[new], n[new]
