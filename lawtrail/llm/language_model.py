@@ -74,7 +74,8 @@ def common_words(counts: DataFrame, limit: int) -> CommonWords:
             break
         least = row.n
     total, distinct = sum(r.n * r.words for r in by_count), sum(r.words for r in by_count)
-    common = [] if least == float("inf") else counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").collect()
+    kept = (F.col("n") >= least) | (F.col("word") == F.lit(_END_WORD))
+    common = counts.where(kept).orderBy(F.desc("n"), "word").collect()
     words = {bytes(r.word): r.n for r in common}
     ends = words.pop(_END_WORD, 0)
     rare = total - ends - sum(words.values())
@@ -185,7 +186,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, pr
         log10 = _pair_scores(asked, np.bincount(back, np.concatenate(owners) & 1, len(asked)), common, prior)[back]
         _, back = np.unique(np.concatenate(rare), return_inverse=True)
         n = np.bincount(back, np.concatenate(rare_owners) & 1)[back] if len(back) else np.zeros(0)
-        within = np.log10((n + 0.5) / (common.counts[RARE] + 0.5 * (common.distinct - len(common.classes) + 1)))
+        within = np.log10((n + 0.5) / (common.counts[RARE] + 0.5 * (common.distinct - len(common.classes))))
         base, sums, at, rare_at = common.base(n), [], 0, 0
         for pairs, words in zip(owners, rare_owners):
             of_pair, of_rare = pairs >> 1, words >> 1
