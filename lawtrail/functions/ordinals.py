@@ -114,13 +114,13 @@ def masculine_ordinal_col(n: Column) -> Column:
 
 
 def article_title(n: Column) -> Column:
-    """Canonical article title, e.g. 'المادة الحادية عشرة'; NULL when n is outside 1-999."""
-    return F.concat(F.lit(ARTICLE_WORD + " "), feminine_ordinal_col(n))
+    """Canonical article title, e.g. 'المادة الحادية عشرة'; outside 1-999 the number itself, as in 'المادة (1000)'."""
+    return F.concat(F.lit(ARTICLE_WORD + " "), F.coalesce(feminine_ordinal_col(n), F.concat(F.lit("("), n.cast("string"), F.lit(")"))))
 
 
 def chapter_title(n: Column) -> Column:
-    """Canonical chapter title, e.g. 'الفصل الثاني'; NULL when n is outside 1-99."""
-    return F.concat(F.lit(CHAPTER_WORD + " "), masculine_ordinal_col(n))
+    """Canonical chapter title, e.g. 'الفصل الثاني'; outside 1-99 the number itself, as in 'الفصل (120)'."""
+    return F.concat(F.lit(CHAPTER_WORD + " "), F.coalesce(masculine_ordinal_col(n), F.concat(F.lit("("), n.cast("string"), F.lit(")"))))
 
 
 def canonical_titles(df, number_col: str, kind: str, out: str = "title_ar"):

@@ -249,7 +249,7 @@ def resolve_amendments(sections_rows: DataFrame) -> DataFrame:
     at = F.instr(sec, phrase)
     df = sections_rows.withColumn("_first", F.col("pos") == F.min("pos").over(Window.partitionBy(KEY, "number")))
     df = df.withColumns({
-        "_src": F.when(F.col("_first"), F.when(at > 0, sec.substr(at + F.lit(len(phrase)), F.lit(1 << 30)))).otherwise(sec),
+        "_src": F.when(F.col("_first"), F.when(at > 0, F.substr(sec, at + F.lit(len(phrase))))).otherwise(sec),
         "_base": F.when(F.col("_first"), F.when(at > 0, strip(F.substring_index(sec, phrase, 1))).otherwise(sec)),
     })
     df = _with_replacement(df, "_src", "_cand").select(KEY, "number", "pos", "start", "_base", "_cand")
@@ -273,7 +273,7 @@ def clean_articles(resolved: DataFrame) -> DataFrame:
         step = F.substring_index(F.col("_c"), m, 1)
         cut = F.when(hit, step) if cut is None else cut.when(hit, step)
     df = df.withColumn("_c", strip(cut.otherwise(F.col("_c"))))
-    df = df.withColumn("_o", F.when(F.col("_c").startswith("("), strip(F.col("_c").substr(F.lit(2), F.lit(1 << 30)))))
+    df = df.withColumn("_o", F.when(F.col("_c").startswith("("), strip(F.substr(F.col("_c"), F.lit(2)))))
     o = F.col("_o")
     closed = (
         F.when(o.endswith(")."), strip(o.substr(F.lit(1), F.length(o) - 2)))
@@ -331,10 +331,7 @@ def dedupe_chapters(chapter_rows: DataFrame) -> DataFrame:
     The title is the canonical chapter title of the number, plus ': ' and the
     cleaned remainder when that is not empty; the placeholder keeps 'بدون فصول'.
     """
-    # Numbers without a canonical title (outside 1-99) are left out; the test is
-    # on the number itself so that it stays cheap when pushed towards the scan.
-    in_range = F.col("number").isNull() | F.col("number").between(1, 99)
-    df = _with_clean_remainder(chapter_rows.filter(in_range), "remainder", "_rem")
+    df = _with_clean_remainder(chapter_rows, "remainder", "_rem")
     prefix = ordinals.chapter_title(F.col("number"))
     title = F.when(F.col("number").isNull() & F.col("remainder").isNull(), F.lit(ordinals.PLACEHOLDER_CHAPTER_AR)).otherwise(
         F.when(F.col("_rem") != "", F.concat(prefix, F.lit(": "), F.col("_rem"))).otherwise(prefix)
@@ -364,7 +361,7 @@ def assign_chapters(articles: DataFrame, chapters: DataFrame) -> DataFrame:
 def parse_articles(valid: DataFrame) -> DataFrame:
     """Articles of each valid object with chapter: raw_object_key, number, start, title_ar, content_ar, chapter_title_ar."""
     sections = kept_sections(valid)
-    articles = clean_articles(resolve_amendments(sections.filter(F.col("number").between(1, 999))))
+    articles = clean_articles(resolve_amendments(sections.filter(F.col("number").isNotNull())))
     chapters = dedupe_chapters(find_chapters(valid))
     return assign_chapters(articles, chapters)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lawtrail.functions.ordinals import PLACEHOLDER_CHAPTER_AR, PLACEHOLDER_CHAPTER_EN
 from lawtrail.functions.text import fingerprint
 from lawtrail.operators import documents as D
-from lawtrail.operators.ranking import dense_sequence, distributed_lag, window_sequence
+from lawtrail.operators.ranking import dense_sequence, distributed_lag
 
 KEY = "raw_object_key"
 SEP = "\u001f"
@@ -129,7 +129,7 @@ def version_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(stored: DataFrame, groups: DataFrame, small_batch: bool = False) -> tuple[DataFrame, DataFrame]:
+def merge_versions(stored: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(all versions after the batch, versions new in the batch).
 
     A fingerprint new to its law becomes version ``stored max + rank of its
@@ -142,8 +142,7 @@ def merge_versions(stored: DataFrame, groups: DataFrame, small_batch: bool = Fal
     stored_max = stored.groupBy("law_id").agg(F.max("version_number").alias("_max"))
     # New numbers come only from the batch's own objects; a batch known to be small is numbered
     # with a plain window (each law's rows bounded by the batch), a large one without one task per law.
-    number = window_sequence if small_batch else dense_sequence
-    seq = number(new.select("law_id", "first_key"), "law_id", "first_key", "_seq")
+    seq = dense_sequence(new.select("law_id", "first_key"), "law_id", "first_key", "_seq")
     numbered = new.join(seq, ["law_id", "first_key"]).join(stored_max, "law_id", "left")
     new_versions = numbered.select(
         digest(F.col("law_id"), F.col("hash")).alias("law_version_id"),
@@ -191,7 +190,7 @@ def parse_version_texts(docs: DataFrame, groups: DataFrame) -> tuple[DataFrame,
     firsts = groups.select(F.col("first_key").alias(KEY))
     texts = docs.join(firsts, KEY, "left_semi").select(KEY, "law_id", "hash", "text")
     chapters = D.dedupe_chapters(D.find_chapters(texts))
-    articles = D.assign_chapters(D.clean_articles(D.resolve_amendments(D.kept_sections(texts).filter(F.col("number").between(1, 999)))), chapters)
+    articles = D.assign_chapters(D.clean_articles(D.resolve_amendments(D.kept_sections(texts).filter(F.col("number").isNotNull()))), chapters)
     meta = texts.select(KEY, "law_id", "hash")
     arts = articles.join(meta, KEY).select(
         KEY, "law_id", "hash", "chapter_title_ar", F.col("title_ar").alias("article_title_ar"), "content_ar"
@@ -277,7 +276,7 @@ class BatchResult:
             df.unpersist()
 
 
-def load_batch(stored: History, docs: DataFrame, cache: bool = False, small_batch: bool = False) -> BatchResult:
+def load_batch(stored: History, docs: DataFrame, cache: bool = False) -> BatchResult:
     """Merge one batch of prepared objects (see :func:`prepare_docs`) into stored history.
 
     With ``cache``, the parsed chapters and articles and the versions are
@@ -288,7 +287,7 @@ def load_batch(stored: History, docs: DataFrame, cache: bool = False, small_batc
     statuses_new = merge_statuses(stored.statuses, valid)
     laws_new = merge_laws(stored.laws, valid)
     groups = version_groups(valid)
-    versions_all, versions_new = merge_versions(stored.versions, groups, small_batch)
+    versions_all, versions_new = merge_versions(stored.versions, groups)
     extraction_all = merge_extraction(stored.extraction, groups)
     parsed_chapters, parsed_articles = parse_version_texts(valid, groups)
     cached = []

@@ -14,56 +14,24 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-def _local_numbers(group: str, out: str):
-    def run(batches):
-        last_group, seen = object(), 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            g = pdf[group]
-            # Rows arrive sorted by (group, order); number them within each group run.
-            starts = (g != g.shift()).astype("int64")
-            if g.iloc[0] == last_group:
-                starts.iloc[0] = 0
-            run_id = starts.cumsum()
-            n = pdf.groupby(run_id).cumcount() + 1
-            if g.iloc[0] == last_group:
-                n = n.where(run_id != run_id.iloc[0], n + seen)
-            last_group = g.iloc[-1]
-            seen = int(n.iloc[-1])
-            yield pdf.assign(**{out: n.astype("int64")})
-
-    return run
+from lawtrail.session import scratch_root
 
 
 def dense_sequence(df: DataFrame, group: str, order: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each ``group`` in ``order`` (values of ``order`` unique per group)."""
     spark = df.sparkSession
+    scratch_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (
-        df.repartitionByRange(n, group, order)
-        .withColumn("_pid", F.spark_partition_id())
-        .sortWithinPartitions(group, order)
-    )
-    schema = T.StructType(sorted_df.schema.fields + [T.StructField(out, T.LongType())])
-    # Materialised once, so the offsets and the rows they are added to come
-    # from the same range partitioning.
-    local = sorted_df.mapInPandas(_local_numbers(group, out), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    placed = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
+    # Written once, so the offsets and the rows they are added to come from the same range partitioning.
+    local = placed.withColumn(out, F.row_number().over(Window.partitionBy("_pid", group).orderBy(order)).cast("long")).checkpoint()
     counts = local.groupBy(group, "_pid").agg(F.max(out).alias("_cnt"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
     return local.join(offsets, [group, "_pid"]).withColumn(out, F.col(out) + F.col("_off")).drop("_pid", "_off")
 
 
-def window_sequence(df: DataFrame, group: str, order: str, out: str) -> DataFrame:
-    """Same result as :func:`dense_sequence` with a plain window (one task per group)."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(order)).cast("long"))
-
-
-
 def distributed_lag(df: DataFrame, group: list[str], order: str, value: str, out: str,
                     partitions: int | None = None) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same group in ``order`` (NULL for the first).

@@ -10,7 +10,7 @@ from lawtrail.operators.ranking import distributed_running_sum
 KEY = "raw_object_key"
 LAW = ["title_ar", "issue_date"]
 LOGICAL = LAW + ["chapter_title_ar", "article_title_ar"]
-DAY_BITS = 17  # collection days since 1970 stay below 2**17 (year 2328)
+DAY_BITS = 22  # days from 1970 to the end of year 9999, the last a date can hold
 
 
 def late_objects(objects: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def ingest_log(spark: SparkSession, root: str, run_date: str | None = None) -> D
     """One log row per fetched page; the log replaces the previous one as CSV with a header."""
     log = log_of(catalog(spark, root, run_date))
     out = new_scratch_dir(spark, "ingest-log")
-    log.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    log.write.mode("overwrite").option("header", True).csv(out)
     return log
 
 
@@ -163,7 +163,7 @@ def ingest(spark: SparkSession, root: str, run_date: str, run_time, out_root: st
     docs = attachments_of(cat, S.read_table(spark, root, "attachments"))
     docs.filter(F.col("content").isNotNull()).write.mode("overwrite").parquet(f"{out_root}/attachments")
     log = log_of(cat)
-    log.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_root}/log")
+    log.write.mode("overwrite").option("header", True).csv(f"{out_root}/log")
     summary_of(log).write.mode("overwrite").parquet(f"{out_root}/summary")
     return cat
 

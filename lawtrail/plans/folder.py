@@ -36,11 +36,14 @@ def objects(spark: SparkSession, root: str, date: str | None = None) -> DataFram
     return S.scan_snapshots(_t(spark, root, "snapshots"), date)
 
 
-def prepared(spark: SparkSession, root: str) -> DataFrame:
-    """Every object validated, with header, status, fingerprint, law and effective date."""
+def prepared(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
+    """Every object validated, with header, status, fingerprint, law and effective date.
+
+    ``shared`` keeps the rows for a query that builds several tables from them; otherwise a
+    query computes only the columns it uses.
+    """
     docs = V.prepare_docs(objects(spark, root), _t(spark, root, "sources"), E.hijri_month_table(spark))
-    # Kept for the rest of the query: several history tables are built from it.
-    return docs.persist(StorageLevel.MEMORY_AND_DISK)
+    return docs.persist(StorageLevel.MEMORY_AND_DISK) if shared else docs
 
 
 def valid_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +56,7 @@ def history(spark: SparkSession, root: str, cut: bool = False) -> V.History:
     With ``cut``, the tables are written to the session's checkpoint folder (texts
     parsed once), so that plans with many branches over them stay short.
     """
-    result = V.load_batch(V.History.empty(spark), prepared(spark, root), cache=cut)
+    result = V.load_batch(V.History.empty(spark), prepared(spark, root, shared=True), cache=cut)
     if not cut:
         return result.history
     scratch_root(spark)

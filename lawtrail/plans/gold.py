@@ -1,8 +1,8 @@
 """Gold job: rebuild the star schema from history and publish the five tables together.
 
-Each refresh writes a complete new generation folder; a small pointer table
-naming the current generation is written last.  Readers resolve the pointer
-first, so they see the previous complete set until the switch and the new
+Each refresh writes a complete new generation folder, then adds an entry with the
+next number to the list of published generations.  Readers take the greatest
+number, so they see the previous complete set until the entry exists and the new
 complete set after it, never a mix.  Old generations are left in place.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lawtrail.operators import marts as G
@@ -21,11 +22,18 @@ from lawtrail.sources import snapshots as S
 
 
 def current_generation(spark: SparkSession, out: str) -> str | None:
+    """The latest published generation: the one with the greatest number."""
+    latest = _latest(spark, out)
+    return latest.name if latest else None
+
+
+def _latest(spark: SparkSession, out: str):
     try:
-        rows = spark.read.text(f"{out}/CURRENT").collect()
-    except AnalysisException:
+        return spark.read.schema("number long, name string").json(f"{out}/published").orderBy(F.desc("number")).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0][0] if rows else None
 
 
 def read_star(spark: SparkSession, out: str) -> dict[str, DataFrame] | None:
@@ -48,7 +56,9 @@ def publish(spark: SparkSession, wh: Warehouse, out: str, check: bool = True) ->
     gen = f"gen-{uuid.uuid4().hex[:12]}"
     for name, df in G.build_star(spark, h).items():
         df.write.mode("overwrite").parquet(f"{out}/{gen}/{name}")
-    spark.createDataFrame([(gen,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/CURRENT")
+    latest = _latest(spark, out)
+    entry = spark.createDataFrame([(latest.number + 1 if latest else 1, gen)], "number long, name string")
+    entry.coalesce(1).write.mode("append").json(f"{out}/published")  # earlier generations stay readable meanwhile
     star = read_star(spark, out)
     return Q.table_row_counts(spark, star)
 

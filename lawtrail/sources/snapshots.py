@@ -55,7 +55,7 @@ def duplicate_landings(landings: DataFrame) -> DataFrame:
         landings.groupBy(KEY)
         .agg(
             F.count(F.lit(1)).alias("landings"),
-            (F.count_distinct(F.col("text")) + F.max(F.col("text").isNull().cast("int"))).cast("long").alias("distinct_texts"),
+            (F.count_distinct(F.sha2(F.col("text"), 256)) + F.max(F.col("text").isNull().cast("int"))).cast("long").alias("distinct_texts"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from lawtrail.operators import history as V
 from lawtrail.plans.silver import Warehouse, load
@@ -83,5 +84,7 @@ def facts_result(spark: SparkSession, facts_dir: str) -> DataFrame:
               "version_number int, date_key int, change_type_key int")
     try:
         return spark.read.schema(schema).parquet(facts_dir)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

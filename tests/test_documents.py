@@ -120,3 +120,14 @@ def test_validation_reasons(spark):
     assert got == {"ok": None, "fields": "MISSING_FIELDS", "status": "MISSING_STATUS", "n": "NULL_TEXT"}
 
 
+
+
+def test_high_numbers_keep_their_articles_and_chapters(spark):
+    from lawtrail.operators import documents
+
+    # Made-up text with numbers beyond the written ordinals.
+    text = "الفصل الأول: عام\nالمادة (1000):\nنص أول\nالمادة (1001):\nنص ثان\n"
+    rows = documents.parse_articles(spark.createDataFrame([("2025-01-01/a/raw.txt", text)], "raw_object_key string, text string"))
+    assert {r.title_ar for r in rows.collect()} == {"المادة (1000)", "المادة (1001)"}
+    chapters = spark.createDataFrame([("k", 120, "x", 0)], "raw_object_key string, number int, remainder string, start int")
+    assert documents.dedupe_chapters(chapters).first().title_ar == "الفصل (120): x"

@@ -76,3 +76,14 @@ def test_key_pages_match_equivalent_sql(spark, data_dir):
         con.execute(f"CREATE VIEW law_pages AS SELECT * FROM '{path}'")
         want = sorted((r[0], r[2], r[3]) for r in con.execute(H.KEYED_PAGES_SQL).fetchall())
         assert got == want
+
+
+def test_text_nodes_end_at_every_tag_and_comment():
+    assert parse_page("a<!-- c -->b")["texts"] == ["a", "b"]
+    assert parse_page("a</p>b")["texts"] == ["a", "b"]
+    assert parse_page("a &lt; b < c")["texts"] == ["a < b < c"]
+    assert parse_page("<p>" * 5000 + "deep")["texts"] == ["deep"]
+
+
+def test_label_without_an_enclosing_element_has_a_value():
+    assert parse_page("<label>Name</label><span>Law</span>")["labels"][0]["value"] == "Law"
