@@ -10,7 +10,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = (np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int, base: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -27,7 +27,7 @@ class Fingerprints:
     """Polynomial fingerprints of any substring of a buffer, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, len(data).bit_length())
+        size = max(1 << 20, 1 << len(data).bit_length())
         self._up, down = _powers(size, _BASE), _powers(size, pow(_BASE, -1, 2**64))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * down[: len(data)], out=self._sums[1:])

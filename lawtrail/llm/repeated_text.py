@@ -18,7 +18,7 @@ from lawtrail.session import scratch_root
 #: Length of the short strings among which each window picks its anchor.
 GRAM = 32
 #: Bytes of a text looked at together; stretches overlap by one window.
-STRETCH = 4_000_000
+STRETCH = 1_000_000
 #: Bytes whose suffixes are sorted together, as far as whole groups allow.
 SORTED = 600_000
 
@@ -119,7 +119,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     context_schema = arrow_schema(context_type)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, 128):
             text, start, windows, offset, anchor, context = _contexts([(t or "").encode() for t in part["text"].to_pylist()], length)
             yield to_batch((part["key"].take(pa.array(text)), start, windows.astype(np.int32), offset.astype(np.int32),
                             anchor.view(np.int64), context.view(np.int64)), context_schema)
@@ -140,7 +140,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     cut_schema = arrow_schema(cut_type)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, 128):
             out = []
             for text, contexts in zip(part["text"].to_pylist(), part["wanted"].to_pylist()):
                 raw = (text or "").encode()

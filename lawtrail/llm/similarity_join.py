@@ -69,9 +69,9 @@ def _frequent_shingles(docs: DataFrame, words: int, limit: int = 100_000) -> np.
             values, n = np.unique(np.concatenate(held), return_counts=True)
             return to_batch((values[n > 3].view(np.int64), n[n > 3]), schema)
 
-        for part in slices(batches):
+        for part in slices(batches, 128):
             held += shingle_sets(part["text"].to_pylist(), words)
-            if sum(map(len, held)) > 3_000_000:
+            if sum(map(len, held)) > 1_500_000:
                 yield counted()
                 held = []
         if held:
@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = frequent.value
-        for part in slices(batches):
+        for part in slices(batches, 128):
             out = []
             for s in shingle_sets(part["text"].to_pylist(), words):
                 n = len(s)
@@ -200,13 +200,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = signed.where("n > 0")
     sets = filled.groupBy("prefix_group", "same").agg(F.min("key").alias("key"))
     tokens = filled.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    shards = max(1, tokens // 8 // 1_200_000)
+    shards = max(1, tokens // 8 // 800_000)
 
     dealt_type, cell_type = "shard int, groups binary, sizes binary, owners binary, tokens binary", "leader long, band long, prefix_group long, n long, tokens long, shared long"
     dealt_schema, cell_schema = arrow_schema(dealt_type), arrow_schema(cell_type)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 4096):
+        for part in slices(batches, 2048):
             group, at = np.unique(part["prefix_group"].to_numpy(), return_index=True)
             part = part.take(pa.array(at))
             prefixes = [np.frombuffer(p, np.uint64) for p in part["prefix"].to_pylist()]
