@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 SLICE_ROWS = 512
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling the session to hand Python a thousand rows at a time: whole texts are large rows."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df
+
+
 def map_lists(df: DataFrame, setup: Callable[[], Callable], schema: str) -> DataFrame:
     """Apply a function of column lists to slices of ``df``.
 
@@ -27,7 +33,7 @@ def map_lists(df: DataFrame, setup: Callable[[], Callable], schema: str) -> Data
         for part in slices(batches):
             yield to_batch(apply(*(c.to_pylist() for c in part.columns)), out)
 
-    return df.mapInArrow(run, schema)
+    return in_small_batches(df).mapInArrow(run, schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawtrail.llm.batches import arrow_schema, slices, to_batch
+from lawtrail.llm.batches import arrow_schema, in_small_batches, slices, to_batch
 from lawtrail.llm.byte_pairs import vocabulary
 
 #: The id closing each document.
@@ -95,7 +95,7 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, smallest:
         if rows:
             yield to_batch(zip(*rows), out)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawtrail.llm.batches import arrow_schema, content_key, map_lists, slices, to_batch
+from lawtrail.llm.batches import arrow_schema, content_key, in_small_batches, map_lists, slices, to_batch
 from lawtrail.llm.fingerprints import Fingerprints, first_minimum
 from lawtrail.llm.suffix_array import suffix_ranks
 from lawtrail.session import scratch_root
@@ -113,7 +113,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     spark = docs.sparkSession
     scratch_root(spark)
-    rows = docs.select(content_key().alias("key"), "doc_id", "text")
+    rows = in_small_batches(docs).select(content_key().alias("key"), "doc_id", "text")
 
     context_type = "key binary, start long, windows int, offset int, anchor long, context long"
     context_schema = arrow_schema(context_type)

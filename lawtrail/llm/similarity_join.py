@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lawtrail.llm.batches import arrow_schema, content_key, slices, to_batch
+from lawtrail.llm.batches import arrow_schema, content_key, in_small_batches, slices, to_batch
 from lawtrail.llm.components import connected_components
 from lawtrail.llm.fingerprints import Fingerprints, mix
 from lawtrail.session import scratch_root
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     spark = docs.sparkSession
     scratch_root(spark)
-    rows = docs.select(content_key().alias("key"), "doc_id", "text")
+    rows = in_small_batches(docs).select(content_key().alias("key"), "doc_id", "text")
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, words))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed_type = f"key binary, doc_id {id_type}, n long, same long, prefix_group long, prefix binary"
