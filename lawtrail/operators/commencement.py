@@ -1,7 +1,8 @@
 """When a law takes effect: commencement rule, delay, Hijri dates and the effective date.
 
-The rule is found on the normalised text by trying the commencement patterns
-in a fixed order (the first that matches wins, wherever it sits in the text).
+A text is cut into clauses at the verbs of commencement.  Each clause names an event
+(publication, approval, ...) and how it counts from it; the two give the rule.  Of several
+clauses the one whose rule comes first in the list of rules decides, wherever it stands.
 All of it is expressions over one row, so it runs inside the scan's stage.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawtrail.functions import patterns as P
-from lawtrail.functions.text import DIGIT, normalize_arabic, strip, to_int
+from lawtrail.functions.text import DIGIT, normalize_arabic, to_int
 
 KEY = "raw_object_key"
 HIJRI_FIRST_YEAR = 1343
@@ -41,42 +42,50 @@ def duration_cols(d: Column):
     return unit, value
 
 
+def _lookup(table: dict, key: Column) -> Column:
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in table.items() for x in kv]), key)
+
+
+def _read_clause(clause: Column) -> Column:
+    """How a clause counts, its delay phrase and its event as worded; the event is empty when it names none."""
+    before, count, delay, dated, event = (F.regexp_extract(clause, P.java(P.CLAUSE), k) for k in range(1, 6))
+    at_once = (dated == "") & (F.size(F.split(F.trim(before), " ")) <= 3)
+    return F.struct(
+        F.coalesce(_lookup(P.COUNTING_WORDS, count), F.when(at_once, F.lit("at once")).otherwise(F.lit("from"))).alias("counting"),
+        F.when(delay != "", delay).alias("delay"), event.alias("event"),
+    )
+
+
 def with_commencement(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``rule``, ``duration_text`` and ``_hijri`` (struct y, m, d) found on the normalised text.
 
-    ``rule`` is NULL when no pattern matches.  Each stage is its own
-    projection so that the normalised text and the captured phrases are
-    computed once per row rather than once per use.
+    ``rule`` is NULL when no clause gives one.  A delay counted from the start of some period is
+    passed over when it cannot be read.
     """
-    rules = [(name, P.java(pattern), group) for name, pattern, group in P.COMMENCEMENT_RULES]
-    skip = next(i for i, (name, _, _) in enumerate(rules) if name == P.SKIPPED_WHEN_UNREADABLE)
-    df = df.withColumn("_norm", normalize_arabic(F.col(text)))
-    df = df.withColumn("_cap_skip", strip(F.regexp_extract("_norm", rules[skip][1], rules[skip][2])))
-    df = df.withColumn("_ok_skip", duration_cols(F.col("_cap_skip"))[0].isNotNull())
-    idx = None
-    for i, (name, jp, _) in enumerate(rules):
-        cond = F.col("_norm").rlike(jp)
-        if i == skip:
-            cond = cond & F.col("_ok_skip")
-        idx = F.when(cond, F.lit(i)) if idx is None else idx.when(cond, F.lit(i))
-    df = df.withColumn("_rule_idx", idx)
-    names = F.array(*[F.lit(name) for name, _, _ in rules])
-    duration = None
-    for i, (name, jp, group) in enumerate(rules):
-        if group:
-            val = strip(F.regexp_extract("_norm", jp, group))
-            duration = F.when(F.col("_rule_idx") == i, val) if duration is None else duration.when(F.col("_rule_idx") == i, val)
-    hijri_i, hijri_p = next((i, jp) for i, (name, jp, _) in enumerate(rules) if name == "EXPLICIT_HIJRI_DATE")
+    events = {wording: event for event, wordings in P.EVENT_WORDINGS.items() for wording in wordings}
+    ranks = {f"{event}, {way}": i for i, (_, event, ways) in enumerate(P.COMMENCEMENT_RULES) for way in ways}
+    rules = F.array(*[F.lit(rule) for rule, _, _ in P.COMMENCEMENT_RULES])
+    skipped = [rule for rule, _, _ in P.COMMENCEMENT_RULES].index(P.SKIPPED_WHEN_UNREADABLE)
+
+    def ranked(c):
+        event = F.coalesce(_lookup(events, c["event"]), F.lit("hijri date"))
+        return F.struct(_lookup(ranks, F.concat_ws(", ", event, c["counting"])).alias("rank"), c["delay"].alias("delay"), c["event"].alias("event"))
+
+    spaced = F.regexp_replace(normalize_arabic(F.col(text)), P.java(r"[\s&&[^\n]]+"), " ")
+    clauses = F.filter(F.split(spaced, P.java(r"\n|" + P.CLAUSE_START)), lambda c: c.rlike(P.java("^" + P.CLAUSE_START)))
+    read = F.filter(F.transform(clauses, _read_clause), lambda c: c["event"] != "")
+    found = F.filter(F.transform(read, ranked), lambda c: c["rank"].isNotNull() & (
+        (c["rank"] != skipped) | duration_cols(c["delay"])[0].isNotNull()))
+    df = df.withColumn("_clause", F.array_min(found))
+    date = F.split("_clause.event", P.java(r"[^\d]+"))
     df = df.withColumns({
-        "rule": F.try_element_at(names, F.col("_rule_idx") + 1),
-        "duration_text": duration,
-        "_hijri": F.when(F.col("_rule_idx") == hijri_i, F.struct(
-            to_int(F.regexp_extract("_norm", hijri_p, 3)).alias("y"),
-            to_int(F.regexp_extract("_norm", hijri_p, 2)).alias("m"),
-            to_int(F.regexp_extract("_norm", hijri_p, 1)).alias("d"),
+        "rule": F.try_element_at(rules, F.col("_clause.rank") + 1),
+        "duration_text": F.col("_clause.delay"),
+        "_hijri": F.when(F.try_element_at(rules, F.col("_clause.rank") + 1) == "EXPLICIT_HIJRI_DATE", F.struct(
+            to_int(date[2]).alias("y"), to_int(date[1]).alias("m"), to_int(date[0]).alias("d"),
         )),
     })
-    return df.drop("_norm", "_cap_skip", "_ok_skip", "_rule_idx")
+    return df.drop("_clause")
 
 
 def classify_commencement(objects: DataFrame) -> DataFrame:

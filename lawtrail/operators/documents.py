@@ -42,7 +42,7 @@ def reject_reason_col(text: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("NULL_TEXT"))
         .when(~has_all, F.lit("MISSING_FIELDS"))
-        .when(~text.rlike(P.java(P.STATUS_LINE)), F.lit("MISSING_STATUS"))
+        .when(~text.rlike(P.java(P.line_after(P.STATUS_LABEL))), F.lit("MISSING_STATUS"))
     )
 
 
@@ -66,14 +66,18 @@ def with_headers(objects: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     df = objects.withColumns({
-        "_title": strip(F.regexp_extract(text, P.java(P.TITLE_LINE, multiline=True), 1)),
-        "_il": F.regexp_extract(text, P.java(P.ISSUE_LINE), 1),
-        "_pl": F.regexp_extract(text, P.java(P.PUBLICATION_LINE), 1),
+        "_title": strip(F.regexp_extract(text, P.java("^" + P.line_after(P.NAME_LABEL, P.ISSUE_LABEL), multiline=True), 1)),
+        "_il": F.regexp_extract(text, P.java(P.line_after(P.ISSUE_LABEL, P.PUBLICATION_LABEL)), 1),
+        "_pl": F.regexp_extract(text, P.java(P.line_after(P.PUBLICATION_LABEL, P.STATUS_LABEL)), 1),
     })
-    date = P.java(P.DATE_LINE)
+    hijri, gregorian = P.java(P.HIJRI_DATE), P.java(P.GREGORIAN_DATE)
+
+    def later(line):  # what follows the Hijri date
+        return F.try_element_at(F.split(line, hijri, 2), F.lit(2))
+
     df = df.withColumns({
-        "_ih": F.regexp_extract("_il", date, 1), "_ig": F.regexp_extract("_il", date, 2),
-        "_ph": F.regexp_extract("_pl", date, 1), "_pg": F.regexp_extract("_pl", date, 2),
+        "_ih": F.regexp_extract("_il", hijri, 0), "_ig": F.regexp_extract(later("_il"), gregorian, 0),
+        "_ph": F.regexp_extract("_pl", hijri, 0), "_pg": F.regexp_extract(later("_pl"), gregorian, 0),
     })
 
     def greg(c):
@@ -105,7 +109,7 @@ def key_date(key: Column) -> Column:
 
 def with_statuses(df: DataFrame) -> DataFrame:
     """Add status_ar, the stripped line after 'الحالة', and status_en, its English name by exact match."""
-    pat = P.java(P.STATUS_LINE)
+    pat = P.java(P.line_after(P.STATUS_LABEL))
     df = df.withColumn("status_ar", F.when(F.col("text").rlike(pat), strip(F.regexp_extract(F.col("text"), pat, 1))))
     names = F.create_map(*[F.lit(x) for kv in P.STATUS_NAMES.items() for x in kv])
     return df.withColumn("status_en", F.coalesce(F.try_element_at(names, F.col("status_ar")), F.col("status_ar")))
@@ -185,13 +189,9 @@ def split_at(df: DataFrame, patterns: list[str]) -> DataFrame:
     return rows.withColumn("head_start", F.col("head_end") - F.length("head"))
 
 
-def _heading_number(groups: Column, name_groups: list[int], number_groups: list[int], names: dict[str, int]) -> Column:
-    """Number of a heading from its captured groups (an array column): the first group that is set,
-    read as a written ordinal or as digits."""
-    m = _name_map(names)
-    parts = {k: F.try_element_at(m, F.element_at(groups, k)) for k in name_groups}
-    parts.update({k: to_int(F.element_at(groups, k)) for k in number_groups})
-    return F.coalesce(*[parts[k] for k in sorted(parts)])
+def _heading_number(written: Column, names: dict[str, int]) -> Column:
+    """Number of a heading from its wording: an ordinal, or digits with or without brackets."""
+    return F.coalesce(F.try_element_at(_name_map(names), written), to_int(F.regexp_replace(written, P.java(r"[\s()]"), "")))
 
 
 def segment_articles(valid: DataFrame) -> DataFrame:
@@ -202,9 +202,9 @@ def segment_articles(valid: DataFrame) -> DataFrame:
     """
     pat = P.java(P.ARTICLE_HEADING, multiline=True)
     rows = split_at(valid, [pat]).filter(F.col("pos").isNotNull())
-    rows = rows.withColumn("_g", F.array(*[F.regexp_extract("head", pat, k) for k in range(1, 6)]))
+    rows = rows.withColumn("_n", F.regexp_extract("head", P.java(P.ARTICLE_HEADING_NUMBER), 1))
     return rows.select(
-        KEY, "pos", _heading_number(F.col("_g"), [1, 4], [2, 3, 5], P.ARTICLE_NAMES).alias("number"),
+        KEY, "pos", _heading_number(F.col("_n"), P.ARTICLE_NAMES).alias("number"),
         F.col("head_end").alias("start"), strip(F.col("body")).alias("section"),
     )
 
@@ -228,21 +228,22 @@ def kept_sections(valid: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _with_replacement(df: DataFrame, src: str, out: str) -> DataFrame:
+def _with_replacement(df: DataFrame, src: str, out: str, marker: str | None) -> DataFrame:
     """Add ``out``: text of ``src`` after its last amendment marker, stripped of leading white space
     and ':;،,.-'; NULL when there is no marker or nothing follows it."""
-    marker = P.java(P.AMENDMENT_MARKER, dotall=True)
-    df = df.withColumn("_parts", F.split(F.col(src), marker, -1))
+    pattern = P.java(marker or P.amendment_marker(), dotall=True)
+    df = df.withColumn("_parts", F.split(F.col(src), pattern, -1))
     df = df.withColumn("_clean", F.when(F.size("_parts") > 1, strip(F.regexp_replace(strip(F.element_at("_parts", -1)), P.java(P.REPLACEMENT_LEAD), ""))))
     return df.withColumn(out, F.when(F.col("_clean") != "", F.col("_clean"))).drop("_parts", "_clean")
 
 
-def resolve_amendments(sections_rows: DataFrame) -> DataFrame:
+def resolve_amendments(sections_rows: DataFrame, marker: str | None = None) -> DataFrame:
     """One row per (object, article number): first section's start and text, overridden by the latest replacement.
 
     In the first section only the text after 'تعديلات المادة' is searched for
     a replacement (the text before it is the base); later sections are
     searched whole.  The last non-empty replacement in position order wins.
+    ``marker``, from :func:`lawtrail.functions.patterns.amendment_marker`, recognises other wordings.
     """
     phrase = P.AMENDMENTS_PHRASE
     sec = F.col("section")
@@ -252,7 +253,7 @@ def resolve_amendments(sections_rows: DataFrame) -> DataFrame:
         "_src": F.when(F.col("_first"), F.when(at > 0, F.substr(sec, at + F.lit(len(phrase))))).otherwise(sec),
         "_base": F.when(F.col("_first"), F.when(at > 0, strip(F.substring_index(sec, phrase, 1))).otherwise(sec)),
     })
-    df = _with_replacement(df, "_src", "_cand").select(KEY, "number", "pos", "start", "_base", "_cand")
+    df = _with_replacement(df, "_src", "_cand", marker).select(KEY, "number", "pos", "start", "_base", "_cand")
     return df.groupBy(KEY, "number").agg(
         F.min_by("start", "pos").alias("start"),
         F.max(F.when(F.col("_cand").isNotNull(), F.struct("pos", "_cand"))).alias("_last"),
@@ -300,13 +301,13 @@ def find_chapters(valid: DataFrame) -> DataFrame:
     """
     pats = [P.java(P.chapter_heading(w), multiline=True) for w in P.CHAPTER_WORDS]
     rows = split_at(valid, pats)
-    groups = [F.array(*[F.regexp_extract("head", p, k) for k in range(1, 5)]) for p in pats]
+    groups = [F.array(*[F.regexp_extract("head", p, k) for k in (1, 2)]) for p in pats]
     rows = rows.withColumn("_g", F.when(F.col("which") == 0, groups[0]).otherwise(groups[1]))
-    number = _heading_number(F.col("_g"), [1], [2, 3], P.CHAPTER_NAMES)
+    number = _heading_number(F.element_at("_g", 1), P.CHAPTER_NAMES)
     return rows.select(
         KEY,
         F.when(F.col("pos").isNotNull(), number).alias("number"),
-        F.when(F.col("pos").isNotNull(), strip(F.element_at("_g", 4))).alias("remainder"),
+        F.when(F.col("pos").isNotNull(), strip(F.element_at("_g", 2))).alias("remainder"),
         F.coalesce(F.col("head_start"), F.lit(0)).alias("start"),
     )
 

@@ -78,3 +78,19 @@ def test_hijri_conversion(spark):
     assert got["b"] is None and got["c"] is None and got["d"] is None
     assert got["e"] == dt.date(2022, 4, 12)
     assert months.count() == (1500 - 1343 + 1) * 12
+
+
+# Invented clauses in wordings that a text may use and the ones above do not.
+@pytest.mark.parametrize("text,rule", [
+    ("ويعمل بهذا النظام من تاريخ نشره", "FROM_PUBLICATION"),
+    ("يعمل به من تاريخ نشره", "FROM_PUBLICATION"),                       # no-break spaces
+    ("يعمل بهذا النظام اعتبارا من تاريخ نشره", None),                              # dated wording is not a rule
+    ("يعمل به ابتداء من أول الشهر التالي لانقضاء ستين يوما من تاريخ نشره", None),   # 'first' with hamza
+    ("يعمل به بعد وقت ما من بداية السنة\nيعمل به من التاريخ الذي يحدده الوزير", "DATE_DETERMINED_BY_AUTHORITY"),
+    ("يبلغ هذا القرار لمن يلزم لتنفيذه", None),
+    ("", None),
+    (None, None),
+])
+def test_other_wordings(spark, text, rule):
+    df = spark.createDataFrame([("k", text)], "raw_object_key string, text string")
+    assert E.classify_commencement(df).first()["rule"] == rule
