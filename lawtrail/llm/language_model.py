@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,12 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawtrail.llm.batches import arrow_schema, slices, to_batch
+from lawtrail.llm.fingerprints import mix
 from lawtrail.llm.labelled import fold
-from lawtrail.llm.ngram_trie import BigramTrie
+from lawtrail.llm.ngram_trie import LOWEST, BigramTrie
 from lawtrail.session import scratch_root
 
-#: Class of the end of a text (also the context of its first word), and of every word outside the common ones.
-END, RARE = 0, 1
+#: Id of the end of a text (also the context of its first word), and the context under which words are counted alone.
+END, ANY = 0, 1
+#: Ids of common words are small numbers; those of all others are hashes with this bit set.
+_HASHED = 1 << 62
 _END_WORD = b" "
 
 
@@ -49,12 +53,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class CommonWords:
-    """Counts of the words that have a class of their own, and totals over all training tokens.
+    """Ids and counts of the most frequent words, and totals over all training tokens.
 
-    Its size is bounded by the parameter of ``common_words``, whatever the corpus.
+    Only a shortcut: the counts of all other words are looked up in the shards. Its size is bounded by the
+    parameter of ``common_words``, whatever the corpus.
     """
 
-    classes: dict[bytes, int]
+    ids: dict[bytes, int]
     counts: np.ndarray
     tokens: int
     distinct: int
@@ -78,8 +83,7 @@ def common_words(counts: DataFrame, limit: int) -> CommonWords:
     common = counts.where(kept).orderBy(F.desc("n"), "word").collect()
     words = {bytes(r.word): r.n for r in common}
     ends = words.pop(_END_WORD, 0)
-    rare = total - ends - sum(words.values())
-    return CommonWords({w: k + 2 for k, w in enumerate(words)}, np.array([ends, rare, *words.values()], float), total, distinct)
+    return CommonWords({w: k + 2 for k, w in enumerate(words)}, np.array([ends, 0, *words.values()], float), total, distinct)
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -98,9 +102,22 @@ def _unpack(packed: bytes, *kinds: type) -> list[np.ndarray]:
     return out
 
 
-def _spread(codes: np.ndarray, shards: int) -> np.ndarray:
-    mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
+class _Slice:
+    """What one slice of texts asks of the shards: its distinct token pairs, and its distinct uncommon words.
+
+    ``tokens`` are positions in the rising ``ids``, each text followed by its end; ids[0] is the end.
+    """
+
+    def __init__(self, tokens: np.ndarray, ids: np.ndarray, shards: int):
+        self.codes, self.back = np.unique(np.append(0, tokens[:-1]) * len(ids) + tokens, return_inverse=True)
+        self.first, self.second = self.codes // len(ids), self.codes % len(ids)
+        self.uncommon = np.flatnonzero(ids >= _HASHED)
+        self.contexts = np.append(ids[self.first], np.full(len(self.uncommon), ANY))
+        self.words = np.append(ids[self.second], ids[self.uncommon])
+        mixed = mix(self.contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + self.words.view(np.uint64))
+        to = (mixed >> np.uint64(33)) % np.uint64(shards)
+        self.order = np.argsort(to.astype(np.uint16) if shards < 1 << 16 else to, kind="stable")
+        self.edges = np.searchsorted(to[self.order], np.arange(shards + 1))
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, prior: float = 5.0,
@@ -108,10 +125,10 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, pr
     """log10 probability of every whole text under a bigram model learnt from the ``training`` rows.
 
     A word is drawn given the word before it: its count after that word, smoothed with ``prior``
-    times as many draws from the words' overall shares; words outside the ``vocabulary`` most frequent share
-    a class, and are drawn within it by their own counts. Token pairs are dealt to shards by the
-    pair, so no word gathers in one task: a shard counts the training pairs, builds its
-    trie, looks up the pairs of all documents and returns sums by document.
+    times as many draws from the words' overall shares. Every word and every pair is counted as itself; the
+    ``vocabulary`` most frequent words only have shorter ids. Each slice of texts sums its own pairs and sends every distinct
+    one once to the pair's shard, so neither a word nor a pair gathers in one task, however often it occurs. A shard
+    adds up the counts, builds its trie and answers each slice, which then scores its texts.
 
     Returns doc_id, training, n_tokens (with the end), n_known, train_tokens, base_score (add-half
     unigrams) and score. Null and empty texts are one end. Repeated rows are each
@@ -123,98 +140,79 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: int = 131_072, pr
     counted = count_words(rows.where("training")).checkpoint()
     common = common_words(counted, vocabulary)
     shards = max(1, -(-rows_tokens(common, rows) // shard_tokens))
-    shared, train_tokens = spark.sparkContext.broadcast(common), common.tokens
+    shared = spark.sparkContext.broadcast(common)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    dealt_type = f"shard int, first long, pairs binary, rare binary, row long, doc_id {id_type}, training boolean, n_tokens long, n_known long, base double"
-    sums_type = f"first long, row long, doc_id {id_type}, training boolean, n_tokens long, n_known long, base double, sums binary"
+    slice_type = f"doc_ids array<{id_type}>, training array<boolean>, n_tokens array<long>, tokens binary, ids binary"
+    dealt_type, answer_type = f"shard int, slice long, pairs binary, {slice_type}", f"slice long, shard int, counts binary, {slice_type}"
     out_type = f"doc_id {id_type}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    dealt_schema, sums_schema, out_schema = arrow_schema(dealt_type), arrow_schema(sums_type), arrow_schema(out_type)
+    dealt_schema, answer_schema, out_schema = arrow_schema(dealt_type), arrow_schema(answer_type), arrow_schema(out_type)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per slice: one row a document with what is known here, and its token pairs and rare words by shard."""
-        common: CommonWords = shared.value
-        class_of, base = common.classes.get, common.base(common.counts)
-        known = (common.counts > 0).astype(np.int64)
-        row = TaskContext.get().partitionId() << 36
-        for part in slices(batches, 4096):
-            ids, texts, train = (c.to_pylist() for c in part.columns)
-            first, out, codes, owners, rare, rare_owners = row, [], [], [], [], []
-            for k, text in enumerate(texts):
+        """Per slice: one row with its texts as numbers, and one a shard with the pairs asked there and their training counts."""
+        id_of = shared.value.ids.get
+        at = TaskContext.get().partitionId() << 36
+        for part in slices(batches, 2048):
+            doc_ids, texts, train = (c.to_pylist() for c in part.columns)
+            seen, tokens, sizes = {_END_WORD: 0}, array("i"), []
+            for text in texts:
                 words = tokens_of(text)
-                classes = np.array([END, *[class_of(w, RARE) for w in words], END], np.int64)
-                codes.append(classes[:-1] << 32 | classes[1:])
-                owners.append(np.full(len(words) + 1, 2 * k + train[k], np.uint16))
-                own = classes[1:] != RARE
-                if not own.all():
-                    rare += [xxhash.xxh64_intdigest(words[i]) for i in np.flatnonzero(~own)]
-                    rare_owners += [2 * k + train[k]] * int((~own).sum())
-                told = classes[1:][own]
-                out.append((int(_spread(np.array([first]), shards)[0]), first, None, None, row, ids[k], train[k], len(words) + 1,
-                            int(known[told].sum()), float(base[told].sum())))
-                row += 1
-            codes, owners = np.concatenate(codes), np.concatenate(owners)
-            order = np.lexsort((codes, to := _spread(codes, shards)))
-            codes, owners, edges = codes[order], owners[order], np.searchsorted(to[order], np.arange(shards + 1))
-            rare, rare_owners = np.array(rare, np.uint64), np.array(rare_owners, np.uint16)
-            order = np.argsort(to := _spread(rare, shards), kind="stable")
-            rare, rare_owners, rare_edges = rare[order], rare_owners[order], np.searchsorted(to[order], np.arange(shards + 1))
-            for s in range(shards):
-                a, b, c, d = edges[s], edges[s + 1], rare_edges[s], rare_edges[s + 1]
-                if b > a or d > c:
-                    pairs = _pack(np.diff(codes[a:b], prepend=0), owners[a:b])
-                    out.append((s, first, pairs, _pack(rare[c:d], rare_owners[c:d]), None, None, None, 0, 0, 0.0))
+                tokens.extend([seen.setdefault(w, len(seen)) for w in words])
+                tokens.append(0)
+                sizes.append(len(words) + 1)
+            ids = [id_of(w) or xxhash.xxh64_intdigest(w) >> 2 | _HASHED for w in seen]
+            ids[0] = END
+            ids, place = np.unique(np.array(ids, np.int64), return_inverse=True)
+            tokens = place[np.frombuffer(tokens, np.int32)]
+            asked, trained = _Slice(tokens, ids, shards), np.repeat(np.array(train, float), sizes)
+            counts = np.append(np.bincount(asked.back, trained), np.bincount(tokens, trained, len(ids))[asked.uncommon]).astype(np.uint32)
+            keeper = int(mix(np.array([at], np.uint64))[0]) % shards
+            yield to_batch(zip((keeper, at, None, doc_ids, train, sizes, _pack(tokens.astype(np.uint32)), _pack(ids))), dealt_schema)
+            out = []
+            for s in np.flatnonzero(np.diff(asked.edges)).tolist():
+                here = asked.order[asked.edges[s] : asked.edges[s + 1]]
+                out.append((s, at, _pack(np.diff(asked.contexts[here], prepend=0), asked.words[here], counts[here]), *[None] * 5))
             yield to_batch(zip(*out), dealt_schema)
+            at += 1
 
-    def score(table: pa.Table) -> pa.Table:
-        """One shard: count training pairs, build the trie, and sum by document, packed by slice."""
-        common: CommonWords = shared.value
-        is_document = pa.compute.is_valid(table["row"])
-        told = table.filter(is_document).select(["first", "row", "doc_id", "training", "n_tokens", "n_known", "base"])
-        told = told.append_column("sums", pa.nulls(len(told), pa.binary()))
-        dealt = table.filter(pa.compute.invert(is_document))
+    def count(table: pa.Table) -> pa.Table:
+        """One shard: add up the slices' counts, build the trie, and answer each slice in its own order."""
+        is_slice = pa.compute.is_null(table["pairs"])
+        told = table.filter(is_slice).rename_columns({"pairs": "counts"}).select(answer_schema.names).cast(answer_schema)
+        dealt = table.filter(pa.compute.invert(is_slice))
         if not len(dealt):
-            return told.cast(sums_schema)
-        codes, owners, rare, rare_owners = [], [], [], []
-        for pairs, words in zip(dealt["pairs"].to_pylist(), dealt["rare"].to_pylist()):
-            steps, owner = _unpack(pairs, np.int64, np.uint16)
-            codes.append(np.cumsum(steps))
-            owners.append(owner)
-            word, owner = _unpack(words, np.uint64, np.uint16)
-            rare.append(word)
-            rare_owners.append(owner)
-        asked, back = np.unique(np.concatenate(codes), return_inverse=True)
-        log10 = _pair_scores(asked, np.bincount(back, np.concatenate(owners) & 1, len(asked)), common, prior)[back]
-        _, back = np.unique(np.concatenate(rare), return_inverse=True)
-        n = np.bincount(back, np.concatenate(rare_owners) & 1)[back] if len(back) else np.zeros(0)
-        within = np.log10((n + 0.5) / (common.counts[RARE] + 0.5 * (common.distinct - len(common.classes))))
-        base, sums, at, rare_at = common.base(n), [], 0, 0
-        for pairs, words in zip(owners, rare_owners):
-            of_pair, of_rare = pairs >> 1, words >> 1
-            size = int(max(of_pair.max(initial=0), of_rare.max(initial=0))) + 1
-            here, there = slice(at, at + len(pairs)), slice(rare_at, rare_at + len(words))
-            total = np.bincount(of_pair, log10[here], size) + np.bincount(of_rare, within[there], size)
-            sums.append(_pack(total, np.bincount(of_rare, base[there], size), np.bincount(of_rare, n[there] > 0, size).astype(np.int64)))
-            at, rare_at = here.stop, there.stop
-        none = [None] * len(sums)
-        found = to_batch((dealt["first"].to_pylist(), none, none, none, none, none, none, sums), sums_schema)
-        return pa.concat_tables([told.cast(sums_schema), pa.Table.from_batches([found])])
+            return told
+        contexts, words, counts = zip(*(_unpack(p, np.int64, np.int64, np.uint32) for p in dealt["pairs"].to_pylist()))
+        ends = np.cumsum([len(w) for w in words])
+        found = _pair_counts(np.concatenate([np.cumsum(c) for c in contexts]), np.concatenate(words), np.concatenate(counts))
+        answers = [_pack(part) for part in np.split(found, ends[:-1])]
+        none = [None] * len(answers)
+        answered = to_batch((dealt["slice"].to_pylist(), dealt["shard"].to_pylist(), answers, *[none] * 5), answer_schema)
+        return pa.concat_tables([told, pa.Table.from_batches([answered])])
 
     def finish(table: pa.Table) -> pa.Table:
-        """One slice of documents: add up what the shards returned for them."""
-        is_document = pa.compute.is_valid(table["row"])
-        told = table.filter(is_document).sort_by("row")
-        score, base, known = np.zeros(len(told)), told["base"].to_numpy().copy(), told["n_known"].to_numpy().copy()
-        for packed in table.filter(pa.compute.invert(is_document))["sums"].to_pylist():
-            total, rare_base, rare_known = _unpack(packed, np.float64, np.float64, np.int64)
-            score[: len(total)] += total
-            base[: len(total)] += rare_base
-            known[: len(total)] += rare_known
-        columns = (told["doc_id"].combine_chunks(), told["training"].combine_chunks(), told["n_tokens"].combine_chunks(), known,
-                   np.full(len(told), train_tokens), base, score)
+        """One slice: put the shards' counts to its pairs and words, and sum by text."""
+        common: CommonWords = shared.value
+        is_slice = pa.compute.is_null(table["counts"])
+        told = table.filter(is_slice).to_pylist()[0]
+        (tokens,), (ids,) = _unpack(told["tokens"], np.uint32), _unpack(told["ids"], np.int64)
+        tokens = tokens.astype(np.int64)
+        asked = _Slice(tokens, ids, shards)
+        answers = table.filter(pa.compute.invert(is_slice)).sort_by("shard")["counts"].to_pylist()
+        found = np.empty(len(asked.order))
+        found[asked.order] = np.concatenate([_unpack(a, np.int64)[0] for a in answers])
+        of_word = common.counts[np.where(ids < _HASHED, ids, ANY)]
+        of_word[asked.uncommon] = found[len(asked.codes) :]
+        base, context = common.base(of_word), of_word[asked.first]
+        drawn = prior * context + 20
+        score = np.log10((found[: len(asked.codes)] + drawn * 10 ** base[asked.second]) / (context + drawn))
+        sizes = np.array(told["n_tokens"])
+        starts = np.cumsum(sizes) - sizes
+        columns = (told["doc_ids"], told["training"], sizes, np.add.reduceat((of_word > 0)[tokens].astype(np.int64), starts),
+                   np.full(len(sizes), common.tokens), np.add.reduceat(base[tokens], starts), np.add.reduceat(score[asked.back], starts))
         return pa.Table.from_batches([to_batch(columns, out_schema)])
 
     dealt = rows.mapInArrow(deal, dealt_type)
-    return dealt.groupBy("shard").applyInArrow(score, sums_type).groupBy("first").applyInArrow(finish, out_type)
+    return dealt.groupBy("shard").applyInArrow(count, answer_type).groupBy("slice").applyInArrow(finish, out_type)
 
 
 def rows_tokens(common: CommonWords, rows: DataFrame) -> int:
@@ -223,17 +221,19 @@ def rows_tokens(common: CommonWords, rows: DataFrame) -> int:
     return int(common.tokens * share["all"] / max(share["training"], 1)) + share["all"]
 
 
-def _pair_scores(codes: np.ndarray, seen: np.ndarray, common: CommonWords, prior: float) -> np.ndarray:
-    """log10 probabilities of distinct (context, word) codes; pairs never seen in training fall back on the word's share."""
-    contexts, words = codes >> 32, codes & 0xFFFFFFFF
-    share = (common.counts + 0.5) / (common.counts + 0.5).sum()
-    drawn = prior * common.counts[contexts] + 20
-    expected, total = drawn * share[words], common.counts[contexts] + drawn
-    trained = seen > 0
-    log10 = np.log10((seen[trained] + expected[trained]) / total[trained])
-    trie = BigramTrie(contexts[trained], words[trained], log10, len(common.counts))
-    stored = trie.log10(contexts, words)
-    return np.where(np.isnan(stored), np.log10(expected / total), stored)
+def _pair_counts(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each entry the sum of the counts of all entries with its context and word.
+
+    Sums of pairs are read from the trie, which holds them as log10 shares of 10**16: exact up to
+    a thousand, within 0.03 % above. Counts of single words are exact.
+    """
+    names, local = np.unique(np.concatenate([contexts, words]), return_inverse=True)
+    codes, back = np.unique(local[: len(words)] * len(names) + local[len(words) :], return_inverse=True)
+    seen = np.bincount(back, counts)
+    first, second, trained = codes // len(names), codes % len(names), seen > 0
+    trie = BigramTrie(first[trained], second[trained], np.log10(seen[trained]) + LOWEST, len(names))
+    stored = np.nan_to_num(np.rint(10 ** (trie.log10(first, second) - LOWEST)))
+    return np.where(names[first] == ANY, seen, stored).astype(np.int64)[back]
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

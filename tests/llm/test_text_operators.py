@@ -141,6 +141,27 @@ def test_language_model_scores(odd_documents):
             assert r.base_score == pytest.approx(base) and r.n_known == sum(words[w] > 0 for w in text) and r.score > base
 
 
+@pytest.mark.parametrize("vocabulary, shard_tokens", [(3, 500), (1000, 10**6)])
+def test_every_pair_is_learnt_whatever_the_vocabulary(spark, vocabulary, shard_tokens):
+    chance = random.Random(8)
+    texts = [" ".join(f"w{int(chance.paretovariate(0.7))}" for _ in range(chance.randrange(60))) for _ in range(80)] + ["same " * 900]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(3)
+    found = language_model.score_texts(docs, F.col("doc_id") % 4 != 1, vocabulary, shard_tokens=shard_tokens).collect()
+    words, pairs = Counter(), Counter()
+    told = [[b" ", *language_model.tokens_of(t), b" "] for t in texts]
+    for k, t in enumerate(told):
+        if k % 4 != 1:
+            words.update(t[1:])
+            pairs.update(zip(t, t[1:]))
+    share = {w: (words[w] + 0.5) / (words.total() + 0.5 * (len(words) + 1)) for t in told for w in t}
+    for r in found:
+        t = told[r.doc_id]
+        drawn = {c: 5 * words[c] + 20 for c in t}
+        score = sum(np.log10((pairs[c, w] + drawn[c] * share[w]) / (words[c] + drawn[c])) for c, w in zip(t, t[1:]))
+        assert r.score == pytest.approx(score, abs=1e-3) and r.base_score == pytest.approx(sum(np.log10(share[w]) for w in t[1:]))
+        assert r.n_known == sum(words[w] > 0 for w in t[1:]) and r.n_tokens == len(t) - 1
+
+
 def test_main_text_of_a_page():
     rest = '<nav><a href="/">home</a></nav><article><h1>A &amp; B</h1><p>One\n two<b>three</b><br>four<p>five</article><footer>end</footer>'
     page = main_text.read_page("<html><head><title>t</title></head><body>" + rest)
