@@ -162,6 +162,11 @@ def test_every_pair_is_learnt_whatever_the_vocabulary(spark, vocabulary, shard_t
         assert r.n_known == sum(words[w] > 0 for w in t[1:]) and r.n_tokens == len(t) - 1
 
 
+def test_a_pair_reaches_its_shard_once_a_slice():
+    asked = language_model._Slice(np.array([1, 1, 1, 1, 0, 1, 1, 0]), np.array([0, 7]), 3)
+    assert sorted(zip(asked.contexts.tolist(), asked.words.tolist())) == [(0, 7), (7, 0), (7, 7)]
+
+
 def test_main_text_of_a_page():
     rest = '<nav><a href="/">home</a></nav><article><h1>A &amp; B</h1><p>One\n two<b>three</b><br>four<p>five</article><footer>end</footer>'
     page = main_text.read_page("<html><head><title>t</title></head><body>" + rest)
