@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ GRAM = 32
 STRETCH = 1_000_000
 #: Bytes whose suffixes are sorted together, as far as whole groups allow.
 SORTED = 600_000
+#: Bytes of different contexts that one group may hold before it is divided.
+GROUP = 4 * SORTED
 
 
 def _stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -69,6 +72,26 @@ def _contexts(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
+def _signed(code: int) -> int:
+    return code - (code >> 63 << 64)
+
+
+def _divided(text: bytes, context: tuple, width: int, length: int) -> Iterator[tuple]:
+    """A context (start, windows, offset, group, fingerprint) cut into contexts of smaller groups.
+
+    Equal windows have their anchor at the same place, so windows are parted into bands of ``width`` such places. All
+    windows of a band hold the same ``length - width + 1`` bytes around the anchor, which name its group. At width 1
+    these are the whole window, and a group holds nothing but equal windows.
+    """
+    start, windows, offset, group, _ = context
+    for band in range((offset - windows + 1) // width, offset // width + 1):
+        first, last = max(0, offset - (band + 1) * width + 1), min(windows - 1, offset - band * width)
+        core = start + offset - band * width
+        name = xxhash.xxh64_intdigest(text[core : core + length - width + 1], (group + band) % 2**64)
+        whole = xxhash.xxh64_intdigest(text[start + first : start + last + length])
+        yield start + first, last - first + 1, offset - first, _signed(name), _signed(whole)
+
+
 def _repeated_windows(contexts: list[bytes], length: int) -> list[np.ndarray]:
     """For each context, which of its windows also start elsewhere among the contexts.
 
@@ -105,8 +128,9 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Matches are counted over all texts, within a text too, and never cross texts.
 
     Equal strings share their anchor, so texts are first reduced to anchored contexts;
-    anchors that occur once are done. Equal contexts are compared once. The remaining
-    ones are dealt by anchor, and their suffixes sorted, to find the windows they share.
+    anchors that occur once are done. Equal contexts are compared once. An anchor with many different
+    contexts, such as a common phrase, is divided by the bytes around it until each group fits into a task. The remaining
+    ones are dealt by group, and their suffixes sorted, to find the windows they share.
 
     Returns doc_id, data (the text's UTF-8 bytes) and spans, merged half-open byte ranges.
     Null texts are empty. Repeated rows repeat each other; other columns are ignored.
@@ -126,9 +150,34 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     found = rows.select("key", "text").mapInArrow(anchors, context_type).checkpoint()
     same = ["anchor", "context", "offset", "windows"]
-    distinct = found.groupBy(same).agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("place"))
-    shared = distinct.groupBy("anchor").agg(F.sum("n").alias("all"), F.count("*").alias("different")).where("all > 1")
-    shared = distinct.join(shared, "anchor").checkpoint()
+
+    def shared_of(found: DataFrame) -> DataFrame:
+        distinct = found.groupBy(same).agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("place"))
+        size = F.sum(F.col("windows").cast("long") + length).alias("size")
+        shared = distinct.groupBy("anchor").agg(F.sum("n").alias("all"), F.count("*").alias("different"), size).where("all > 1")
+        return distinct.join(shared, "anchor").checkpoint()
+
+    shared, width, levels = shared_of(found), length - GRAM + 1, []
+    too_large = (F.col("different") > 1) & (F.col("size") > GROUP)
+    while large := [r.anchor for r in shared.where(too_large).select("anchor").distinct().collect()]:
+        width = max(1, width // 5)
+        levels.append((spark.sparkContext.broadcast(frozenset(large)), width))
+
+        def divide(batches: Iterator[pa.RecordBatch], levels=tuple(levels)) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches, 128):
+                texts, out = [(t or "").encode() for t in part["text"].to_pylist()], []
+                text, start, windows, offset, anchor, context = _contexts(texts, length)
+                anchor, context = anchor.view(np.int64), context.view(np.int64)
+                for k in np.flatnonzero(np.isin(anchor, list(levels[0][0].value))).tolist():
+                    own = [tuple(int(c[k]) for c in (start, windows, offset, anchor, context))]
+                    for large, width in levels:
+                        own = [d for c in own if c[3] in large.value for d in _divided(texts[text[k]], c, width, length)]
+                    out += [(part["key"][int(text[k])].as_py(), *c) for c in own]
+                if out:
+                    yield to_batch(zip(*out), context_schema)
+
+        divided = rows.select("key", "text").mapInArrow(divide, context_type).checkpoint()
+        found, shared = found.unionByName(divided), shared.where(~too_large).unionByName(shared_of(divided))
 
     settled = shared.where("n > 1").select(*same, F.array(F.struct(F.lit(0).alias("first"), F.col("windows").alias("last"))).alias("runs"))
     open_ = shared.where("different > 1")

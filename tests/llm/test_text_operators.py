@@ -90,6 +90,29 @@ def test_repeated_bytes_equal_brute_force(odd_documents):
     assert sorted(kept, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("phrase, group", [(40, 5000), (75, 300)])
+def test_a_common_phrase_is_divided_and_no_repeat_lost(spark, monkeypatch, phrase, group):
+    monkeypatch.setattr(repeated_text, "GROUP", group)
+    monkeypatch.setattr(repeated_text, "SORTED", 1)  # one group at a time
+    compare = repeated_text._repeated_windows
+
+    def within_limit(contexts, length):
+        assert sum(len(c) + 1 for c in contexts) <= group
+        return compare(contexts, length)
+
+    monkeypatch.setattr(repeated_text, "_repeated_windows", within_limit)
+    chance, length = random.Random(6), 80
+    letters = lambda n: "".join(chance.choice("abcdefgh") for _ in range(n))
+    common, ends = letters(phrase), [letters(60) for _ in range(12)]
+    texts = [letters(90) + chance.choice(ends) + common + chance.choice(ends) + letters(90) for _ in range(120)]
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    found = repeated_text.find_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(3), length).collect()
+    for r in found:
+        t = texts[r.doc_id]
+        expected = {j for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1 for j in range(i, i + length)}
+        assert {j for x in r.spans for j in range(x["first"], x["last"])} == expected
+
+
 def test_near_duplicates_of_odd_documents(odd_documents):
     found = {r.doc_id: r for r in similarity_join.near_duplicates(odd_documents, words=3, percent=80).collect()}
     assert found[1].cluster == found[2].cluster == found[3].cluster and found[6].cluster == found[None].cluster != found[1].cluster
