@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
-from collections.abc import Iterable
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from lawtrail.llm.batches import map_lists
 SPACE = "▁"
 #: Stretches whose ids a worker remembers; the memory starts afresh when full.
 REMEMBERED = 400_000
+_PLACES = (1 << 32) - 1
+#: Closes a text's symbols; part of no piece.
+_NO_PIECE = "\0\0"
 
 
 class MergeVocabulary:
@@ -32,44 +35,51 @@ class MergeVocabulary:
         pieces = [self.library.id_to_piece(i) for i in ids]
         special = [self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i) for i in ids]
         self.ids = {p: i for i, p in enumerate(pieces) if not special[i]}
-        self.costs = {p: -self.library.get_score(i) for p, i in self.ids.items()}
+        scores = sorted({self.library.get_score(i) for i in self.ids.values()}, reverse=True)
+        rank = {score: k * (_PLACES + 1) for k, score in enumerate(scores)}
+        #: The rank of every piece, in the upper bits of an agenda entry; the lower ones hold a place in the text.
+        self.costs = {p: rank[self.library.get_score(i)] for p, i in self.ids.items()}
         self.bytes = {int(p[1:-1], 16): i for i, p in enumerate(pieces) if self.library.is_byte(i)}
         self.unknown, self.end = self.library.unk_id(), self.library.eos_id()
         self._written = [b"" if s else p.replace(SPACE, " ").encode() for p, s in zip(pieces, special)]
         for value, i in self.bytes.items():
             self._written[i] = bytes([value])
         self._written[self.unknown] = " ⁇ ".encode()
-        # No merge crosses a place where a space follows another character, or the end of a line, unless a piece
-        # does; what stands between such places is merged by itself, once.
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}|\n.|.\n", p, re.DOTALL) for p in self.ids)
-        self._stretches = re.compile(r".+" if crossing else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", re.DOTALL).findall
-        self._known: dict[str, list[int]] = {}
+        # No merge joins two characters that meet in no piece: in most vocabularies a space after another character, a
+        # line end beside any, and a stop after a letter. What stands between such places is merged once.
+        meet = {a + b for p in self.ids for a, b in zip(p, p[1:])}
+        stops = "".join(c for c in ",.;:!?" if not any(m[1] == c and m[0].isalpha() for m in meet)) or "\n"
+        crossed = any("\n" in m or m[1] == SPACE != m[0] for m in meet)
+        parts = f"{SPACE}*[^\\W\\d_]+(?=[{stops}])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
+        self._stretches = re.compile(".+" if crossed else parts, re.DOTALL).findall
+        self._known: dict[str, tuple[tuple[int, ...], str]] = {}
 
     def merge(self, text: str) -> list[int]:
-        """Ids of one stretch. Symbols form a linked list; a pair whose symbols have changed since is skipped."""
-        symbols: list[str] = list(text)
-        n, costs = len(symbols), self.costs
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pairs = map(str.__add__, symbols, symbols[1:])
-        agenda = [(costs[pair], i, pair) for i, pair in enumerate(pairs) if pair in costs]
-        heapq.heapify(agenda)
+        """Ids of a text. Symbols form a linked list; a pair whose symbols have changed since is skipped."""
+        cost = self.costs.get
+        symbols: list[str | None] = [*text, _NO_PIECE]
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        agenda = [c + i for i, pair in enumerate(map(add, symbols, symbols[1:])) if (c := cost(pair)) is not None]
+        heapify(agenda)
         while agenda:
-            _, left, pair = heapq.heappop(agenda)
+            entry = heappop(agenda)
+            left = entry & _PLACES
+            first = symbols[left]
+            if first is None:
+                continue
             right = after[left]
-            if not symbols[left] or right >= n or symbols[left] + symbols[right] != pair:
+            pair = first + symbols[right]
+            if cost(pair) != entry - left:
                 continue
-            symbols[left], symbols[right] = pair, ""
+            symbols[left], symbols[right] = pair, None
             following = after[left] = after[right]
-            if following < n:
-                before[following] = left
-                joined = pair + symbols[following]
-                if joined in costs:
-                    heapq.heappush(agenda, (costs[joined], left, joined))
+            before[following] = left
+            if (c := cost(pair + symbols[following])) is not None:
+                heappush(agenda, c + left)
             previous = before[left]
-            if previous >= 0:
-                joined = symbols[previous] + pair
-                if joined in costs:
-                    heapq.heappush(agenda, (costs[joined], previous, joined))
+            if previous >= 0 and (c := cost(symbols[previous] + pair)) is not None:
+                heappush(agenda, c + previous)
+        symbols.pop()
         out: list[int] = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
@@ -78,32 +88,33 @@ class MergeVocabulary:
                 out += [self.bytes[b] for b in symbol.encode()] if self.bytes else [self.unknown]
         return out
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of every text, without begin and end. What was not met before is compared with the library's ids."""
+    def encode_and_decode(self, texts: list[str]) -> tuple[list[list[int]], list[str]]:
+        """Ids of every text, without begin and end, and the text they stand for."""
         parts = [self._stretches(t) for t in self.library.normalize(texts)]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list(set().union(*parts).difference(self._known)) if parts else []
-        merged = [self.merge(s) for s in new]
-        self._compare(new, merged)
-        known = self._known
-        known.update(zip(new, merged))
-        return [[i for s in part for i in known[s]] for part in parts]
-
-    def _compare(self, stretches: list[str], merged: list[list[int]]) -> None:
+        self._learn(list(set().union(*parts).difference(self._known)))
+        found = [[self._known[s] for s in part] for part in parts]
+        return [[i for ids, _ in part for i in ids] for part in found], ["".join([t for _, t in part]).removeprefix(" ") for part in found]
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Remember ids and texts of stretches, after comparing them with the library's."""
+        merged = [self.merge(s) for s in stretches]
+        written = [self._text(ids) for ids in merged]
         # The library puts a space before each text: a line end after it keeps it apart from the stretch.
         lead = self.library.encode("\n", num_threads=1)
-        for s, ours, theirs in zip(stretches, merged, self.library.encode(["\n" + s for s in stretches], num_threads=1)):
-            if lead + ours != theirs and ours != self.library.encode(s.removeprefix(SPACE), num_threads=1):
-                raise ValueError(f"ids of {s[:80]!r} differ from the library's: {ours[:20]}, {theirs[:20]}")
+        theirs = self.library.encode(["\n" + s for s in stretches], num_threads=1)
+        texts = self.library.decode(theirs, num_threads=1)
+        start = self._text(lead)
+        for s, ids, text, their_ids, their_text in zip(stretches, merged, written, theirs, texts):
+            if lead + ids != their_ids or (start + text).removeprefix(" ") != their_text:
+                # Vocabularies whose pieces cross such places have whole texts for stretches.
+                if ids != self.library.encode(s.removeprefix(SPACE)) or text.removeprefix(" ") != self.library.decode(ids):
+                    raise ValueError(f"ids or text of {s[:80]!r} differ from the library's")
+        self._known.update(zip(stretches, zip(map(tuple, merged), written)))
 
-    def decode(self, encoded: Iterable[list[int]]) -> list[str]:
-        """Texts of ids that ``encode`` gave, with or without the end; compared with the library's."""
-        encoded, written = list(encoded), self._written
-        texts = [b"".join([written[i] for i in ids]).decode(errors="replace").removeprefix(" ") for ids in encoded]
-        if texts != self.library.decode(encoded, num_threads=1):
-            raise ValueError("decoded texts differ from the library's")
-        return texts
+    def _text(self, ids: list[int]) -> str:
+        return b"".join([self._written[i] for i in ids]).decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
@@ -123,8 +134,8 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
         model = vocabulary(model_path)
 
         def both(ids, texts):
-            encoded = [found + [model.end] for found in model.encode([t or "" for t in texts])]
-            return ids, encoded, model.decode(encoded)
+            encoded, decoded = model.encode_and_decode([t or "" for t in texts])
+            return ids, [found + [model.end] for found in encoded], decoded
 
         return both
 

@@ -28,9 +28,9 @@ def test_any_characters_in_any_order(model_path):
     letters = "aaaeenst  \n\t\r▁.<>0xé́ü中😀\0" + " 　﻿"
     texts = ["".join(chance.choice(letters) for _ in range(chance.randrange(60))) for _ in range(2000)]
     texts += ["", " ", "</s>", "<0x0A>", "a" * 20_000, " " * 999 + "\n" + " " * 17]
-    ids = model.encode(texts)
+    ids, decoded = model.encode_and_decode(texts)
     assert ids == model.library.encode(texts)
-    assert model.decode(ids) == [t.replace("▁", " ") for t in texts]
+    assert decoded == [t.replace("▁", " ") for t in texts]
 
 
 def test_an_empty_table(spark, model_path):
@@ -41,4 +41,4 @@ def test_a_wrong_merge_is_noticed(model_path):
     model = MergeVocabulary(model_path)
     del model.costs["▁the"]
     with pytest.raises(ValueError, match="differ"):
-        model.encode(["the other path"])
+        model.encode_and_decode(["the other path"])
