@@ -359,12 +359,16 @@ def assign_chapters(articles: DataFrame, chapters: DataFrame) -> DataFrame:
     return both.filter(F.col("_kind") == 1).drop("_kind", "_chapter")
 
 
-def parse_articles(valid: DataFrame) -> DataFrame:
-    """Articles of each valid object with chapter: raw_object_key, number, start, title_ar, content_ar, chapter_title_ar."""
+def articles_in(valid: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Articles of each valid object, each in the chapter it stands in: raw_object_key, number, start, title_ar, content_ar,
+    chapter_title_ar."""
     sections = kept_sections(valid)
-    articles = clean_articles(resolve_amendments(sections.filter(F.col("number").isNotNull())))
-    chapters = dedupe_chapters(find_chapters(valid))
-    return assign_chapters(articles, chapters)
+    return assign_chapters(clean_articles(resolve_amendments(sections.filter(F.col("number").isNotNull()))), chapters)
+
+
+def parse_articles(valid: DataFrame) -> DataFrame:
+    """Articles and their chapters, both read from the texts of valid objects."""
+    return articles_in(valid, dedupe_chapters(find_chapters(valid)))
 
 
 def normalize_corpus(objects: DataFrame) -> DataFrame:

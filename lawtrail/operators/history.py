@@ -8,45 +8,63 @@ Identities:
   **article revision** is a logical article plus the fingerprint of its content.
 
 Surrogate ids are SHA-256 digests of the delimited natural keys, so they are
-the same in every run and need no sequence.  "First" always means the least
-``raw_object_key`` of the batch; rows already stored come before any batch row.
+the same in every run and need no sequence.  Objects are merged in the order of
+their ``seq``: the object key for loads of a store, the landing time for a stream.
+"First" means the least ``seq``; rows already stored come before any new row.
 
-Work is grouped by law (small rows only: keys, fingerprints, dates) and by
-logical article (article contents).  Full texts never leave the per-object
-stage: only the first object of each law version is segmented into articles.
+Only the text of a law version's first object is segmented into articles. Law title and
+issue date are carried on every row, so that no reader joins on the law, which may be one
+for a large share of all rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawtrail.functions.ordinals import PLACEHOLDER_CHAPTER_AR, PLACEHOLDER_CHAPTER_EN
 from lawtrail.functions.text import fingerprint
 from lawtrail.operators import documents as D
 from lawtrail.operators.ranking import dense_sequence, distributed_lag
+from lawtrail.session import written
 
 KEY = "raw_object_key"
 SEP = "\u001f"
 DEFAULT_SOURCE = "National Legislation Bureau"
+UPDATED = 2
 
+LAW = "law_id string, law_title_ar string, issue_date date"
 SCHEMAS = {
-    "statuses": "status_id string, status_ar string, status_en string",
+    "statuses": "status_id string, status_ar string, status_en string, batch long",
     "laws": "law_id string, source_id string, title_ar string, issue_date date, title_en string, "
-            "issue_date_hijri string, publication_date date, publication_date_hijri string, collected_at date",
-    "versions": "law_version_id string, law_id string, version_number int, status_id string, effective_date date, "
-                "hash string, raw_object_key string, is_changed boolean, collected_at date",
-    "extraction": "law_version_id string, field_name string, status string, reason string, detected_rule string",
-    "chapters": "chapter_id string, law_id string, title_ar string, title_en string",
-    "articles": "article_id string, chapter_id string, title_ar string, title_en string, content_ar string, "
-                "content_en string, hash string",
-    "links": "article_id string, law_version_id string, hash string, is_changed boolean, status_id string, "
-             "law_id string, version_number int, chapter_title_ar string, article_title_ar string",
+            "issue_date_hijri string, publication_date date, publication_date_hijri string, collected_at date, batch long",
+    "versions": f"law_version_id string, {LAW}, version_number int, status_id string, status_ar string, effective_date date, "
+                "hash string, raw_object_key string, is_changed boolean, collected_at date, batch long",
+    "extraction": f"law_version_id string, {LAW}, hash string, field_name string, status string, reason string, "
+                  "detected_rule string, batch long",
+    "chapters": f"chapter_id string, {LAW}, title_ar string, title_en string, batch long",
+    "articles": f"article_id string, chapter_id string, {LAW}, chapter_title_ar string, chapter_title_en string, "
+                "title_ar string, title_en string, content_ar string, content_en string, hash string, batch long",
+    "links": f"article_id string, law_version_id string, {LAW}, version_number int, effective_date date, "
+             "chapter_title_ar string, article_title_ar string, hash string, is_changed boolean, batch long",
+    # Changed links as the star schema's fact table holds them.
+    "facts": "title_ar string, issue_date date, chapter_title_ar string, article_title_ar string, hash string, "
+             "version_number int, date_key int, change_type_key int, batch long",
 }
 
 
+def columns_of(schema: str) -> list[tuple[str, str]]:
+    return [tuple(c.strip().split(" ", 1)) for c in schema.split(",")]
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty, so that joins with it vanish."""
+    return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(t).alias(n) for n, t in columns_of(schema)])
+
+
 @dataclass
 class History:
     """The history tables (see ``SCHEMAS`` for their columns)."""
@@ -58,19 +76,15 @@ class History:
     chapters: DataFrame
     articles: DataFrame
     links: DataFrame
+    facts: DataFrame
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "History":
-        return cls(**{name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
+        return cls(**{name: empty_table(spark, schema) for name, schema in SCHEMAS.items()})
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
-    def checkpoint(self) -> "History":
-        """The same tables written to the session's checkpoint folder, so that plans built on
-        them (the star schema, its checks) stay short and survive lost executors."""
-        return History(**{name: df.checkpoint(eager=True) for name, df in self.tables().items()})
-
 
 def digest(*cols: Column) -> Column:
     """Surrogate id: SHA-256 of the natural key's parts joined by a unit separator."""
@@ -95,251 +109,186 @@ def attach_source(docs: DataFrame, sources: DataFrame, name: str = DEFAULT_SOURC
     return docs.withColumn("_source_name", F.lit(name)).join(F.broadcast(src), "_source_name", "left").drop("_source_name")
 
 
-def merge_statuses(stored: DataFrame, docs: DataFrame) -> DataFrame:
-    """Status rows not stored yet (distinct ``status_ar``)."""
-    seen = docs.select("status_ar", "status_en").filter(F.col("status_ar").isNotNull()).distinct()
-    new = seen.join(stored.select("status_ar"), "status_ar", "left_anti")
-    return new.select(digest(F.col("status_ar")).alias("status_id"), "status_ar", "status_en")
-
-
 # ---------------------------------------------------------------------------
-# Laws and law versions
+# Merging a batch
 # ---------------------------------------------------------------------------
 
-LAW_ATTRS = ["title_en", "issue_date_hijri", "publication_date", "publication_date_hijri", "collected_at"]
-
-
-def merge_laws(stored: DataFrame, docs: DataFrame) -> DataFrame:
-    """New laws: one per (source, title, issue date), with the first object's attributes."""
-    first = docs.groupBy("law_id", "source_id", "title_ar", "issue_date").agg(
-        F.min_by(F.struct(F.lit(None).cast("string").alias("title_en"), "issue_date_hijri", "publication_date",
-                          "publication_date_hijri", "collected_at"), F.col(KEY)).alias("a")
-    )
-    new = first.join(stored.select("law_id"), "law_id", "left_anti")
-    return new.select("law_id", "source_id", "title_ar", "issue_date", *[F.col(f"a.{c}").alias(c) for c in LAW_ATTRS])
-
-
-def version_groups(docs: DataFrame) -> DataFrame:
-    """Per (law, text fingerprint) of a batch: its first and last object and their attributes."""
-    return docs.groupBy("law_id", "hash").agg(
-        F.min(KEY).alias("first_key"),
-        F.min_by(F.struct(F.col(KEY).alias("key"), "collected_at", "effective_date"), F.col(KEY)).alias("first"),
-        F.max_by(F.struct(F.col(KEY).alias("key"), "status_ar", F.col("ext_status").alias("status"),
-                          F.col("ext_reason").alias("reason"), F.col("rule").alias("detected_rule")), F.col(KEY)).alias("last"),
-    )
-
+LAW_COLUMNS = ["law_id", "law_title_ar", "issue_date"]
+LOGICAL = ["law_id", "chapter_title_ar", "article_title_ar"]
 
-def merge_versions(stored: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(all versions after the batch, versions new in the batch).
-
-    A fingerprint new to its law becomes version ``stored max + rank of its
-    first object``; a known one keeps its number and takes the status of the
-    batch's last object with that fingerprint.
-    """
-    g = groups.withColumn("status_id", digest(F.col("last.status_ar")))
-    known = g.join(stored.select("law_id", "hash"), ["law_id", "hash"], "left_semi")
-    new = g.join(stored.select("law_id", "hash"), ["law_id", "hash"], "left_anti")
-    stored_max = stored.groupBy("law_id").agg(F.max("version_number").alias("_max"))
-    # New numbers come only from the batch's own objects; a batch known to be small is numbered
-    # with a plain window (each law's rows bounded by the batch), a large one without one task per law.
-    seq = dense_sequence(new.select("law_id", "first_key"), "law_id", "first_key", "_seq")
-    numbered = new.join(seq, ["law_id", "first_key"]).join(stored_max, "law_id", "left")
-    new_versions = numbered.select(
-        digest(F.col("law_id"), F.col("hash")).alias("law_version_id"),
-        "law_id",
-        (F.coalesce(F.col("_max"), F.lit(0)) + F.col("_seq")).cast("int").alias("version_number"),
-        "status_id",
-        F.col("first.effective_date").alias("effective_date"),
-        "hash",
-        F.col("first.key").alias(KEY),
-        F.lit(False).alias("is_changed"),
-        F.col("first.collected_at").alias("collected_at"),
-    ).withColumn("is_changed", F.col("version_number") > 1)
-    refresh = known.select("law_id", "hash", F.col("status_id").alias("_new_status"))
-    kept = stored.join(refresh, ["law_id", "hash"], "left").withColumn(
-        "status_id", F.coalesce(F.col("_new_status"), F.col("status_id"))
-    ).drop("_new_status")
-    cols = [c.strip().split(" ")[0] for c in SCHEMAS["versions"].split(",")]
-    return kept.select(*cols).unionByName(new_versions.select(*cols)), new_versions.select(*cols)
-
-
-def merge_extraction(stored: DataFrame, groups: DataFrame) -> DataFrame:
-    """Extraction diagnostics per version from the batch's last object; overwrites stored rows."""
-    incoming = groups.select(
-        digest(F.col("law_id"), F.col("hash")).alias("law_version_id"),
-        F.lit("effective_date").alias("field_name"),
-        F.col("last.status").alias("status"),
-        F.col("last.reason").alias("reason"),
-        F.col("last.detected_rule").alias("detected_rule"),
-    )
-    kept = stored.join(incoming.select("law_version_id", "field_name"), ["law_version_id", "field_name"], "left_anti")
-    return kept.unionByName(incoming)
-
-
-# ---------------------------------------------------------------------------
-# Chapters, article revisions and links
-# ---------------------------------------------------------------------------
 
+class Merge:
+    """What a batch of prepared objects (see :func:`prepare_docs`) adds to stored history.
 
-def parse_version_texts(docs: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chapters and articles of the first object of every law version in the batch.
+    Each table is an attribute of that name, with the columns of ``SCHEMAS``, and is planned when it is first asked for:
+    a caller pays only for the tables it uses. Rows for versions and extraction restate a stored version that the
+    batch saw again. Objects carry the number of the batch they belong to; one merge may span several, such as one for
+    each collection date, and gives the rows that merging them one after the other would add.
 
-    Returns (chapters: raw_object_key, law_id, hash, title_ar, title_en;
-    articles: raw_object_key, law_id, hash, chapter_title_ar, article_title_ar, content_ar).
+    ``texts`` has the objects' raw_object_key and text; only those of new versions are read. Merged into
+    :meth:`History.empty`, the tables are the whole history of the objects.
     """
-    firsts = groups.select(F.col("first_key").alias(KEY))
-    texts = docs.join(firsts, KEY, "left_semi").select(KEY, "law_id", "hash", "text")
-    chapters = D.dedupe_chapters(D.find_chapters(texts))
-    articles = D.assign_chapters(D.clean_articles(D.resolve_amendments(D.kept_sections(texts).filter(F.col("number").isNotNull()))), chapters)
-    meta = texts.select(KEY, "law_id", "hash")
-    arts = articles.join(meta, KEY).select(
-        KEY, "law_id", "hash", "chapter_title_ar", F.col("title_ar").alias("article_title_ar"), "content_ar"
-    )
-    used_placeholder = arts.filter(F.col("chapter_title_ar") == PLACEHOLDER_CHAPTER_AR).select(
-        KEY, "law_id", "hash", F.col("chapter_title_ar").alias("title_ar"), F.lit(PLACEHOLDER_CHAPTER_EN).alias("title_en")
-    )
-    chs = chapters.join(meta, KEY).select(KEY, "law_id", "hash", "title_ar", "title_en").unionByName(used_placeholder)
-    return chs, arts
-
-
-def merge_chapters(stored: DataFrame, parsed_chapters: DataFrame) -> DataFrame:
-    """Chapters not stored yet, one per (law, chapter title)."""
-    seen = parsed_chapters.groupBy("law_id", "title_ar").agg(F.max("title_en").alias("title_en"))
-    new = seen.withColumn("chapter_id", digest(F.col("law_id"), F.col("title_ar")))
-    new = new.join(stored.select("chapter_id"), "chapter_id", "left_anti")
-    return new.select("chapter_id", "law_id", "title_ar", "title_en")
 
+    def __init__(self, stored: History, docs: DataFrame, texts: DataFrame):
+        self.stored, self.texts = stored, texts
+        self.docs = docs.where("loaded").withColumnRenamed("title_ar", "law_title_ar")
 
-def _revision_cols(df: DataFrame) -> DataFrame:
-    df = df.withColumn("content_hash", fingerprint(F.col("content_ar")))
-    df = df.withColumn("chapter_id", digest(F.col("law_id"), F.col("chapter_title_ar")))
-    return df.withColumn("article_id", digest(F.col("chapter_id"), F.col("article_title_ar"), F.col("content_hash")))
+    def _rows(self, table: str, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(n).cast(t) for n, t in columns_of(SCHEMAS[table])])
 
-
-def merge_article_revisions(stored: DataFrame, parsed_articles: DataFrame) -> DataFrame:
-    """Revisions not stored yet: one per (logical article, content fingerprint), first raw content seen."""
-    revs = _revision_cols(parsed_articles)
-    firsts = revs.groupBy("article_id", "chapter_id", "article_title_ar", "content_hash").agg(
-        F.min_by("content_ar", F.col(KEY)).alias("content_ar")
-    )
-    new = firsts.join(stored.select("article_id"), "article_id", "left_anti")
-    return new.select(
-        "article_id", "chapter_id", F.col("article_title_ar").alias("title_ar"), F.lit(None).cast("string").alias("title_en"),
-        "content_ar", F.lit(None).cast("string").alias("content_en"), F.col("content_hash").alias("hash"),
-    )
-
-
-def merge_links(stored: DataFrame, parsed_articles: DataFrame, versions: DataFrame) -> DataFrame:
-    """New links of article revisions to law versions, with ``is_changed``.
-
-    A link is changed when the nearest lower version of the law holding the
-    same logical article had a different content fingerprint.  Stored links of
-    the affected logical articles take part in that comparison and are never
-    changed themselves.
-    """
-    revs = _revision_cols(parsed_articles)
-    v = versions.select("law_id", "hash", "law_version_id", "version_number", "status_id")
-    incoming = revs.join(v, ["law_id", "hash"]).select(
-        "article_id", "law_version_id", F.col("content_hash").alias("hash"), "status_id", "law_id", "version_number",
-        "chapter_title_ar", "article_title_ar",
-    ).dropDuplicates(["law_version_id", "chapter_title_ar", "article_title_ar"])
-    logical = ["law_id", "chapter_title_ar", "article_title_ar"]
-    new = incoming.join(stored.select("law_version_id", "chapter_title_ar", "article_title_ar"),
-                        ["law_version_id", "chapter_title_ar", "article_title_ar"], "left_anti")
-    touched = new.select(*logical).distinct()
-    prior = stored.join(touched, logical, "left_semi").select(*logical, "version_number", "hash", F.lit(False).alias("_new"))
-    both = prior.unionByName(new.select(*logical, "version_number", "hash", F.lit(True).alias("_new")))
-    # The previous version's fingerprint of each logical article; range-partitioned so that a
-    # law with very many versions is not one task per article.
-    flagged = distributed_lag(both, logical, "version_number", "hash", "_prev_hash")
-    flagged = flagged.withColumn("is_changed", F.coalesce(F.col("_prev_hash") != F.col("hash"), F.lit(False)))
-    flags = flagged.filter("_new").select(*logical, "version_number", "is_changed")
-    out = new.join(flags, logical + ["version_number"])
-    cols = [c.strip().split(" ")[0] for c in SCHEMAS["links"].split(",")]
-    return out.select(*cols)
-
-
-# ---------------------------------------------------------------------------
-# One batch
-# ---------------------------------------------------------------------------
-
-
-@dataclass
-class BatchResult:
-    history: History        # all rows after the batch
-    added: History          # rows the batch adds or restates (versions and extraction of its fingerprints)
-    report: DataFrame       # one row per pending object
-    cached: list            # intermediate tables persisted for the batch
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
-
-
-def load_batch(stored: History, docs: DataFrame, cache: bool = False) -> BatchResult:
-    """Merge one batch of prepared objects (see :func:`prepare_docs`) into stored history.
-
-    With ``cache``, the parsed chapters and articles and the versions are
-    persisted, so that writing all tables re-parses nothing; call
-    ``release()`` on the result afterwards.
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in SCHEMAS}
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        """Status lines not stored yet."""
+        seen = self.docs.where("status_ar is not null").groupBy("status_ar", "status_en").agg(F.min("batch").alias("batch"))
+        new = seen.join(self.stored.statuses.select("status_ar"), "status_ar", "left_anti")
+        return self._rows("statuses", new.withColumn("status_id", digest(F.col("status_ar"))))
+
+    @cached_property
+    def laws(self) -> DataFrame:
+        """New laws, one per (source, title, issue date), with the first object's attributes."""
+        attributes = F.struct("seq", "issue_date_hijri", "publication_date", "publication_date_hijri", "collected_at", "batch")
+        first = self.docs.groupBy("law_id", "source_id", "law_title_ar", "issue_date").agg(F.min(attributes).alias("first"))
+        new = first.join(self.stored.laws.select("law_id"), "law_id", "left_anti")
+        named = new.select("law_id", "source_id", F.col("law_title_ar").alias("title_ar"), "issue_date", "first.*")
+        return self._rows("laws", named.withColumn("title_en", F.lit(None).cast("string")))
+
+    @cached_property
+    def _seen(self) -> DataFrame:
+        """One row for each law version in the batch: its number, first object, and last state in each batch.
+
+        A fingerprint new to its law becomes version ``stored maximum + rank of its first object``; a known one keeps
+        its number. Written once, since every other table starts from it.
+        """
+        first = F.struct("seq", F.col(KEY).alias("key"), "collected_at", "effective_date")
+        last = F.struct("seq", "status_ar", "ext_status", "ext_reason", "rule")
+        by_batch = self.docs.groupBy(*LAW_COLUMNS, "hash", "batch").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+        seen = by_batch.groupBy(*LAW_COLUMNS, "hash").agg(
+            F.min("first").alias("first"), F.min("batch").alias("batch"), F.collect_list(F.struct("batch", "last")).alias("states"))
+        seen = seen.withColumns({"seq": F.col("first.seq"), "law_version_id": digest(F.col("law_id"), F.col("hash"))})
+        stored = self.stored.versions
+        known = seen.join(stored.select("law_version_id", "version_number", KEY, F.col("collected_at").alias("_at"), F.col("effective_date").alias("_from")),
+                          "law_version_id")
+        known = known.withColumn("first", F.struct("seq", F.col(KEY).alias("key"), F.col("_at").alias("collected_at"), F.col("_from").alias("effective_date")))
+        new = seen.join(stored.select("law_version_id"), "law_version_id", "left_anti")
+        # Both kinds of seq start with a day.
+        new = dense_sequence(new, "law_id", "seq", F.substring("seq", 1, 10), "_place")
+        greatest = stored.groupBy("law_id").agg(F.max("version_number").alias("_stored"))
+        new = new.join(greatest, "law_id", "left").withColumn("version_number", F.coalesce("_stored", F.lit(0)) + F.col("_place"))
+        columns = ["law_version_id", *LAW_COLUMNS, "hash", F.col("version_number").cast("int"), "first", "batch", "states"]
+        rows = new.select(*columns, F.lit(True).alias("is_new")).unionByName(known.select(*columns, F.lit(False).alias("is_new")))
+        return written(rows, "versions")
+
+    @cached_property
+    def _states(self) -> DataFrame:
+        return self._seen.select("law_version_id", *LAW_COLUMNS, "hash", "version_number", "first.*", F.explode("states").alias("_state")).select(
+            "*", "_state.batch", F.col("key").alias(KEY), "_state.last.status_ar", "_state.last.ext_status", "_state.last.ext_reason", "_state.last.rule")
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Every version seen, with the status of its last object in each batch."""
+        states = self._states.withColumns({"status_id": digest(F.col("status_ar")), "is_changed": F.col("version_number") > 1})
+        return self._rows("versions", states)
+
+    @cached_property
+    def extraction(self) -> DataFrame:
+        """How the effective date of each version's last object was found."""
+        return self._rows("extraction", self._states.withColumns({
+            "field_name": F.lit("effective_date"), "status": F.col("ext_status"), "reason": F.col("ext_reason"), "detected_rule": F.col("rule")}))
+
+    @cached_property
+    def _new_versions(self) -> DataFrame:
+        return self._seen.where("is_new").select(
+            F.col("first.key").alias(KEY), "law_version_id", *LAW_COLUMNS, "version_number", "batch", "first.seq", "first.effective_date")
+
+    @cached_property
+    def _new_texts(self) -> DataFrame:
+        return self.texts.select(KEY, "text").join(self._new_versions.select(KEY), KEY, "left_semi")
+
+    @cached_property
+    def _headings(self) -> DataFrame:
+        """Chapters of every new version's first object."""
+        return written(D.dedupe_chapters(D.find_chapters(self._new_texts)), "chapters")
+
+    @cached_property
+    def _articles(self) -> DataFrame:
+        """Articles of every new version, with their chapter, ids and content fingerprint."""
+        parsed = D.articles_in(self._new_texts, self._headings).withColumnRenamed("title_ar", "article_title_ar")
+        rows = parsed.join(self._new_versions, KEY).withColumn("hash", fingerprint(F.col("content_ar")))
+        rows = rows.withColumn("chapter_id", digest(F.col("law_id"), F.col("chapter_title_ar")))
+        rows = rows.withColumn("article_id", digest(F.col("chapter_id"), F.col("article_title_ar"), F.col("hash")))
+        return written(rows.drop("start", "number"), "articles")
+
+    @cached_property
+    def chapters(self) -> DataFrame:
+        """Chapters not stored yet, one per (law, chapter title), with or without articles."""
+        headed = self._headings.join(self._new_versions, KEY).select(*LAW_COLUMNS, "title_ar", "title_en", "batch")
+        bare = self._articles.where(F.col("chapter_title_ar") == PLACEHOLDER_CHAPTER_AR).select(
+            *LAW_COLUMNS, F.col("chapter_title_ar").alias("title_ar"), F.lit(PLACEHOLDER_CHAPTER_EN).alias("title_en"), "batch")
+        seen = headed.unionByName(bare).groupBy(*LAW_COLUMNS, "title_ar").agg(F.max("title_en").alias("title_en"), F.min("batch").alias("batch"))
+        seen = seen.withColumn("chapter_id", digest(F.col("law_id"), F.col("title_ar")))
+        return self._rows("chapters", seen.join(self.stored.chapters.select("chapter_id"), "chapter_id", "left_anti"))
+
+    @cached_property
+    def articles(self) -> DataFrame:
+        """Revisions not stored yet: one per (logical article, content fingerprint), holding the content first seen."""
+        first = self._articles.groupBy("article_id", "chapter_id", *LAW_COLUMNS, "chapter_title_ar", "article_title_ar", "hash").agg(
+            F.min(F.struct("seq", "content_ar", "batch")).alias("first"))
+        new = first.join(self.stored.articles.select("article_id"), "article_id", "left_anti")
+        nothing = F.lit(None).cast("string")
+        return self._rows("articles", new.select("*", "first.*").withColumns({
+            "title_ar": F.col("article_title_ar"), "title_en": nothing, "content_en": nothing,
+            "chapter_title_en": F.when(F.col("chapter_title_ar") == PLACEHOLDER_CHAPTER_AR, F.lit(PLACEHOLDER_CHAPTER_EN))}))
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """Links of article revisions to new law versions.
+
+        A link is changed when the nearest lower version of the law that holds the same logical article had a different
+        content fingerprint. Stored links take part in that comparison and never change themselves.
+        """
+        new = self._articles.dropDuplicates(["law_version_id", "chapter_title_ar", "article_title_ar"])
+        mine = [*LOGICAL, "version_number", "hash"]
+        before = self.stored.links.join(new.select(*LOGICAL).distinct(), LOGICAL, "left_semi").select(*mine, F.lit(None).alias("_row"))
+        payload = F.struct("article_id", "law_version_id", "law_title_ar", "issue_date", "effective_date", "batch")
+        compared = distributed_lag(before.unionByName(new.select(*mine, payload.alias("_row"))), LOGICAL, "version_number", "hash", "_before")
+        changed = F.coalesce(F.col("_before") != F.col("hash"), F.lit(False))
+        return self._rows("links", compared.where("_row is not null").select("*", "_row.*").withColumn("is_changed", changed))
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self._rows("facts", self.links.where("is_changed").withColumns({
+            "title_ar": F.col("law_title_ar"), "change_type_key": F.lit(UPDATED),
+            "date_key": F.date_format("effective_date", "yyyyMMdd").cast("int")}))
+
+
+def prepare_docs(objects: DataFrame, sources: DataFrame, months: DataFrame, source_name: str = DEFAULT_SOURCE,
+                 seq: str | Column = KEY, batch: Column | None = None) -> DataFrame:
+    """Objects ready to load: validated, headers read, fingerprinted, source and law attached, effective date computed.
+
+    ``seq`` orders them, and must start with a day; ``batch`` is the number of the batch each belongs to.
     """
-    valid = docs.filter(F.col("loaded"))
-    statuses_new = merge_statuses(stored.statuses, valid)
-    laws_new = merge_laws(stored.laws, valid)
-    groups = version_groups(valid)
-    versions_all, versions_new = merge_versions(stored.versions, groups)
-    extraction_all = merge_extraction(stored.extraction, groups)
-    parsed_chapters, parsed_articles = parse_version_texts(valid, groups)
-    cached = []
-    if cache:
-        from pyspark import StorageLevel
-
-        parsed_chapters = parsed_chapters.persist(StorageLevel.MEMORY_AND_DISK)
-        parsed_articles = parsed_articles.persist(StorageLevel.MEMORY_AND_DISK)
-        versions_all = versions_all.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [parsed_chapters, parsed_articles, versions_all]
-    chapters_new = merge_chapters(stored.chapters, parsed_chapters)
-    articles_new = merge_article_revisions(stored.articles, parsed_articles)
-    links_new = merge_links(stored.links, parsed_articles, versions_all)
-
-    history = History(
-        statuses=stored.statuses.unionByName(statuses_new),
-        laws=stored.laws.unionByName(laws_new),
-        versions=versions_all,
-        extraction=extraction_all,
-        chapters=stored.chapters.unionByName(chapters_new),
-        articles=stored.articles.unionByName(articles_new),
-        links=stored.links.unionByName(links_new),
-    )
-    touched = groups.select("law_id", "hash")
-    versions_touched = versions_all.join(touched, ["law_id", "hash"], "left_semi")
-    touched_ids = touched.select(digest(F.col("law_id"), F.col("hash")).alias("law_version_id"))
-    extraction_touched = extraction_all.join(touched_ids, "law_version_id", "left_semi")
-    added = History(statuses_new, laws_new, versions_touched, extraction_touched, chapters_new, articles_new, links_new)
-    return BatchResult(history, added, load_report(docs, versions_all, history.links), cached)
-
-
-def load_report(docs: DataFrame, versions: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per pending object: loaded, reject_reason, law, version_number, is_changed, articles."""
-    counts = links.groupBy("law_version_id").agg(F.count(F.lit(1)).alias("articles"))
-    v = versions.select("law_id", "hash", "law_version_id", "version_number")
-    d = docs.select(KEY, "loaded", "reject_reason", "title_ar", "issue_date", "law_id", "hash")
-    j = d.join(v, ["law_id", "hash"], "left").join(counts, "law_version_id", "left")
-    return j.select(
-        KEY, "loaded", "reject_reason",
-        F.when(F.col("loaded"), F.col("title_ar")).alias("title_ar"),
-        F.when(F.col("loaded"), F.col("issue_date")).alias("issue_date"),
-        F.when(F.col("loaded"), F.col("version_number")).alias("version_number"),
-        F.when(F.col("loaded"), F.col("version_number") > 1).alias("is_changed"),
-        F.when(F.col("loaded"), F.coalesce(F.col("articles"), F.lit(0))).cast("long").alias("articles"),
-    )
-
-
-def prepare_docs(objects: DataFrame, sources: DataFrame, months: DataFrame, source_name: str = DEFAULT_SOURCE) -> DataFrame:
-    """Objects ready to load: validated, headers read, fingerprinted, source and law attached, effective date computed."""
     from lawtrail.operators.commencement import with_effective_dates
 
-    df = D.prepare(objects)
+    df = D.prepare(objects).withColumns({"seq": F.col(seq) if isinstance(seq, str) else seq, "batch": F.lit(0) if batch is None else batch})
     df = attach_source(df, sources, source_name)
     df = df.withColumn("law_id", F.when(F.col("loaded"), law_id(F.col("source_id"), F.col("title_ar"), F.col("issue_date"))))
+    df = df.withColumn("law_version_id", digest(F.col("law_id"), F.col("hash")))
     return with_effective_dates(df, months)
+
+
+def load_report(docs: DataFrame, versions: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per object: loaded, reject_reason, law, version_number, is_changed, and the version's article links."""
+    links = links.join(docs.select("law_version_id"), "law_version_id", "left_semi")
+    counts = links.groupBy("law_version_id").agg(F.count("*").alias("articles"), F.count_if("is_changed").alias("changed_articles"))
+    found = docs.where("loaded").select(KEY, "law_version_id").join(versions.select("law_version_id", "version_number"), "law_version_id")
+    found = found.join(counts, "law_version_id", "left")
+    rows = docs.select(KEY, "loaded", "reject_reason", "title_ar", "issue_date").join(found, KEY, "left")
+    number = F.col("version_number")
+    return rows.select(
+        KEY, "loaded", "reject_reason", *[F.when(F.col("loaded"), F.col(c)).alias(c) for c in ("title_ar", "issue_date")],
+        "version_number", (number > 1).alias("is_changed"),
+        *[F.when(F.col("loaded"), F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("articles", "changed_articles")], "law_version_id",
+    )

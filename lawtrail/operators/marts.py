@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawtrail.operators.history import History
+from lawtrail.operators.history import UPDATED, History, Merge
 
 CHANGE_TYPES = [(1, "Added"), (2, "Updated"), (3, "Deleted")]
-UPDATED = 2
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def current_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def dim_regulations(h: History) -> DataFrame:
+def dim_regulations(h: History | Merge) -> DataFrame:
     """regulation_id, title_ar, title_en, issue_date, publication_date, Hijri dates, current_version,
     effective_date, status_en, status_ar; laws without a version keep NULLs."""
     cur = current_versions(h.versions)
@@ -51,23 +50,16 @@ def dim_regulations(h: History) -> DataFrame:
     )
 
 
-def dim_articles(h: History) -> DataFrame:
+def dim_articles(h: History | Merge) -> DataFrame:
     """Every stored article revision with its chapter and regulation."""
-    ch = h.chapters.select("chapter_id", "law_id", F.col("title_ar").alias("chapter_title_ar"), F.col("title_en").alias("chapter_title_en"))
-    laws = h.laws.select("law_id", "title_ar", "issue_date")
-    return (
-        h.articles.withColumnRenamed("title_ar", "article_title_ar").withColumnRenamed("title_en", "article_title_en")
-        .join(ch, "chapter_id")
-        .join(laws, "law_id", "left")
-        .select(
-            "article_id", "chapter_id", F.col("law_id").alias("regulation_id"),
-            "title_ar", "issue_date", "chapter_title_ar", "chapter_title_en",
-            "article_title_ar", "article_title_en", "content_ar", "content_en", "hash",
-        )
+    return h.articles.select(
+        "article_id", "chapter_id", F.col("law_id").alias("regulation_id"), F.col("law_title_ar").alias("title_ar"), "issue_date",
+        "chapter_title_ar", "chapter_title_en", F.col("title_ar").alias("article_title_ar"), F.col("title_en").alias("article_title_en"),
+        "content_ar", "content_en", "hash",
     )
 
 
-def dim_date(h: History) -> DataFrame:
+def dim_date(h: History | Merge) -> DataFrame:
     """One row per day between the least and greatest issue or effective date (publication dates do not count)."""
     dates = h.laws.select(F.col("issue_date").alias("d")).unionByName(h.versions.select(F.col("effective_date").alias("d")))
     bounds = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).filter(F.col("lo").isNotNull())
@@ -88,34 +80,54 @@ def dim_change_type(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(CHANGE_TYPES, "change_type_key int, change_type string")
 
 
-def fact_article_changes(h: History) -> DataFrame:
+def _date_key(day: str):
+    return F.date_format(day, "yyyyMMdd").cast("int").alias("date_key")
+
+
+def fact_article_changes(h: History | Merge) -> DataFrame:
     """One Updated fact per changed article link, dated by its version's effective date.
 
     Carries ids (regulation_id, article_id, law_version_id) and natural keys.
     """
-    v = h.versions.select("law_version_id", "effective_date")
-    laws = h.laws.select("law_id", "title_ar", "issue_date")
-    return (
-        h.links.filter(F.col("is_changed"))
-        .join(v, "law_version_id")
-        .join(laws, "law_id", "left")
-        .select(
-            F.col("law_id").alias("regulation_id"), "article_id", "law_version_id",
-            "title_ar", "issue_date", "chapter_title_ar", "article_title_ar", "hash", "version_number",
-            F.date_format("effective_date", "yyyyMMdd").cast("int").alias("date_key"),
-            F.lit(UPDATED).alias("change_type_key"),
-        )
+    return h.links.filter(F.col("is_changed")).select(
+        F.col("law_id").alias("regulation_id"), "article_id", "law_version_id", F.col("law_title_ar").alias("title_ar"), "issue_date",
+        "chapter_title_ar", "article_title_ar", "hash", "version_number", _date_key("effective_date"), F.lit(UPDATED).alias("change_type_key"),
     )
 
 
+def fact_all_changes(h: History | Merge) -> DataFrame:
+    """The Updated facts, and one fact for each article added or deleted from one version to the next.
+
+    A deleted article has the revision the version before held, and the date of the version that left it out.
+    """
+    from lawtrail.operators.reports import article_change_events
+
+    keys = {name: key for key, name in CHANGE_TYPES if key != UPDATED}
+    key = F.coalesce(*[F.when(F.col("change_type") == name, F.lit(k)) for name, k in keys.items()])
+    moved = article_change_events(h).where(F.col("change_type").isin(*keys)).withColumn("change_type_key", key)
+    dates = h.versions.select("law_id", "version_number", "effective_date")
+    moved = moved.join(dates, ["law_id", "version_number"]).withColumn("date_key", _date_key("effective_date"))
+    columns = ["title_ar", "issue_date", "chapter_title_ar", "article_title_ar", "hash", "version_number", "date_key", "change_type_key"]
+    return fact_article_changes(h).select(*columns).unionByName(moved.select(*columns))
+
+
 STAR_TABLES = ["dim_regulations", "dim_articles", "dim_date", "dim_change_type", "fact_article_changes"]
 
 
-def build_star(spark: SparkSession, h: History) -> dict[str, DataFrame]:
-    return {
-        "dim_regulations": dim_regulations(h),
-        "dim_articles": dim_articles(h),
-        "dim_date": dim_date(h),
-        "dim_change_type": dim_change_type(spark),
-        "fact_article_changes": fact_article_changes(h),
-    }
+class Star(dict):
+    """The star schema of a history, by table name; a table is planned when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, history: History | Merge):
+        super().__init__()
+        self.spark, self.history = spark, history
+
+    def __missing__(self, name: str) -> DataFrame:
+        build = {"dim_regulations": dim_regulations, "dim_articles": dim_articles, "dim_date": dim_date,
+                 "fact_article_changes": fact_article_changes}
+        self[name] = dim_change_type(self.spark) if name == "dim_change_type" else build[name](self.history)
+        return self[name]
+
+
+def build_star(spark: SparkSession, h: History | Merge) -> dict[str, DataFrame]:
+    star = Star(spark, h)
+    return {name: star[name] for name in STAR_TABLES}

@@ -57,8 +57,8 @@ def orphan_facts(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def invalid_fact_dates(star: dict[str, DataFrame]) -> DataFrame:
-    """Facts with a non-NULL date key missing from the calendar (bounded by its day range, so broadcast)."""
-    cal = F.broadcast(star["dim_date"].select("date_key"))
+    """Facts with a non-NULL date key missing from the calendar."""
+    cal = star["dim_date"].select("date_key")
     bad = star["fact_article_changes"].filter(F.col("date_key").isNotNull()).join(cal, "date_key", "left_anti")
     return bad.agg(F.count(F.lit(1)).cast("long").alias("invalid_fact_dates"))
 
@@ -82,15 +82,11 @@ def reconcile_changes(links: DataFrame, star: dict[str, DataFrame]) -> DataFrame
     return side_by_side(s, g)
 
 
-def change_report(star: dict[str, DataFrame], versions: DataFrame) -> DataFrame:
+def change_report(star: dict[str, DataFrame]) -> DataFrame:
     """Every change with regulation and article titles, version and change type, ordered for reading."""
-    fact = star["fact_article_changes"].select("regulation_id", "article_id", "law_version_id", "change_type_key", "date_key")
-    regs = star["dim_regulations"].select("regulation_id", F.col("title_ar").alias("regulation"))
-    arts = star["dim_articles"].select("article_id", F.col("article_title_ar").alias("article"))
-    vers = versions.select("law_version_id", "version_number")
-    types = star["dim_change_type"]
-    j = fact.join(regs, "regulation_id").join(arts, "article_id").join(vers, "law_version_id").join(F.broadcast(types), "change_type_key")
-    return j.select("regulation", "article", "version_number", "change_type", "date_key", "article_id", "law_version_id").orderBy(
+    types = F.broadcast(star["dim_change_type"])  # three rows
+    named = star["fact_article_changes"].withColumnsRenamed({"title_ar": "regulation", "article_title_ar": "article"}).join(types, "change_type_key")
+    return named.select("regulation", "article", "version_number", "change_type", "date_key", "article_id", "law_version_id").orderBy(
         "regulation", "article", "version_number"
     )
 
@@ -112,7 +108,7 @@ def check_article_links(links: DataFrame, articles: DataFrame, chapters: DataFra
 
 
 def validate_gold(spark: SparkSession, star: dict[str, DataFrame], links: DataFrame) -> DataFrame:
-    """All checks as rows of (check_name, value): 16 rows."""
+    """All checks as rows of (check_name, value): 15 rows."""
     counts = table_row_counts(spark, star).select(F.concat(F.lit("rows_"), F.col("table_name")).alias("check_name"), F.col("row_count").alias("value"))
 
     def melt(df: DataFrame) -> DataFrame:

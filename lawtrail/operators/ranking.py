@@ -1,59 +1,45 @@
-"""Numbering rows within groups without putting a whole group into one task.
+"""Window functions over groups of any size, without putting a whole group into one task.
 
-``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group to
-one task.  When one group holds a large share of all rows (one law collected
-far more often than the others), that task becomes the whole job.
-:func:`dense_sequence` instead range-partitions on ``(g, o)`` so a large group
-is spread over many tasks, numbers rows inside each task, and adds to each
-task's numbers the count of the group's rows in earlier tasks.  The offsets
-table has at most one row per (task, group) pair that occurs.
+``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group to one task. When one group
+holds a large share of all rows (one law collected far more often than the others), that task becomes the
+whole job. The functions here divide a group into blocks that follow each other in its order, work inside each
+block, and add what the earlier blocks contribute, taken from a table of one row per group and block.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lawtrail.session import scratch_root
+from lawtrail.session import written
 
 
-def dense_sequence(df: DataFrame, group: str, order: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each ``group`` in ``order`` (values of ``order`` unique per group)."""
-    spark = df.sparkSession
-    scratch_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
-    # Written once, so the offsets and the rows they are added to come from the same range partitioning.
-    local = placed.withColumn(out, F.row_number().over(Window.partitionBy("_pid", group).orderBy(order)).cast("long")).checkpoint()
-    counts = local.groupBy(group, "_pid").agg(F.max(out).alias("_cnt"))
-    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
-    return local.join(offsets, [group, "_pid"]).withColumn(out, F.col(out) + F.col("_off")).drop("_pid", "_off")
+def dense_sequence(df: DataFrame, group: str, order: str, block: Column, out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``group`` in ``order`` (values of ``order`` unique per group).
+
+    ``block`` must rise with ``order``, such as the day an ordered key starts with.
+    """
+    blocked = df.withColumn("_block", block)
+    counts = blocked.groupBy(group, "_block").agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(group, "_block").orderBy(order))
+    return blocked.withColumn(out, place).join(offsets, [group, "_block"]).withColumn(out, F.col(out) + F.col("_offset")).drop("_block", "_offset")
 
 
-def distributed_lag(df: DataFrame, group: list[str], order: str, value: str, out: str,
-                    partitions: int | None = None) -> DataFrame:
+def distributed_lag(df: DataFrame, group: list[str], order: str, value: str, out: str, block_size: int = 10_000) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same group in ``order`` (NULL for the first).
 
-    Equal to ``lag(value) OVER (PARTITION BY group ORDER BY order)`` with
-    ``order`` unique per group, without one task per group: rows are
-    range-partitioned on (group, order), the lag is taken inside each range
-    partition, and the first row of a group in a partition takes the last value
-    the group had in the previous partition (a table of one row per partition
-    and group).
+    Equal to ``lag(value) OVER (PARTITION BY group ORDER BY order)``; ``order`` is a number, unique per group, and a
+    block holds the rows of ``block_size`` consecutive ones.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id())
-    # Materialised once, so the boundary table and the rows come from one range partitioning.
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    w = Window.partitionBy("_pid", *group).orderBy(order)
-    local = ranged.withColumn("_lag", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = ranged.groupBy("_pid", *group).agg(F.max_by(value, order).alias("_last"))
-    prev = last.withColumn("_prev", F.lag("_last").over(Window.partitionBy(*group).orderBy("_pid"))).drop("_last")
-    j = local.join(prev, ["_pid", *group], "left")
-    return j.withColumn(out, F.when(F.col("_first"), F.col("_prev")).otherwise(F.col("_lag"))).drop("_pid", "_lag", "_first", "_prev")
+    blocked = df.withColumn("_block", F.floor(F.col(order) / block_size))
+    inside = Window.partitionBy(*group, "_block").orderBy(order)
+    ends = blocked.groupBy(*group, "_block").agg(F.max_by(value, order).alias("_end"))
+    before = ends.select(*group, "_block", F.lag("_end").over(Window.partitionBy(*group).orderBy("_block")).alias("_edge"))
+    local = blocked.withColumn("_lag", F.lag(value).over(inside)).withColumn("_first", F.row_number().over(inside) == 1)
+    found = F.when(F.col("_first"), F.col("_edge")).otherwise(F.col("_lag"))
+    return local.join(before, [*group, "_block"]).withColumn(out, found).drop("_block", "_lag", "_first", "_edge")
 
 
 def distributed_running_sum(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
@@ -66,8 +52,8 @@ def distributed_running_sum(df: DataFrame, group: list[str], order: list[str], v
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once, so that the totals and the rows they are added to come from the same range partitioning.
+    ranged = written(df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id()), "ranges")
     w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(w))
     totals = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_total"))

@@ -43,8 +43,8 @@ def regulation_register(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def _facts_by_month(star: dict[str, DataFrame]) -> DataFrame:
-    cal = F.broadcast(star["dim_date"].select("date_key", "year", "month"))
-    types = F.broadcast(star["dim_change_type"])
+    cal = star["dim_date"].select("date_key", "year", "month")
+    types = F.broadcast(star["dim_change_type"])  # three rows
     return star["fact_article_changes"].join(cal, "date_key", "left").join(types, "change_type_key", "left")
 
 
@@ -77,29 +77,33 @@ def commencement_audit(h: History) -> DataFrame:
 
 def current_articles(h: History) -> DataFrame:
     """Articles of each law's highest version, with chapter and content."""
-    top = h.versions.groupBy("law_id").agg(F.max("version_number").alias("version_number"))
-    links = h.links.join(top, ["law_id", "version_number"], "left_semi")
-    laws = h.laws.select("law_id", "title_ar", "issue_date")
-    arts = h.articles.select("article_id", "content_ar")
-    return links.join(arts, "article_id").join(laws, "law_id").select(
-        "title_ar", "issue_date", "version_number", "chapter_title_ar", "article_title_ar", "content_ar"
+    top = h.versions.groupBy("law_id").agg(F.max_by("law_version_id", "version_number").alias("law_version_id"))
+    links = h.links.join(top, "law_version_id", "left_semi")
+    return links.join(h.articles.select("article_id", "content_ar"), "article_id").select(
+        F.col("law_title_ar").alias("title_ar"), "issue_date", "version_number", "chapter_title_ar", "article_title_ar", "content_ar"
     )
 
 
 def article_change_events(h: History) -> DataFrame:
-    """Added, Updated and Deleted logical articles between each version v > 1 and version v - 1 of its law."""
-    logical = ["law_id", "chapter_title_ar", "article_title_ar"]
-    cur = h.links.select(*logical, "version_number", F.col("hash").alias("_cur"))
-    prev = h.links.select(*logical, (F.col("version_number") + 1).alias("version_number"), F.col("hash").alias("_prev"))
-    top = h.versions.groupBy("law_id").agg(F.max("version_number").alias("_top"))
-    both = cur.join(prev, logical + ["version_number"], "full_outer").join(top, "law_id")
-    both = both.filter((F.col("version_number") > 1) & (F.col("version_number") <= F.col("_top")))
+    """Added, Updated and Deleted logical articles between each version v > 1 and version v - 1 of its law.
+
+    ``hash`` is the revision that version v holds, or for a deleted article the one that v - 1 held.
+    """
+    law = ["law_id", F.col("law_title_ar").alias("title_ar"), "issue_date"]
+    # Every link stands for its own version and, as the earlier state, for the next one.
+    state = F.explode(F.array(F.struct(F.col("version_number").alias("v"), F.col("hash").alias("new"), F.lit(None).cast("string").alias("old")),
+                              F.struct((F.col("version_number") + 1).alias("v"), F.lit(None).cast("string").alias("new"), F.col("hash").alias("old"))))
+    pairs = h.links.select(*law, "chapter_title_ar", "article_title_ar", state.alias("s")).groupBy(
+        "law_id", "title_ar", "issue_date", "chapter_title_ar", "article_title_ar", F.col("s.v").alias("version_number")
+    ).agg(F.max("s.new").alias("_new"), F.max("s.old").alias("_old"))
     kind = (
-        F.when(F.col("_prev").isNull(), F.lit("Added"))
-        .when(F.col("_cur").isNull(), F.lit("Deleted"))
-        .when(F.col("_cur") != F.col("_prev"), F.lit("Updated"))
+        F.when(F.col("_old").isNull(), F.lit("Added"))
+        .when(F.col("_new").isNull(), F.lit("Deleted"))
+        .when(F.col("_new") != F.col("_old"), F.lit("Updated"))
     )
-    laws = h.laws.select("law_id", "title_ar", "issue_date")
-    return both.withColumn("change_type", kind).filter(F.col("change_type").isNotNull()).join(laws, "law_id").select(
-        "title_ar", "issue_date", "version_number", "chapter_title_ar", "article_title_ar", "change_type"
+    changes = pairs.withColumn("change_type", kind).where("change_type is not null and version_number > 1")
+    # The state after a law's last version is no change.
+    return changes.join(h.versions.select("law_id", "version_number"), ["law_id", "version_number"], "left_semi").select(
+        "law_id", "title_ar", "issue_date", "version_number", "chapter_title_ar", "article_title_ar", "change_type",
+        F.coalesce("_new", "_old").alias("hash"),
     )

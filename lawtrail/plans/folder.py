@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawtrail.operators import commencement as E
@@ -21,7 +20,7 @@ from lawtrail.operators import history as V
 from lawtrail.operators import marts as G
 from lawtrail.operators import quality as Q
 from lawtrail.operators import reports as R
-from lawtrail.session import scratch_root
+from lawtrail.session import written
 from lawtrail.sources import snapshots as S
 
 KEY = "raw_object_key"
@@ -36,40 +35,32 @@ def objects(spark: SparkSession, root: str, date: str | None = None) -> DataFram
     return S.scan_snapshots(_t(spark, root, "snapshots"), date)
 
 
-def prepared(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
-    """Every object validated, with header, status, fingerprint, law and effective date.
-
-    ``shared`` keeps the rows for a query that builds several tables from them; otherwise a
-    query computes only the columns it uses.
-    """
-    docs = V.prepare_docs(objects(spark, root), _t(spark, root, "sources"), E.hijri_month_table(spark))
-    return docs.persist(StorageLevel.MEMORY_AND_DISK) if shared else docs
+def prepared(spark: SparkSession, root: str) -> DataFrame:
+    """Every object validated, with header, status, fingerprint, law and effective date."""
+    return V.prepare_docs(objects(spark, root), _t(spark, root, "sources"), E.hijri_month_table(spark))
 
 
 def valid_objects(spark: SparkSession, root: str) -> DataFrame:
     return prepared(spark, root).filter(F.col("loaded"))
 
 
-def history(spark: SparkSession, root: str, cut: bool = False) -> V.History:
-    """History built from all objects in one batch, starting from empty tables (ledger ignored).
+def history(spark: SparkSession, root: str) -> V.Merge:
+    """History of all objects in one batch, from empty tables (ledger ignored); each table is planned when it is asked for."""
+    return V.Merge(V.History.empty(spark), prepared(spark, root), objects(spark, root))
+
 
-    With ``cut``, the tables are written to the session's checkpoint folder (texts
-    parsed once), so that plans with many branches over them stay short.
-    """
-    result = V.load_batch(V.History.empty(spark), prepared(spark, root, shared=True), cache=cut)
-    if not cut:
-        return result.history
-    scratch_root(spark)
-    return result.history.checkpoint()
+def shared_history(spark: SparkSession, root: str) -> V.Merge:
+    """As :func:`history`, for results that need several of its tables: headers are read once and written without the texts."""
+    return V.Merge(V.History.empty(spark), written(prepared(spark, root).drop("text"), "objects"), objects(spark, root))
 
 
-def star(spark: SparkSession, root: str) -> tuple[V.History, dict[str, DataFrame]]:
-    h = history(spark, root, cut=True)
-    return h, G.build_star(spark, h)
+def star(spark: SparkSession, root: str) -> G.Star:
+    return G.Star(spark, shared_history(spark, root))
 
 
-def _laws(h: V.History) -> DataFrame:
-    return h.laws.select("law_id", "title_ar", "issue_date")
+def _by_law(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """The columns named, after the law's title and issue date."""
+    return df.select(F.col("law_title_ar").alias("title_ar"), "issue_date", *columns)
 
 
 # ---------------------------------------------------------------------------
@@ -222,53 +213,35 @@ def merge_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_laws(spark: SparkSession, root: str) -> DataFrame:
-    return history(spark, root).laws.select("source_id", "title_ar", "issue_date", *V.LAW_ATTRS)
-
-
-def _versions_named(h: V.History) -> DataFrame:
-    st = h.statuses.select("status_id", "status_ar")
-    return h.versions.join(_laws(h), "law_id").join(st, "status_id", "left")
+    return history(spark, root).laws.drop("law_id", "batch")
 
 
 def version_laws(spark: SparkSession, root: str) -> DataFrame:
-    v = _versions_named(history(spark, root))
-    return v.select("title_ar", "issue_date", "hash", "version_number", "is_changed", KEY, "collected_at", "effective_date", "status_ar")
+    return _by_law(history(spark, root).versions, "hash", "version_number", "is_changed", KEY, "collected_at", "effective_date", "status_ar")
 
 
 def merge_extraction_status(spark: SparkSession, root: str) -> DataFrame:
-    h = history(spark, root)
-    v = h.versions.select("law_version_id", "law_id", "hash").join(_laws(h), "law_id")
-    return h.extraction.join(v, "law_version_id").select("title_ar", "issue_date", "hash", "field_name", "status", "reason", "detected_rule")
+    return _by_law(history(spark, root).extraction, "hash", "field_name", "status", "reason", "detected_rule")
 
 
 def merge_chapters(spark: SparkSession, root: str) -> DataFrame:
-    return _chapters_named(history(spark, root))
-
-
-def _chapters_named(h: V.History) -> DataFrame:
-    ch = h.chapters.select("law_id", F.col("title_ar").alias("chapter_title_ar"), F.col("title_en").alias("chapter_title_en"))
-    return ch.join(_laws(h), "law_id").select("title_ar", "issue_date", "chapter_title_ar", "chapter_title_en")
+    ch = history(spark, root).chapters
+    return _by_law(ch, F.col("title_ar").alias("chapter_title_ar"), F.col("title_en").alias("chapter_title_en"))
 
 
 def merge_article_revisions(spark: SparkSession, root: str) -> DataFrame:
-    h = history(spark, root)
-    star_articles = G.dim_articles(h)
-    return star_articles.select(
-        "title_ar", "issue_date", "chapter_title_ar", "article_title_ar", "hash", "content_ar",
-        F.col("article_title_en").alias("title_en"), "content_en",
-    )
+    return _by_law(
+        history(spark, root).articles, "chapter_title_ar", F.col("title_ar").alias("article_title_ar"), "hash", "content_ar", "title_en", "content_en")
 
 
 def version_articles(spark: SparkSession, root: str) -> DataFrame:
-    h = history(spark, root)
-    st = h.statuses.select("status_id", "status_ar")
-    return h.links.join(_laws(h), "law_id").join(st, "status_id", "left").select(
-        "title_ar", "issue_date", "version_number", "chapter_title_ar", "article_title_ar", "hash", "status_ar", "is_changed"
-    )
+    h = shared_history(spark, root)
+    links = h.links.join(h.versions.select("law_version_id", "status_ar"), "law_version_id")
+    return _by_law(links, "version_number", "chapter_title_ar", "article_title_ar", "hash", "status_ar", "is_changed")
 
 
 def check_article_links(spark: SparkSession, root: str) -> DataFrame:
-    h = history(spark, root)
+    h = shared_history(spark, root)
     return Q.check_article_links(h.links, h.articles, h.chapters, h.versions)
 
 
@@ -277,11 +250,11 @@ def commencement_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_articles(spark: SparkSession, root: str) -> DataFrame:
-    return R.current_articles(history(spark, root))
+    return R.current_articles(shared_history(spark, root))
 
 
 def article_change_events(spark: SparkSession, root: str) -> DataFrame:
-    return R.article_change_events(history(spark, root))
+    return R.article_change_events(shared_history(spark, root)).drop("law_id", "hash")
 
 
 # ---------------------------------------------------------------------------
@@ -290,105 +263,104 @@ def article_change_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_regulations(spark: SparkSession, root: str) -> DataFrame:
-    _, s = star(spark, root)
-    return s["dim_regulations"].drop("regulation_id")
+    return star(spark, root)["dim_regulations"].drop("regulation_id")
 
 
 def dim_articles(spark: SparkSession, root: str) -> DataFrame:
-    _, s = star(spark, root)
-    return s["dim_articles"].select(
+    return star(spark, root)["dim_articles"].select(
         "title_ar", "issue_date", "chapter_title_ar", "chapter_title_en", "article_title_ar", "article_title_en",
         "content_ar", "content_en", "hash",
     )
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    _, s = star(spark, root)
-    return s["dim_date"]
+    return star(spark, root)["dim_date"]
 
 
-def dim_change_type(spark: SparkSession, root: str) -> DataFrame:
-    _, s = star(spark, root)
-    return s["dim_change_type"]
+FACT_COLUMNS = ["title_ar", "issue_date", "chapter_title_ar", "article_title_ar", "hash", "version_number", "date_key", "change_type_key"]
 
 
 def fact_article_changes(spark: SparkSession, root: str) -> DataFrame:
-    _, s = star(spark, root)
-    return s["fact_article_changes"].select(
-        "title_ar", "issue_date", "chapter_title_ar", "article_title_ar", "hash", "version_number", "date_key", "change_type_key"
-    )
+    return star(spark, root)["fact_article_changes"].select(*FACT_COLUMNS)
+
+
+def fact_all_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of added and deleted articles beside the updated ones."""
+    return G.fact_all_changes(shared_history(spark, root)).select(*FACT_COLUMNS)
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    _, s = star(spark, root)
-    return Q.table_row_counts(spark, s)
+    return Q.table_row_counts(spark, star(spark, root))
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    return Q.duplicate_keys(star(spark, root)[1])
+    return Q.duplicate_keys(star(spark, root))
 
 
 def orphan_articles(spark: SparkSession, root: str) -> DataFrame:
-    return Q.orphan_articles(star(spark, root)[1])
+    return Q.orphan_articles(star(spark, root))
 
 
 def missing_current_version(spark: SparkSession, root: str) -> DataFrame:
-    return Q.missing_current_version(star(spark, root)[1])
+    return Q.missing_current_version(star(spark, root))
 
 
 def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
-    return Q.orphan_facts(star(spark, root)[1])
+    return Q.orphan_facts(star(spark, root))
 
 
 def invalid_fact_dates(spark: SparkSession, root: str) -> DataFrame:
-    return Q.invalid_fact_dates(star(spark, root)[1])
+    return Q.invalid_fact_dates(star(spark, root))
 
 
 def duplicate_fact_events(spark: SparkSession, root: str) -> DataFrame:
-    return Q.duplicate_fact_events(star(spark, root)[1])
+    return Q.duplicate_fact_events(star(spark, root))
 
 
 def reconcile_changes(spark: SparkSession, root: str) -> DataFrame:
-    h, s = star(spark, root)
-    return Q.reconcile_changes(h.links, s)
+    s = star(spark, root)
+    return Q.reconcile_changes(s.history.links, s)
 
 
 def change_report(spark: SparkSession, root: str) -> DataFrame:
-    h, s = star(spark, root)
-    return Q.change_report(s, h.versions)
+    return Q.change_report(star(spark, root))
 
 
-def validate_gold(spark: SparkSession, root: str) -> DataFrame:
-    h, s = star(spark, root)
-    return Q.validate_gold(spark, s, h.links)
+def validate_gold(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The star schema's check report, also written at ``out`` if a place is named."""
+    s = star(spark, root)
+    report = Q.validate_gold(spark, s, s.history.links)
+    if out:
+        report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    return report
 
 
 def total_regulations(spark: SparkSession, root: str) -> DataFrame:
-    return R.total_regulations(star(spark, root)[1])
+    return R.total_regulations(star(spark, root))
 
 
 def status_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return R.status_distribution(star(spark, root)[1])
+    return R.status_distribution(star(spark, root))
 
 
 def publication_trends(spark: SparkSession, root: str) -> DataFrame:
-    return R.publication_trends(star(spark, root)[1])
+    return R.publication_trends(star(spark, root))
 
 
 def article_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.article_counts(star(spark, root)[1]).drop("regulation_id")
+    return R.article_counts(star(spark, root)).drop("regulation_id")
 
 
 def regulation_register(spark: SparkSession, root: str) -> DataFrame:
-    return R.regulation_register(star(spark, root)[1])
+    return R.regulation_register(star(spark, root))
 
 
 def change_monitoring(spark: SparkSession, root: str) -> DataFrame:
-    return R.change_monitoring(star(spark, root)[1])
+    return R.change_monitoring(star(spark, root))
 
 
 def approx_change_monitoring(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_change_monitoring(star(spark, root)[1])
+    return R.approx_change_monitoring(star(spark, root))
 
 
 def today_in_riyadh() -> str:

@@ -63,10 +63,9 @@ def publish(spark: SparkSession, wh: Warehouse, out: str, check: bool = True) ->
     return Q.table_row_counts(spark, star)
 
 
-def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
-    """History of all objects (empty ledger), then the published star schema's row counts."""
-    work = new_scratch_dir(spark, "gold")
+def refresh_gold(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """History of all objects (empty ledger), then the star schema published under ``out``; returns its row counts."""
+    work = out or new_scratch_dir(spark, "gold")
     wh = Warehouse(spark, f"{work}/warehouse")
     load(spark, wh, S.read_table(spark, root, "snapshots"), S.read_table(spark, root, "sources"))
     return publish(spark, wh, f"{work}/star")
-

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "lawtrail") -> SparkSession:
@@ -55,3 +55,10 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def written(df: DataFrame, name: str = "table") -> DataFrame:
+    """The rows of ``df``, written once under the shared scratch root, for plans that read them several times."""
+    path = f"{new_scratch_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

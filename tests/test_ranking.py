@@ -16,14 +16,14 @@ def _rows():
 def test_distributed_lag_equals_window(spark):
     df = spark.createDataFrame(_rows(), "law string, art string, v int, h string")
     want = df.withColumn("p", F.lag("h").over(Window.partitionBy("law", "art").orderBy("v")))
-    got = distributed_lag(df, ["law", "art"], "v", "h", "p", partitions=7)
+    got = distributed_lag(df, ["law", "art"], "v", "h", "p", block_size=7)
     assert sorted(map(tuple, got.select("law", "art", "v", "h", "p").collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_dense_sequence_equals_row_number(spark):
     df = spark.createDataFrame([(r[0], f"k{r[2]:05d}") for r in _rows()], "g string, o string")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("o")).cast("long"))
-    got = dense_sequence(df, "g", "o", "n", partitions=7)
+    got = dense_sequence(df, "g", "o", F.substring("o", 1, 5), "n")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
