@@ -54,7 +54,8 @@ def _streamed(spark: SparkSession, root: str, warehouse: str | None) -> Warehous
     wh = Warehouse(spark, f"{path}/history")
     if not wh.committed():
         wh.init_ledger(S.read_table(spark, root, "processed_objects"))
-    run_to_end(spark, f"{root}/snapshots.parquet", S.read_table(spark, root, "sources"), wh, f"{path}/consumed")
+    # A pattern, because a stream reads a table that is a single file only by one.
+    run_to_end(spark, f"{root}/snapshots.parquet*", S.read_table(spark, root, "sources"), wh, f"{path}/consumed")
     return wh
 
 
