@@ -38,6 +38,16 @@ MASCULINE_TEENS = [
     "الخامس عشر", "السادس عشر", "السابع عشر", "الثامن عشر", "التاسع عشر",
 ]
 
+# Parts of written feminine ordinals up to 999: units that tens may follow, numbers that stand alone (10 to 19 also with
+# 'عشر' for 'عشرة'), and what may follow them.
+UNITS = {w: n for n, w in enumerate(FEMININE_COMPOUND_ONES, 1)}
+AND_TENS = {f" و{w}": n for n, w in zip(range(20, 100, 10), TENS)}
+BELOW_HUNDRED_AND_HUNDREDS = (
+    {w: n for n, w in enumerate(FEMININE_ONES + FEMININE_TEENS, 1)} | {w.removesuffix("ة"): n for n, w in enumerate(FEMININE_TEENS[1:], 11)}
+    | dict(zip(TENS, range(20, 100, 10))) | dict(zip(HUNDREDS, range(100, 1000, 100)))
+)
+AFTER_HUNDREDS = {f" بعد {w}": n for n, w in zip(range(100, 1000, 100), HUNDREDS)}
+
 ARTICLE_WORD = "المادة"
 CHAPTER_WORD = "الفصل"
 PLACEHOLDER_CHAPTER_AR = "بدون فصول"
@@ -115,12 +125,12 @@ def masculine_ordinal_col(n: Column) -> Column:
 
 def article_title(n: Column) -> Column:
     """Canonical article title, e.g. 'المادة الحادية عشرة'; outside 1-999 the number itself, as in 'المادة (1000)'."""
-    return F.concat(F.lit(ARTICLE_WORD + " "), F.coalesce(feminine_ordinal_col(n), F.concat(F.lit("("), n.cast("string"), F.lit(")"))))
+    return F.concat(F.lit(ARTICLE_WORD + " "), F.coalesce(feminine_ordinal_col(n.try_cast("int")), F.concat(F.lit("("), n.cast("string"), F.lit(")"))))
 
 
 def chapter_title(n: Column) -> Column:
     """Canonical chapter title, e.g. 'الفصل الثاني'; outside 1-99 the number itself, as in 'الفصل (120)'."""
-    return F.concat(F.lit(CHAPTER_WORD + " "), F.coalesce(masculine_ordinal_col(n), F.concat(F.lit("("), n.cast("string"), F.lit(")"))))
+    return F.concat(F.lit(CHAPTER_WORD + " "), F.coalesce(masculine_ordinal_col(n.try_cast("int")), F.concat(F.lit("("), n.cast("string"), F.lit(")"))))
 
 
 def canonical_titles(df, number_col: str, kind: str, out: str = "title_ar"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lawtrail.functions import ordinals
 from lawtrail.functions import patterns as P
-from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, normalize_arabic, strip, to_int
+from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, normalize_arabic, strip
 
 KEY = "raw_object_key"
 
@@ -147,66 +147,101 @@ def prepare(objects: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _name_map(names: dict[str, int]) -> Column:
-    return F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
+def _pieces(df: DataFrame, words: list[str]) -> DataFrame:
+    """Each text cut before every line that starts with one of the words: raw_object_key, piece, body, at, length.
 
+    Piece 0 is what precedes the first such line. ``at`` is the offset of the piece in the text.
+    """
+    cut = "\n(?=" + "|".join(words) + ")"
+    rows = df.select(KEY, F.posexplode(F.split(F.concat(F.lit("\n"), "text"), cut, -1)).alias("piece", "body"))
+    before = Window.partitionBy(KEY).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("at", F.coalesce(F.sum(F.length("body") + 1).over(before), F.lit(0)) - 1)
 
-def split_at(df: DataFrame, patterns: list[str]) -> DataFrame:
-    """Split each text at the matches of the first pattern that matches it at all.
 
-    One row per match: ``raw_object_key``, ``which`` (index of the pattern
-    used), ``pos`` (1-based), ``head`` (the matched text), ``head_start`` and
-    ``head_end`` (0-based character offsets) and ``body`` (the text from the
-    end of the match to the next match or the end).  Texts with no match of
-    any pattern give one row with ``pos`` NULL.
+def _longest(text: Column, names: dict[str, int]) -> Column:
+    """length and number of the longest of the wordings that the text starts with; NULL if there is none."""
+    table = F.array(*[F.struct(F.lit(len(w)).alias("length"), F.lit(n).cast("long").alias("number"), F.lit(w).alias("w")) for w, n in names.items()])
+    return F.array_max(F.filter(table, lambda name: F.startswith(text, name["w"])))
 
-    The matches and the gaps between them come from one ``regexp_extract_all``
-    and one ``split`` per pattern (both run the same left-to-right search), and
-    offsets are running sums of the pieces' lengths, per object.
-    """
-    cols = []
-    for i, p in enumerate(patterns):
-        cols += [F.regexp_extract_all(F.col("text"), F.lit(p), 0).alias(f"_h{i}"), F.split(F.col("text"), p, -1).alias(f"_g{i}")]
-    wide = df.select(KEY, *cols)
-    heads = gaps = which = None
-    for i in reversed(range(len(patterns))):
-        h, g = F.col(f"_h{i}"), F.col(f"_g{i}")
-        if heads is None:
-            heads, gaps, which = h, g, F.when(F.size(h) > 0, F.lit(i))
-        else:
-            heads = F.when(F.size(h) > 0, h).otherwise(heads)
-            gaps = F.when(F.size(h) > 0, g).otherwise(gaps)
-            which = F.when(F.size(h) > 0, F.lit(i)).otherwise(which)
-    chosen = wide.select(KEY, which.alias("which"), heads.alias("_h"), gaps.alias("_g"))
-    n = F.size("_h")
-    zipped = F.arrays_zip(F.col("_h").alias("head"), F.slice("_g", 1, n).alias("pre"), F.slice("_g", 2, n).alias("body"))
-    rows = chosen.select(KEY, "which", F.posexplode_outer(zipped).alias("_i", "_m"))
-    w = Window.partitionBy(KEY).orderBy("_i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.select(
-        KEY, "which", (F.col("_i") + 1).alias("pos"), F.col("_m.head").alias("head"), F.col("_m.body").alias("body"),
-        F.sum(F.length("_m.pre") + F.length("_m.head")).over(w).cast("int").alias("head_end"),
-    )
-    return rows.withColumn("head_start", F.col("head_end") - F.length("head"))
+
+def _read_numeral(df: DataFrame, src: str) -> DataFrame:
+    """Add ``_digits``, the digits that ``src`` starts with, in brackets or not ('' if none)."""
+    return df.withColumn("_digits", F.regexp_extract(src, P.java(r"^(?:\(\s*\d+\s*\)|\d+)"), 0))
 
 
-def _heading_number(written: Column, names: dict[str, int]) -> Column:
-    """Number of a heading from its wording: an ordinal, or digits with or without brackets."""
-    return F.coalesce(F.try_element_at(_name_map(names), written), to_int(F.regexp_replace(written, P.java(r"[\s()]"), "")))
+def _value(digits: Column) -> Column:
+    """The number that digits state, with or without brackets; NULL for over 18 of them."""
+    plain = ascii_digits(F.regexp_replace(digits, P.java(r"[\s()]"), ""))
+    return F.when(F.length(plain) <= 18, plain.try_cast("long"))
 
 
-def segment_articles(valid: DataFrame) -> DataFrame:
+def _read_ordinal(df: DataFrame, src: str, upto: int) -> DataFrame:
+    """Add ``_ordinal`` (length, number): the longest written feminine ordinal that ``src`` starts with.
+
+    Up to 30 the wordings are looked up. Beyond, an ordinal is read by its parts: a unit that tens may follow, or a whole
+    number below a hundred, then 'after the hundred'.
+    """
+    if upto <= 30:
+        return df.withColumn("_ordinal", _longest(F.col(src), P.ARTICLE_NAMES))
+    df = df.withColumns({"_unit": _longest(F.col(src), ordinals.UNITS), "_whole": _longest(F.col(src), ordinals.BELOW_HUNDRED_AND_HUNDREDS)})
+    df = df.withColumn("_tens", _longest(F.substr(F.col(src), F.col("_unit.length") + 1), ordinals.AND_TENS))
+    both = F.struct((F.col("_unit.length") + F.col("_tens.length")).alias("length"), (F.col("_unit.number") + F.col("_tens.number")).alias("number"))
+    df = df.withColumn("_small", F.when(F.col("_tens").isNotNull(), both).when(F.col("_whole").isNotNull(), F.struct("_whole.length", "_whole.number")))
+    df = df.withColumn("_after", F.when(F.col("_small.number") < 100, _longest(F.substr(F.col(src), F.col("_small.length") + 1), ordinals.AFTER_HUNDREDS)))
+    total = [(F.col(f"_small.{c}") + F.coalesce(f"_after.{c}", F.lit(0))).alias(c) for c in ("length", "number")]
+    return df.withColumn("_ordinal", F.when(F.col("_small").isNotNull(), F.struct(*total))).drop("_unit", "_whole", "_tens", "_small", "_after")
+
+
+def segment_articles(valid: DataFrame, complete: bool = False) -> DataFrame:
     """One row per article heading: raw_object_key, pos, number, start, section.
 
-    ``start`` is the 0-based offset just after the heading; ``section`` the
-    stripped text up to the next heading or the end.
+    ``start`` is the 0-based offset just after the heading; ``section`` the stripped text up to the next heading or the end.
+    Lines that start with the word for an article are taken first; what number follows, if any, is read in a step of its own.
+
+    A heading takes the rest of the line that its number's next visible character stands in: a heading alone on its line
+    swallows the next one, which is then no heading itself. With ``complete`` it ends with its own line, and ordinals up to
+    999 are read instead of 30; numbers of over 18 digits are then no headings, and otherwise have no ``number``.
     """
-    pat = P.java(P.ARTICLE_HEADING, multiline=True)
-    rows = split_at(valid, [pat]).filter(F.col("pos").isNotNull())
-    rows = rows.withColumn("_n", F.regexp_extract("head", P.java(P.ARTICLE_HEADING_NUMBER), 1))
-    return rows.select(
-        KEY, "pos", _heading_number(F.col("_n"), P.ARTICLE_NAMES).alias("number"),
-        F.col("head_end").alias("start"), strip(F.col("body")).alias("section"),
+    rows = _pieces(valid, [r"\(?المادة", "مادة"])
+    rows = rows.withColumn("_opening", F.regexp_extract("body", P.java(r"^\(?(?:ال)?مادة\s*(?:رقم\s*)?"), 0))
+    rows = rows.withColumn("_stated", F.substr("body", F.length("_opening") + 1))
+    rows = _read_ordinal(_read_numeral(rows, "_stated"), "_stated", 999 if complete else 30)
+    opening, spaced = F.col("_opening"), F.col("_opening").rlike(P.java(r"^\(?المادة\s"))
+    closed = F.substr("_stated", F.col("_ordinal.length") + 1, F.lit(1)) == ")"
+    numeral = F.struct(F.length("_digits").alias("length"), _value(F.col("_digits")).alias("number"))
+    ordinal = F.struct("_ordinal.length", "_ordinal.number")
+    stated = (
+        F.when(opening.startswith("("), F.when(spaced & closed & ~opening.contains("رقم"), F.struct((F.col("_ordinal.length") + 1).alias("length"), "_ordinal.number")))
+        .when(opening.contains("رقم"), F.when(spaced & F.col("_stated").rlike(P.java(r"^\(\d+\)")), numeral))
+        .when(F.col("_ordinal").isNotNull(), ordinal)
+        .when(F.col("_digits") != "", numeral)
     )
+    rows = rows.withColumn("_stated", F.when(F.col("piece") > 0, stated)).withColumn("_end", F.length("_opening") + F.col("_stated.length"))
+    rows = rows.withColumn("_rest", F.substr("body", F.col("_end") + 1))
+    line = F.length(F.regexp_extract("_rest", P.java(r"^[^\n]*" if complete else r"^\s*[^\n]*"), 0))
+    rows = rows.withColumns({"_start": F.col("_end") + line, "_line": F.length(F.substring_index("body", "\n", 1))})
+    heads = F.col("_stated").isNotNull()
+    in_text = Window.partitionBy(KEY).orderBy("piece")
+    if complete:
+        rows = rows.withColumns({"_head": heads & F.col("_stated.number").isNotNull(), "_swallowed": F.lit(False), "_open": F.lit(False)})
+    else:
+        # A heading followed by white space alone swallows the next piece's first line. In a run of such headings every
+        # second one is swallowed.
+        rows = rows.withColumn("_open", heads & (strip(F.col("_rest")) == ""))
+        last = F.max(F.when(~F.col("_open"), F.col("piece"))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumn("_swallowed", (F.col("piece") - F.coalesce(last, F.col("piece") - 1) - 1) % 2 == 1)
+        rows = rows.withColumn("_head", heads & ~F.col("_swallowed"))
+    following = F.lead(F.col("at") + F.col("_line")).over(in_text)
+    rows = rows.withColumns({
+        "pos": F.count_if("_head").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+        "start": F.when(F.col("_head"), F.when(F.col("_open"), F.coalesce(following, F.col("at") + F.length("body"))).otherwise(F.col("at") + F.col("_start"))),
+        "_part": F.when(F.col("_head"), F.substr("body", F.col("_start") + 1)).when(F.col("_swallowed"), F.substr("body", F.col("_line") + 1))
+                  .otherwise(F.concat(F.lit("\n"), "body")),
+    })
+    parts = F.array_sort(F.collect_list(F.struct("piece", "_part")))["_part"]
+    sections = rows.where("pos > 0").groupBy(KEY, "pos").agg(
+        F.max(F.when(F.col("_head"), F.col("_stated.number"))).alias("number"), F.max("start").cast("int").alias("start"), parts.alias("_parts"))
+    return sections.select(KEY, "pos", "number", "start", strip(F.array_join("_parts", "")).alias("section"))
 
 
 def drop_repeated_index(sections_rows: DataFrame) -> DataFrame:
@@ -218,9 +253,9 @@ def drop_repeated_index(sections_rows: DataFrame) -> DataFrame:
     return df.withColumn("_cut", cut).filter(F.col("_cut").isNull() | (F.col("pos") < F.col("_cut"))).drop("_flag", "_cut")
 
 
-def kept_sections(valid: DataFrame) -> DataFrame:
+def kept_sections(valid: DataFrame, complete: bool = False) -> DataFrame:
     """Article sections without the repeated heading list."""
-    return drop_repeated_index(segment_articles(valid))
+    return drop_repeated_index(segment_articles(valid, complete))
 
 
 # ---------------------------------------------------------------------------
@@ -261,19 +296,20 @@ def resolve_amendments(sections_rows: DataFrame, marker: str | None = None) -> D
     ).select(KEY, "number", "start", F.coalesce(F.col("_last._cand"), F.col("_base")).alias("content"))
 
 
-def clean_articles(resolved: DataFrame) -> DataFrame:
+def _before_form(content: Column) -> Column:
+    """Content before the first feedback-form marker that occurs anywhere, the markers tried in list order."""
+    return F.coalesce(*[F.when(F.instr(content, m) > 0, F.substring_index(content, m, 1)) for m in P.FORM_MARKERS], content)
+
+
+def clean_articles(resolved: DataFrame, whole_lines: bool = False) -> DataFrame:
     """raw_object_key, number, start, title_ar (canonical), content_ar (cleaned).
 
-    The body is cut before the first feedback-form marker that occurs (markers
-    tried in list order), then one wrapping pair of parentheses is removed.
+    The body is cut at the feedback form: before the first marker that occurs, or with ``whole_lines`` before the first line
+    that is a marker and nothing else. Then one wrapping pair of parentheses is removed.
     """
     df = resolved.withColumn("_c", strip(F.col("content")))
-    cut = None
-    for m in P.FORM_MARKERS:
-        hit = F.instr(F.col("_c"), m) > 0
-        step = F.substring_index(F.col("_c"), m, 1)
-        cut = F.when(hit, step) if cut is None else cut.when(hit, step)
-    df = df.withColumn("_c", strip(cut.otherwise(F.col("_c"))))
+    cut = F.split("_c", P.java(P.form_line(), multiline=True), 2)[0] if whole_lines else _before_form(F.col("_c"))
+    df = df.withColumn("_c", strip(cut))
     df = df.withColumn("_o", F.when(F.col("_c").startswith("("), strip(F.substr(F.col("_c"), F.lit(2)))))
     o = F.col("_o")
     closed = (
@@ -296,20 +332,24 @@ def clean_articles(resolved: DataFrame) -> DataFrame:
 def find_chapters(valid: DataFrame) -> DataFrame:
     """One row per chapter heading: raw_object_key, number, remainder, start.
 
-    'الفصل' headings are used when a text has any, else 'الباب' ones; a text
-    with neither gets the placeholder (NULL number and remainder, start 0).
+    A heading is a line that starts with the word for a chapter and a number. 'الفصل' headings are used when a text has
+    any, else 'الباب' ones; a text with neither gets the placeholder (NULL number and remainder, start 0).
     """
-    pats = [P.java(P.chapter_heading(w), multiline=True) for w in P.CHAPTER_WORDS]
-    rows = split_at(valid, pats)
-    groups = [F.array(*[F.regexp_extract("head", p, k) for k in (1, 2)]) for p in pats]
-    rows = rows.withColumn("_g", F.when(F.col("which") == 0, groups[0]).otherwise(groups[1]))
-    number = _heading_number(F.element_at("_g", 1), P.CHAPTER_NAMES)
-    return rows.select(
-        KEY,
-        F.when(F.col("pos").isNotNull(), number).alias("number"),
-        F.when(F.col("pos").isNotNull(), strip(F.element_at("_g", 2))).alias("remainder"),
-        F.coalesce(F.col("head_start"), F.lit(0)).alias("start"),
-    )
+    rows = _pieces(valid, P.CHAPTER_WORDS)
+    rows = rows.withColumn("_opening", F.regexp_extract("body", P.java(rf"^(?:{'|'.join(P.CHAPTER_WORDS)})\s*"), 0))
+    rows = _read_numeral(rows.withColumn("_stated", F.substr("body", F.length("_opening") + 1)), "_stated")
+    rows = rows.withColumn("_ordinal", _longest(F.col("_stated"), P.CHAPTER_NAMES))
+    end = F.coalesce("_ordinal.length", F.length("_digits"))
+    word = F.coalesce(*[F.when(F.startswith("body", F.lit(w)), F.lit(i)) for i, w in enumerate(P.CHAPTER_WORDS)])
+    found = (F.col("piece") > 0) & (F.col("_ordinal").isNotNull() | (F.col("_digits") != ""))
+    rows = rows.withColumns({
+        "number": F.coalesce("_ordinal.number", _value(F.col("_digits"))), "_word": F.when(found, word),
+        "remainder": strip(F.substring_index(F.substr("_stated", end + 1), "\n", 1)),
+    })
+    rows = rows.withColumn("_used", F.min("_word").over(Window.partitionBy(KEY)))
+    none = F.col("_used").isNull()
+    return rows.where((F.col("_word") == F.col("_used")) | (none & (F.col("piece") == 0))).select(
+        KEY, *[F.when(~none, F.col(c)).alias(c) for c in ("number", "remainder")], F.when(none, 0).otherwise(F.col("at")).cast("int").alias("start"))
 
 
 def _with_clean_remainder(df: DataFrame, src: str, out: str) -> DataFrame:
@@ -371,6 +411,18 @@ def parse_articles(valid: DataFrame) -> DataFrame:
     return articles_in(valid, dedupe_chapters(find_chapters(valid)))
 
 
+def complete_articles(valid: DataFrame, marker: str | None = None) -> DataFrame:
+    """Articles as :func:`parse_articles` gives them, without its known losses.
+
+    A heading ends with its line, so an article's first line is kept; written ordinals are read up to 999; feedback-form
+    labels end an article only as lines of their own, so the same words inside a sentence stay; and one more wording
+    introduces amended text (``marker`` names others).
+    """
+    marker = marker or P.amendment_marker(phrases=[*P.AMENDMENT_PHRASES, *P.MORE_AMENDMENT_PHRASES])
+    articles = clean_articles(resolve_amendments(kept_sections(valid, complete=True), marker), whole_lines=True)
+    return assign_chapters(articles, dedupe_chapters(find_chapters(valid)))
+
+
 def normalize_corpus(objects: DataFrame) -> DataFrame:
     return objects.select(KEY, normalize_arabic(F.col("text")).alias("normalized"))
 

@@ -20,6 +20,7 @@ from lawtrail.operators import history as V
 from lawtrail.operators import marts as G
 from lawtrail.operators import quality as Q
 from lawtrail.operators import reports as R
+from lawtrail.operators import timeline as T
 from lawtrail.session import written
 from lawtrail.sources import snapshots as S
 
@@ -96,6 +97,11 @@ def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return D.validate_snapshots(objects(spark, root))
 
 
+def _int_number(df: DataFrame) -> DataFrame:
+    """``number`` as an int; NULL for those that are none."""
+    return df.withColumn("number", F.col("number").try_cast("int"))
+
+
 def _valid_text(spark: SparkSession, root: str) -> DataFrame:
     return valid_objects(spark, root).select(KEY, "text")
 
@@ -133,7 +139,7 @@ def normalize_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_chapters(spark: SparkSession, root: str) -> DataFrame:
-    return D.find_chapters(_valid_text(spark, root))
+    return _int_number(D.find_chapters(_valid_text(spark, root)))
 
 
 def dedupe_chapters(spark: SparkSession, root: str) -> DataFrame:
@@ -141,26 +147,33 @@ def dedupe_chapters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_articles(spark: SparkSession, root: str) -> DataFrame:
-    return D.segment_articles(_valid_text(spark, root))
+    return _int_number(D.segment_articles(_valid_text(spark, root)))
 
 
 def drop_repeated_index(spark: SparkSession, root: str) -> DataFrame:
-    return D.kept_sections(_valid_text(spark, root))
+    return _int_number(D.kept_sections(_valid_text(spark, root)))
 
 
 def resolve_amendments(spark: SparkSession, root: str) -> DataFrame:
-    return D.resolve_amendments(D.kept_sections(_valid_text(spark, root)))
+    return _int_number(D.resolve_amendments(D.kept_sections(_valid_text(spark, root))))
 
 
 def clean_articles(spark: SparkSession, root: str) -> DataFrame:
-    return D.clean_articles(D.resolve_amendments(D.kept_sections(_valid_text(spark, root))))
+    return _int_number(D.clean_articles(D.resolve_amendments(D.kept_sections(_valid_text(spark, root)))))
 
 
 def assign_chapters(spark: SparkSession, root: str) -> DataFrame:
-    arts = D.parse_articles(_valid_text(spark, root))
+    arts = _int_number(D.parse_articles(_valid_text(spark, root)))
     return arts.select(KEY, "number", "title_ar", "chapter_title_ar")
 
 
+def complete_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Article texts of every valid object, read without the losses of :func:`clean_articles`."""
+    laws = valid_objects(spark, root).select(KEY, "title_ar", "issue_date")
+    articles = D.complete_articles(_valid_text(spark, root)).drop("title_ar")
+    return articles.join(laws, KEY).select(KEY, "title_ar", "issue_date", "chapter_title_ar", "number", "content_ar")
+
+
 def masked_law_versions(spark: SparkSession, root: str) -> DataFrame:
     """Versions per law by full-text fingerprint and by one that ignores the view-counter line."""
     from lawtrail.functions.patterns import VIEW_COUNTER_LABEL
@@ -375,37 +388,41 @@ def today_in_riyadh() -> str:
 
 def late_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Objects that landed after an object of the same law with a later collection date had landed."""
-    from lawtrail.operators.timeline import late_objects
+    return T.late_objects(valid_objects(spark, root))
 
-    return late_objects(valid_objects(spark, root))
+
+def _articles_of(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+    """Articles of the objects with these keys."""
+    return T.article_rows(objects(spark, root).select(KEY, "text").join(keys, KEY, "left_semi"))
 
 
 def article_history(spark: SparkSession, root: str) -> DataFrame:
     """Every (logical article, content) seen in any valid object, with first/last collection date and object count."""
-    from lawtrail.operators.timeline import article_history as timeline
+    docs = written(valid_objects(spark, root).select(KEY, "title_ar", "issue_date", "collected_at"), "objects")
+    return T.article_history(_articles_of(spark, root, docs), docs)
 
-    docs = valid_objects(spark, root)
-    return timeline(_article_rows(docs))
 
+CHANGE_WINDOW = ("2025-12-31", "2026-12-31")
 
-def _article_rows(docs: DataFrame) -> DataFrame:
-    from lawtrail.functions.text import fingerprint
 
-    arts = D.parse_articles(docs.select(KEY, "text"))
-    meta = docs.select(KEY, "title_ar", "issue_date", "collected_at")
-    a = arts.select(KEY, "chapter_title_ar", F.col("title_ar").alias("article_title_ar"), fingerprint(F.col("content_ar")).alias("hash"))
-    return a.join(meta, KEY)
+def changes_between_dates(spark: SparkSession, root: str, d1: str = CHANGE_WINDOW[0], d2: str = CHANGE_WINDOW[1]) -> DataFrame:
+    """Articles added, deleted or reworded between each law's state at ``d1`` and at ``d2``."""
+    states = written(T.states_at(valid_objects(spark, root), d1, d2), "states").where("not key <=> previous")
+    keys = states.select(F.explode(F.array("key", "previous")).alias(KEY))
+    changes = T.compare_articles(states, _articles_of(spark, root, keys), T.LAW).where("change_type is not null")
+    return changes.select(*T.LOGICAL, "change_type")
 
 
-CHANGE_WINDOW = ("2025-12-31", "2026-12-31")
+def _daily(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    states = written(T.daily_states(valid_objects(spark, root)), "states")
+    return states, _articles_of(spark, root, states.select(F.col("key").alias(KEY)))
 
 
-def changes_between_dates(spark: SparkSession, root: str, d1: str = CHANGE_WINDOW[0], d2: str = CHANGE_WINDOW[1]) -> DataFrame:
-    """Articles added, deleted or reworded between each law's state at ``d1`` and at ``d2``."""
-    from lawtrail.operators.timeline import changes_between, state_at
+def article_change_feed_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every article added, updated or deleted on each collection day, with the old and new wording."""
+    return T.daily_changes(*_daily(spark, root))
+
 
-    docs = valid_objects(spark, root)
-    s1, s2 = state_at(docs, d1), state_at(docs, d2)
-    chosen = s1.select(KEY).unionByName(s2.select(KEY)).distinct()
-    rows = _article_rows(docs.join(chosen, KEY, "left_semi"))
-    return changes_between(rows, s1, s2)
+def law_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each law's articles and status stood unchanged."""
+    return T.law_periods(*_daily(spark, root))
