@@ -18,6 +18,8 @@ from lawtrail.session import scratch_root
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 #: Members of a group compared with each other in one piece; larger groups are split into pairs of parts.
 PART = 3_000
+#: Shingles are counted in 2**_BUCKET_BITS buckets, summed in pieces.
+_BUCKET_BITS, _PIECES = 22, 64
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -58,36 +60,44 @@ def _restored(packed: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _frequent_shingles(docs: DataFrame, words: int, limit: int = 100_000) -> np.ndarray:
-    """Shingles that many texts share, from an eighth of the texts; they only come last in the order of prefixes."""
-    schema = arrow_schema("shingle long, n long")
+def _commonness(docs: DataFrame, words: int) -> np.ndarray:
+    """How often the shingles of each of 2**22 buckets occur in all texts, as rounded logarithms.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def counted():
-            values, n = np.unique(np.concatenate(held), return_counts=True)
-            return to_batch((values[n > 3].view(np.int64), n[n > 3]), schema)
+    A shingle's bucket is given by its upper bits. The table has one size whatever the corpus; shingles that many texts
+    share stand out from the even load that the others put on every bucket. A task sends its counts once, and they are
+    added up piece by piece as they arrive.
+    """
+    piece_type = "piece int, counts binary"
+    piece_schema = arrow_schema(piece_type)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _BUCKET_BITS, np.uint32)
         for part in slices(batches, 128):
-            held += shingle_sets(part["text"].to_pylist(), words)
-            if sum(map(len, held)) > 1_500_000:
-                yield counted()
-                held = []
-        if held:
-            yield counted()
-
-    some = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(8)) == 0)
-    counts = some.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    sizes = counts.groupBy("n").count().orderBy(F.desc("n")).collect()
-    least, room = math.inf, limit
-    for n, shingles in sizes:
-        room -= shingles
-        if room < 0:
-            break
-        least = n
-    found = [] if least == math.inf else [r.shingle for r in counts.where(F.col("n") >= least).collect()]
-    return np.sort(np.array(found, np.int64).view(np.uint64))
+            found = np.concatenate(shingle_sets(part["text"].to_pylist(), words))
+            counts += np.bincount((found >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
+        for i, piece in enumerate(counts.reshape(_PIECES, -1)):
+            if piece.any():
+                # Most counts of a task are small: one byte each, and the others beside them.
+                large = np.flatnonzero(piece > 254)
+                piece_bytes = np.minimum(piece, 255).astype(np.uint8).tobytes()
+                yield to_batch(([i], [piece_bytes + large.astype(np.uint32).tobytes() + piece[large].tobytes()]), piece_schema)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width, totals = (1 << _BUCKET_BITS) // _PIECES, {}
+        for batch in batches:
+            for i, data in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist()):
+                counts = np.frombuffer(data, np.uint8, width).astype(np.int64)
+                large, sizes = np.frombuffer(data, np.uint32, offset=width).reshape(2, -1)
+                counts[large] = sizes
+                totals[i] = totals.get(i, 0) + counts
+        if totals:
+            yield to_batch((list(totals), [np.round(1000 * np.log2(t + 1)).astype(np.uint16).tobytes() for t in totals.values()]), piece_schema)
+
+    sums = docs.select("text").mapInArrow(run, piece_type).repartition("piece").mapInArrow(add_up, piece_type)
+    out = np.zeros((_PIECES, (1 << _BUCKET_BITS) // _PIECES), np.uint16)
+    for i, data in sums.collect():
+        out[i] = np.frombuffer(data, np.uint16)
+    return out.ravel()
 
 
 def _band(n: np.ndarray, percent: int) -> np.ndarray:
@@ -169,8 +179,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with equal prefixes and sizes are one group in the candidate search. Groups that
     share a prefix n-gram and a size band meet in a cell, where members are expanded and
     compared exactly; a cell returns only the links that join it, never all its pairs.
-    Prefixes are long enough for linked documents to share many n-grams there, so those
-    that share only a passage with others are not compared.
+    A prefix holds a document's least common n-grams, and is long enough for linked documents to share many n-grams there, so
+    those that share only a passage with others are not compared.
 
     Returns doc_id, key (see ``content_key``), n_shingles and cluster (null for documents
     without words, which link with nothing).
@@ -179,19 +189,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     scratch_root(spark)
     rows = in_small_batches(docs).select(content_key().alias("key"), "doc_id", "text")
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, words))
+    common = spark.sparkContext.broadcast(_commonness(docs, words))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed_type = f"key binary, doc_id {id_type}, n long, same long, prefix_group long, prefix binary"
     signed_schema = arrow_schema(signed_type)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = frequent.value
+        commonness = common.value
         for part in slices(batches, 128):
             out = []
             for s in shingle_sets(part["text"].to_pylist(), words):
                 n = len(s)
-                common = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s if len(last) else np.zeros(n, bool)
-                prefix = np.concatenate([s[~common], s[common]])[: _prefix_length(n, percent)]
+                # Sorted sets and a stable sort: equally common n-grams come in the same order everywhere.
+                order = np.argsort(commonness[(s >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)], kind="stable")
+                prefix = s[order[: _prefix_length(n, percent)]]
                 same, group = (mix(mix(x + np.uint64(n)).sum(keepdims=True)).view(np.int64)[0] if n else 0 for x in (s, prefix))
                 out.append((n, same, group, prefix.tobytes()))
             yield to_batch((part["key"], part["doc_id"], *zip(*out)), signed_schema)
