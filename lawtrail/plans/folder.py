@@ -18,10 +18,11 @@ from lawtrail.operators import commencement as E
 from lawtrail.operators import documents as D
 from lawtrail.operators import history as V
 from lawtrail.operators import marts as G
+from lawtrail.operators import portal as O
 from lawtrail.operators import quality as Q
 from lawtrail.operators import reports as R
 from lawtrail.operators import timeline as T
-from lawtrail.session import written
+from lawtrail.session import new_scratch_dir, written
 from lawtrail.sources import snapshots as S
 
 KEY = "raw_object_key"
@@ -426,3 +427,30 @@ def article_change_feed_by_day(spark: SparkSession, root: str) -> DataFrame:
 def law_timeline(spark: SparkSession, root: str) -> DataFrame:
     """The periods in which each law's articles and status stood unchanged."""
     return T.law_periods(*_daily(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Portal
+# ---------------------------------------------------------------------------
+
+
+def _law_documents(spark: SparkSession, root: str) -> DataFrame:
+    newest = written(O.newest_objects(valid_objects(spark, root)), "newest")
+    texts = objects(spark, root).select(KEY, "text").join(newest.select(KEY), KEY, "left_semi")
+    return written(O.law_documents(newest, texts), "documents")
+
+
+def publish_law_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each law's newest text as one nested document, also written as JSON lines to ``out`` (or the scratch folder)."""
+    documents = _law_documents(spark, root)
+    documents.write.json(f"{out or new_scratch_dir(spark, 'published')}/documents")
+    return documents
+
+
+# Objections before the administrative court, keeping records, suspending a decision.
+PHRASES = ["التظلم أمام المحكمة الإدارية", "حفظ السجلات", "تعليق تنفيذ القرار"]
+
+
+def search_articles(spark: SparkSession, root: str, phrases: list[str] = PHRASES, k: int = 10) -> DataFrame:
+    """The most relevant current articles for each phrase."""
+    return O.search_articles(_law_documents(spark, root), phrases, k)
