@@ -153,18 +153,18 @@ def ingest_summary(spark: SparkSession, root: str, run_date: str | None = None)
 
 
 def ingest(spark: SparkSession, root: str, run_date: str, run_time, out_root: str) -> DataFrame:
-    """Run the bronze job into ``out_root``: catalog, landed objects, attachments, log; returns the catalog."""
+    """Run the bronze job into the new folder ``out_root``: catalog, landed objects, attachments, log; returns the catalog."""
     pages = _pages(spark, root)
     cat = H.page_catalog(pages, S.read_table(spark, root, "attachments"), run_date, run_time)
-    cat.write.mode("overwrite").parquet(f"{out_root}/catalog")
+    cat.write.parquet(f"{out_root}/catalog")
     cat = spark.read.parquet(f"{out_root}/catalog")
     new = new_objects(spark, pages, run_date).withColumn("landed_at", F.lit(run_time).cast("timestamp"))
-    new.write.mode("overwrite").partitionBy("collected_at").parquet(f"{out_root}/objects")
+    new.write.partitionBy("collected_at").parquet(f"{out_root}/objects")
     docs = attachments_of(cat, S.read_table(spark, root, "attachments"))
-    docs.filter(F.col("content").isNotNull()).write.mode("overwrite").parquet(f"{out_root}/attachments")
+    docs.filter(F.col("content").isNotNull()).write.parquet(f"{out_root}/attachments")
     log = log_of(cat)
-    log.write.mode("overwrite").option("header", True).csv(f"{out_root}/log")
-    summary_of(log).write.mode("overwrite").parquet(f"{out_root}/summary")
+    log.write.option("header", True).csv(f"{out_root}/log")
+    summary_of(log).write.parquet(f"{out_root}/summary")
     return cat
 
 

@@ -341,11 +341,11 @@ def change_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_gold(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The star schema's check report, also written at ``out`` if a place is named."""
+    """The star schema's check report, also written to the new folder ``out`` if one is named."""
     s = star(spark, root)
     report = Q.validate_gold(spark, s, s.history.links)
     if out:
-        report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+        report.coalesce(1).write.option("header", True).csv(out)
     return report
 
 

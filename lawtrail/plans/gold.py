@@ -55,7 +55,7 @@ def publish(spark: SparkSession, wh: Warehouse, out: str, check: bool = True) ->
         raise ValueError("article links violate integrity; star schema not published")
     gen = f"gen-{uuid.uuid4().hex[:12]}"
     for name, df in G.build_star(spark, h).items():
-        df.write.mode("overwrite").parquet(f"{out}/{gen}/{name}")
+        df.write.parquet(f"{out}/{gen}/{name}")
     latest = _latest(spark, out)
     entry = spark.createDataFrame([(latest.number + 1 if latest else 1, gen)], "number long, name string")
     entry.coalesce(1).write.mode("append").json(f"{out}/published")  # earlier generations stay readable meanwhile

@@ -101,7 +101,7 @@ class Warehouse:
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).withColumn("run", F.lit(run).cast("bigint"))
         rows.hint("rebalance", "table").write.mode("append").partitionBy("table", "run").parquet(f"{self.root}/log")
         marker = self.spark.range(1).select(F.lit(" ".join([str(run), *tables])).alias("value"))
-        marker.coalesce(1).write.mode("overwrite").text(f"{self.root}/_commits/{run}")
+        marker.coalesce(1).write.text(f"{self.root}/_commits/{run}")
         self._runs()[run] = set(tables)
         return run
 
