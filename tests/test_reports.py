@@ -1,6 +1,9 @@
 from pyspark.sql import functions as F
 
+from lawtrail.operators import marts as G
+from lawtrail.operators import quality as Q
 from lawtrail.operators import reports as R
+from test_history import DAYS, build
 
 
 def _star(spark, n_regs):
@@ -25,3 +28,27 @@ def test_approximate_measure_is_close_and_exact_when_small(spark):
             if regs < 100:
                 assert approx[k][1] == regs
             assert abs(approx[k][1] - regs) <= 0.05 * regs
+
+
+def test_measures_and_checks_of_a_small_history(spark):
+    star = G.Star(spark, build(spark, DAYS))
+    assert R.total_regulations(star).first()[0] == 2
+    assert [tuple(r) for r in R.status_distribution(star).collect()] == [("Active", 2, 1.0)]
+    assert [tuple(r) for r in R.publication_trends(star).collect()] == [(2023, 2)]
+    # Three articles in all texts of the first law, one of them in two wordings.
+    assert {(r.title_ar, r.articles, r.revisions) for r in R.article_counts(star).collect()} == {("نظام أ", 3, 4), ("نظام ب", 1, 1)}
+    assert [(r.title_ar, r.current_version, r.articles) for r in R.regulation_register(star).collect()] == [("نظام أ", 2, 3), ("نظام ب", 1, 1)]
+    assert [(r.year, r.month, r.changes, r.regulations) for r in R.change_monitoring(star).collect()] == [(2023, 7, 1, 1)]
+    days = star["dim_date"].orderBy("date_key").collect()
+    assert [(d.date_key, d.day, d.weekday) for d in days] == [(20230700 + d, d, w.ljust(9)) for d, w in zip(range(19, 24), (
+        "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"))]
+    [report] = Q.change_report(star).collect()
+    assert (report.regulation, report.article, report.version_number, report.change_type) == ("نظام أ", "المادة الثانية", 2, "Updated")
+    kinds = {(r.article_title_ar, r.change_type_key) for r in G.fact_all_changes(star.history).collect()}
+    assert kinds == {("المادة الثانية", 2), ("المادة الثالثة", 1)}
+
+    regulations = star["dim_regulations"]
+    star["dim_regulations"] = regulations.unionByName(regulations.withColumn("current_version", F.lit(None).cast("int")))
+    assert Q.duplicate_keys(star).first()[0] == 2 and Q.missing_current_version(star).first()[0] == 2
+    star["dim_regulations"] = regulations.where(F.col("title_ar") != "نظام أ")
+    assert tuple(Q.orphan_facts(star).first()) == (1, 0)
