@@ -127,8 +127,8 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Matches are counted over all texts, within a text too, and never cross texts.
 
-    Equal strings share their anchor, so texts are first reduced to anchored contexts;
-    anchors that occur once are done. Equal contexts are compared once. An anchor with many different
+    Equal strings share their anchor, so texts are first reduced to anchored contexts.
+    Anchors are counted before anything else is kept of them; those that occur once are done. Equal contexts are compared once. An anchor with many different
     contexts, such as a common phrase, is divided by the bytes around it until each group fits into a task. The remaining
     ones are dealt by group, and their suffixes sorted, to find the windows they share.
 
@@ -137,7 +137,8 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     spark = docs.sparkSession
     scratch_root(spark)
-    rows = in_small_batches(docs).select(content_key().alias("key"), "doc_id", "text")
+    # Keys are never null; saying so lets both joins below share one shuffle of the texts.
+    rows = in_small_batches(docs).select(content_key().alias("key"), "doc_id", "text").where("key is not null")
 
     context_type = "key binary, start long, windows int, offset int, anchor long, context long"
     context_schema = arrow_schema(context_type)
@@ -148,7 +149,9 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield to_batch((part["key"].take(pa.array(text)), start, windows.astype(np.int32), offset.astype(np.int32),
                             anchor.view(np.int64), context.view(np.int64)), context_schema)
 
-    found = rows.select("key", "text").mapInArrow(anchors, context_type).checkpoint()
+    every = rows.select("key", "text").mapInArrow(anchors, context_type)
+    met_again = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = every.join(met_again, "anchor", "left_semi").select(every.columns).checkpoint()
     same = ["anchor", "context", "offset", "windows"]
 
     def shared_of(found: DataFrame) -> DataFrame:
@@ -217,8 +220,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             at = end
         return pa.Table.from_batches([to_batch(zip(*out), run_schema)] if out else [], run_schema)
 
-    texts = rows.dropDuplicates(["key"]) if False else rows
-    compared = texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(cut, cut_type).groupBy("shard").applyInArrow(compare, run_type)
+    compared = rows.join(wanted.hint("shuffle_hash"), "key").mapInArrow(cut, cut_type).groupBy("shard").applyInArrow(compare, run_type)
     repeated = settled.unionByName(compared)
     covered = found.join(repeated, same).groupBy("key").agg(F.collect_set(F.struct("start", "runs")).alias("runs"))
 
