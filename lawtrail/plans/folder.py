@@ -20,6 +20,8 @@ from lawtrail.operators import history as V
 from lawtrail.operators import marts as G
 from lawtrail.operators import portal as O
 from lawtrail.operators import quality as Q
+from lawtrail.operators import redlines
+from lawtrail.operators import references
 from lawtrail.operators import reports as R
 from lawtrail.operators import timeline as T
 from lawtrail.session import new_scratch_dir, written
@@ -213,6 +215,14 @@ def effective_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dependent_effective_dates(spark: SparkSession, root: str) -> DataFrame:
+    """When laws take effect that wait for another law, found by following the chain of laws to a date."""
+    columns = ["collected_at", KEY, "publication_date", "rule", "duration_text", "ext_status", "effective_date"]
+    newest = valid_objects(spark, root).groupBy("title_ar", "issue_date").agg(F.max(F.struct(*columns)).alias("newest"))
+    newest = written(newest.select("title_ar", "issue_date", "newest.*"), "newest")
+    return references.dependent_effective_dates(newest.join(objects(spark, root).select(KEY, "text"), KEY))
+
+
 # ---------------------------------------------------------------------------
 # History
 # ---------------------------------------------------------------------------
@@ -424,6 +434,11 @@ def article_change_feed_by_day(spark: SparkSession, root: str) -> DataFrame:
     return T.daily_changes(*_daily(spark, root))
 
 
+def article_redlines(spark: SparkSession, root: str) -> DataFrame:
+    """Word by word, what changed in every article that was reworded from one collection day to the next."""
+    return redlines.article_redlines(article_change_feed_by_day(spark, root))
+
+
 def law_timeline(spark: SparkSession, root: str) -> DataFrame:
     """The periods in which each law's articles and status stood unchanged."""
     return T.law_periods(*_daily(spark, root))
