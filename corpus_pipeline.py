@@ -29,7 +29,10 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out texts that read more like those labelled bad than like those labelled good."""
+    """Leave out texts that read more like those labelled bad than like those labelled good.
+
+    Null and empty texts are scored as any other; repeated rows share one fate.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(_whole_rows(docs), model).where("score >= 0.5").select("doc_id.*")
 
@@ -42,12 +45,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     found = near_duplicates(docs)
     group = F.coalesce(F.col("cluster").cast("string").cast("binary"), "key")
     kept = found.groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
-    keyed = docs.withColumn("key", content_key())
-    return keyed.join(kept.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]).drop("key")
+    keyed = docs.select(content_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    return keyed.join(kept.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that also occur elsewhere out of the texts; the documents stay, with the rest of their text."""
+    """Cut passages that also occur elsewhere out of the texts; the documents stay, with the rest of their text.
+
+    Null texts become empty. Repeated rows repeat each other, so both lose what they share.
+    """
     others = [c for c in docs.columns if c != "text"]
     found = find_repeats(docs.select(F.struct(*others).alias("doc_id"), "text"), REPEATED_BYTES)
 
@@ -63,13 +69,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold ten consecutive words of a benchmark item."""
+    """Leave out documents that hold ten consecutive words of a benchmark item; null and empty texts hold none."""
     found = find_passages(spark, _whole_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return found.where(F.size("spans") == 0).select("doc_id.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all remaining documents in sequences of 1,024."""
+    """Token ids of all remaining documents in sequences of 1,024; a null or empty text is a closing id alone."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
