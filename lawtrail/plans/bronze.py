@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lawtrail.operators import pages as H
 from lawtrail.plans.folder import today_in_riyadh
 from lawtrail.session import new_scratch_dir
+from lawtrail.sources import generations
 from lawtrail.sources import snapshots as S
 
 KEY = "raw_object_key"
@@ -97,12 +98,14 @@ def landed_store(spark: SparkSession, root: str, run_date: str) -> DataFrame:
     return S.land_snapshots(store, new_objects(spark, _pages(spark, root), run_date))
 
 
-def land_snapshots(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """The snapshot store after landing the run's pages, written partitioned by collection date."""
-    run_date = run_date or today_in_riyadh()
-    out = new_scratch_dir(spark, "snapshots")
-    landed_store(spark, root, run_date).write.mode("overwrite").partitionBy("collected_at").parquet(out)
-    return spark.read.parquet(out).select(*S.SNAPSHOT_COLUMNS)
+def land_snapshots(spark: SparkSession, root: str, run_date: str | None = None, out: str | None = None) -> DataFrame:
+    """The snapshot store after landing the run's pages, written partitioned by collection date.
+
+    It takes the place of the store published under ``out`` (by default the scratch folder) before.
+    """
+    store = landed_store(spark, root, run_date or today_in_riyadh())
+    place = generations.replace(spark, out or new_scratch_dir(spark, "snapshots"), store.write.partitionBy("collected_at").parquet)
+    return spark.read.parquet(place).select(*S.SNAPSHOT_COLUMNS)
 
 
 def attachments_of(cat: DataFrame, attachments: DataFrame) -> DataFrame:
@@ -116,14 +119,13 @@ def attachments_of(cat: DataFrame, attachments: DataFrame) -> DataFrame:
     )
 
 
-def land_attachments(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Translated documents of catalogued pages, written beside their snapshots (path NULL when none)."""
+def land_attachments(spark: SparkSession, root: str, run_date: str | None = None, out: str | None = None) -> DataFrame:
+    """Translated documents of catalogued pages (path NULL when none); the stored ones are published under ``out``."""
     run_date = run_date or today_in_riyadh()
     cat = catalog(spark, root, run_date)
     docs = attachments_of(cat, S.read_table(spark, root, "attachments"))
-    out = new_scratch_dir(spark, "attachments")
-    docs.filter(F.col("content").isNotNull()).withColumn("collected_at", F.lit(run_date).cast("date")).write.mode(
-        "overwrite").partitionBy("collected_at").parquet(out)
+    stored = docs.filter(F.col("content").isNotNull()).withColumn("collected_at", F.lit(run_date).cast("date"))
+    generations.replace(spark, out or new_scratch_dir(spark, "attachments"), stored.write.partitionBy("collected_at").parquet)
     return docs
 
 
@@ -140,11 +142,10 @@ def summary_of(log: DataFrame) -> DataFrame:
     )
 
 
-def ingest_log(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """One log row per fetched page; the log replaces the previous one as CSV with a header."""
+def ingest_log(spark: SparkSession, root: str, run_date: str | None = None, out: str | None = None) -> DataFrame:
+    """One log row per fetched page; as CSV with a header it takes the place of the log published under ``out`` before."""
     log = log_of(catalog(spark, root, run_date))
-    out = new_scratch_dir(spark, "ingest-log")
-    log.write.mode("overwrite").option("header", True).csv(out)
+    generations.replace(spark, out or new_scratch_dir(spark, "ingest-log"), log.write.option("header", True).csv)
     return log
 
 

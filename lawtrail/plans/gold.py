@@ -1,39 +1,16 @@
-"""Gold job: rebuild the star schema from history and publish the five tables together.
-
-Each refresh writes a complete new generation folder, then adds an entry with the
-next number to the list of published generations.  Readers take the greatest
-number, so they see the previous complete set until the entry exists and the new
-complete set after it, never a mix.  Old generations are left in place.
-"""
+"""Gold job: rebuild the star schema from history and publish the five tables together."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lawtrail.operators import marts as G
 from lawtrail.operators import quality as Q
 from lawtrail.plans.silver import Warehouse, load
 from lawtrail.session import new_scratch_dir
+from lawtrail.sources import generations
 from lawtrail.sources import snapshots as S
-
-
-def current_generation(spark: SparkSession, out: str) -> str | None:
-    """The latest published generation: the one with the greatest number."""
-    latest = _latest(spark, out)
-    return latest.name if latest else None
-
-
-def _latest(spark: SparkSession, out: str):
-    try:
-        return spark.read.schema("number long, name string").json(f"{out}/published").orderBy(F.desc("number")).first()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+from lawtrail.sources.generations import current_generation
 
 
 def read_star(spark: SparkSession, out: str) -> dict[str, DataFrame] | None:
@@ -53,12 +30,12 @@ def publish(spark: SparkSession, wh: Warehouse, out: str, check: bool = True) ->
     h = wh.history()
     if check and not Q.check_article_links(h.links, h.articles, h.chapters, h.versions).isEmpty():
         raise ValueError("article links violate integrity; star schema not published")
-    gen = f"gen-{uuid.uuid4().hex[:12]}"
-    for name, df in G.build_star(spark, h).items():
-        df.write.parquet(f"{out}/{gen}/{name}")
-    latest = _latest(spark, out)
-    entry = spark.createDataFrame([(latest.number + 1 if latest else 1, gen)], "number long, name string")
-    entry.coalesce(1).write.mode("append").json(f"{out}/published")  # earlier generations stay readable meanwhile
+
+    def write(folder: str) -> None:
+        for name, df in G.build_star(spark, h).items():
+            df.write.parquet(f"{folder}/{name}")
+
+    generations.replace(spark, out, write)
     star = read_star(spark, out)
     return Q.table_row_counts(spark, star)
 
