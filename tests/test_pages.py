@@ -1,4 +1,6 @@
-from lawtrail.functions.html import parse_page
+import pyarrow as pa
+
+from lawtrail.functions.html import SLICE_ROWS, parse_page, parsed_batches
 from lawtrail.operators import pages as H
 
 # Invented pages for the tests: one Arabic-label page, one English-style page, one failed fetch.
@@ -87,3 +89,11 @@ def test_text_nodes_end_at_every_tag_and_comment():
 
 def test_label_without_an_enclosing_element_has_a_value():
     assert parse_page("<label>Name</label><span>Law</span>")["labels"][0]["value"] == "Law"
+
+
+def test_pages_are_parsed_in_small_batches():
+    pages = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(1000)], "html": [f"<p>{i}</p>" for i in range(1000)]})
+    batches = list(parsed_batches([pages], "html", "page"))
+    assert max(b.num_rows for b in batches) <= SLICE_ROWS
+    rows = [row for b in batches for row in b.to_pylist()]
+    assert [(r["url"], r["page"]["texts"]) for r in rows] == [(str(i), [str(i)]) for i in range(1000)]
