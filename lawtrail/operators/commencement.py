@@ -71,7 +71,9 @@ def with_commencement(df: DataFrame, text: str = "text") -> DataFrame:
         event = F.coalesce(_lookup(events, c["event"]), F.lit("hijri date"))
         return F.struct(_lookup(ranks, F.concat_ws(", ", event, c["counting"])).alias("rank"), c["delay"].alias("delay"), c["event"].alias("event"))
 
-    spaced = F.regexp_replace(normalize_arabic(F.col(text)), P.java(r"[\s&&[^\n]]+"), " ")
+    # Only lines that may name an event are normalised and cut into clauses: few of a text.
+    lines = F.regexp_extract_all(text, F.lit(P.java(P.event_lines(), multiline=True)), 0)
+    spaced = F.regexp_replace(normalize_arabic(F.array_join(lines, "\n")), P.java(r"[\s&&[^\n]]+"), " ")
     clauses = F.filter(F.split(spaced, P.java(r"\n|" + P.CLAUSE_START)), lambda c: c.rlike(P.java("^" + P.CLAUSE_START)))
     read = F.filter(F.transform(clauses, _read_clause), lambda c: c["event"] != "")
     found = F.filter(F.transform(read, ranked), lambda c: c["rank"].isNotNull() & (

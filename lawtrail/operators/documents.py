@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lawtrail.functions import ordinals
 from lawtrail.functions import patterns as P
-from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, normalize_arabic, strip
+from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, is_blank, normalize_arabic, strip
 
 KEY = "raw_object_key"
 
@@ -160,8 +160,9 @@ def _pieces(df: DataFrame, words: list[str]) -> DataFrame:
 
 def _longest(text: Column, names: dict[str, int]) -> Column:
     """length and number of the longest of the wordings that the text starts with; NULL if there is none."""
-    table = F.array(*[F.struct(F.lit(len(w)).alias("length"), F.lit(n).cast("long").alias("number"), F.lit(w).alias("w")) for w, n in names.items()])
-    return F.array_max(F.filter(table, lambda name: F.startswith(text, name["w"])))
+    found = F.regexp_extract(text, "^(?:" + "|".join(sorted(names, key=len, reverse=True)) + ")", 0)
+    known = [F.struct(F.lit(len(w)).alias("length"), F.lit(n).cast("long").alias("number")) for w, n in names.items()]
+    return F.try_element_at(F.create_map(*[c for w, known_as in zip(names, known) for c in (F.lit(w), known_as)]), found)
 
 
 def _read_numeral(df: DataFrame, src: str) -> DataFrame:
@@ -227,7 +228,7 @@ def segment_articles(valid: DataFrame, complete: bool = False) -> DataFrame:
     else:
         # A heading followed by white space alone swallows the next piece's first line. In a run of such headings every
         # second one is swallowed.
-        rows = rows.withColumn("_open", heads & (strip(F.col("_rest")) == ""))
+        rows = rows.withColumn("_open", heads & is_blank(F.col("_rest")))
         last = F.max(F.when(~F.col("_open"), F.col("piece"))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
         rows = rows.withColumn("_swallowed", (F.col("piece") - F.coalesce(last, F.col("piece") - 1) - 1) % 2 == 1)
         rows = rows.withColumn("_head", heads & ~F.col("_swallowed"))

@@ -94,6 +94,16 @@ def test_fingerprint_ignores_line_endings(spark):
     assert got["d"] == brute.fingerprint("  x\ny  ")
 
 
+def test_strip_takes_every_white_space_off_the_ends_without_a_pattern(spark):
+    from lawtrail.functions.text import strip
+
+    outside = "".join(chr(cp) for cp in range(0x10000) if chr(cp).isspace())
+    texts = [outside + "a \u00a0 b" + outside, outside, "", "\u200b a", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", strip(F.col("t")).alias("s"))
+    assert [r["s"] for r in df.orderBy("i").collect()] == [t if t is None else t.strip() for t in texts]
+    assert "regexp" not in str(strip(F.col("t")))
+
+
 def test_normalize_is_idempotent(spark):
     from lawtrail.functions.text import normalize_arabic
 

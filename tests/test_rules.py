@@ -1,7 +1,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from lawtrail.functions import patterns as P
 from lawtrail.operators import commencement as E
 
 # Invented commencement clauses, one per rule, with the rule and delay they should yield.
@@ -53,7 +55,6 @@ def test_durations(spark, phrase, unit, value):
 
 
 def test_effective_dates(spark):
-    from pyspark.sql import functions as F
 
     rows = [
         ("AFTER_PUBLICATION", "months", 1, dt.date(2024, 1, 31), dt.date(2024, 2, 29), "EXTRACTED"),
@@ -94,3 +95,12 @@ def test_hijri_conversion(spark):
 def test_other_wordings(spark, text, rule):
     df = spark.createDataFrame([("k", text)], "raw_object_key string, text string")
     assert E.classify_commencement(df).first()["rule"] == rule
+
+
+def test_only_lines_that_may_name_an_event_are_read(spark):
+    # Invented lines; the second one has diacritics and a tab inside its wording.
+    lines = ["تلتزم الجهة بحفظ السجلات من أول السنة", "يُعمل بهذا النظام مِن\tتَاريخ نَشره", "مادة أخيرة"]
+    found = F.regexp_extract_all("text", F.lit(P.java(P.event_lines(), multiline=True)), 0)
+    df = spark.createDataFrame([("k", "\n".join(lines))], "raw_object_key string, text string")
+    assert df.select(found).first()[0] == [lines[1]]
+    assert E.classify_commencement(df).first()["rule"] == "FROM_PUBLICATION"
