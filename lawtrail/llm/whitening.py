@@ -83,9 +83,10 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 part = x[:, cluster]
                 shifted = part.T @ (a @ part - values[cluster].mean() * part)
                 x[:, cluster] = part @ np.linalg.eigh(shifted.astype(np.float64))[1]
+    x /= np.linalg.norm(x, axis=0)  # before the eigenvalues, which a longer vector would make greater
     values = np.einsum("ij,ij->j", x, a @ x)
     order = np.argsort(-values, kind="stable")
-    return values[order] * scale, x[:, order] / np.linalg.norm(x[:, order], axis=0)
+    return values[order] * scale, x[:, order]
 
 
 def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:
