@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lawtrail.functions import ordinals
 from lawtrail.functions import patterns as P
-from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, is_blank, normalize_arabic, strip
+from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, normalize_arabic, strip
 
 KEY = "raw_object_key"
 
@@ -33,6 +33,17 @@ def _extract(col: Column, pattern: str, group: int, **flags) -> Column:
 # ---------------------------------------------------------------------------
 
 
+def _top(text: Column) -> Column:
+    """The lines that begin in a text's first 2,000 characters. The header usually stands there."""
+    end = F.locate("\n", text, 2000)
+    return F.when(end > 0, F.left(text, end)).otherwise(text)
+
+
+def _first_in(text: Column, pattern: str) -> Column:
+    """Group 1 of the first match, which is looked for in the whole text only if the top has none; '' without any."""
+    return F.coalesce(_nullif_empty(F.regexp_extract(_top(text), pattern, 1)), F.regexp_extract(text, pattern, 1))
+
+
 def reject_reason_col(text: Column) -> Column:
     """Why a snapshot cannot be loaded: NULL_TEXT, MISSING_FIELDS, MISSING_STATUS, or NULL."""
     has_all = None
@@ -42,7 +53,7 @@ def reject_reason_col(text: Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("NULL_TEXT"))
         .when(~has_all, F.lit("MISSING_FIELDS"))
-        .when(~text.rlike(P.java(P.line_after(P.STATUS_LABEL))), F.lit("MISSING_STATUS"))
+        .when(_first_in(text, P.java(P.line_after(P.STATUS_LABEL))) == "", F.lit("MISSING_STATUS"))
     )
 
 
@@ -66,9 +77,9 @@ def with_headers(objects: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     df = objects.withColumns({
-        "_title": strip(F.regexp_extract(text, P.java("^" + P.line_after(P.NAME_LABEL, P.ISSUE_LABEL), multiline=True), 1)),
-        "_il": F.regexp_extract(text, P.java(P.line_after(P.ISSUE_LABEL, P.PUBLICATION_LABEL)), 1),
-        "_pl": F.regexp_extract(text, P.java(P.line_after(P.PUBLICATION_LABEL, P.STATUS_LABEL)), 1),
+        "_title": _first_in(text, P.java("^" + P.line_after(P.NAME_LABEL, P.ISSUE_LABEL), multiline=True)),
+        "_il": _first_in(text, P.java(P.line_after(P.ISSUE_LABEL, P.PUBLICATION_LABEL))),
+        "_pl": _first_in(text, P.java(P.line_after(P.PUBLICATION_LABEL, P.STATUS_LABEL))),
     })
     hijri, gregorian = P.java(P.HIJRI_DATE), P.java(P.GREGORIAN_DATE)
 
@@ -85,7 +96,7 @@ def with_headers(objects: DataFrame) -> DataFrame:
 
     pub_found = (F.col("_ph") != "") & (F.col("_pg") != "")
     df = df.withColumns({
-        "title_ar": _nullif_empty(F.col("_title")),
+        "title_ar": _nullif_empty(strip(F.col("_title"))),
         "issue_date_hijri": F.when(F.col("_ih") != "", F.concat(F.col("_ih"), F.lit(" هـ"))),
         "issue_date": F.when(F.col("_ig") != "", greg("_ig")),
         "_pub_found": pub_found,
@@ -109,8 +120,8 @@ def key_date(key: Column) -> Column:
 
 def with_statuses(df: DataFrame) -> DataFrame:
     """Add status_ar, the stripped line after 'الحالة', and status_en, its English name by exact match."""
-    pat = P.java(P.line_after(P.STATUS_LABEL))
-    df = df.withColumn("status_ar", F.when(F.col("text").rlike(pat), strip(F.regexp_extract(F.col("text"), pat, 1))))
+    df = df.withColumn("_status", _first_in(F.col("text"), P.java(P.line_after(P.STATUS_LABEL))))
+    df = df.withColumn("status_ar", F.when(F.col("_status") != "", strip(F.col("_status")))).drop("_status")
     names = F.create_map(*[F.lit(x) for kv in P.STATUS_NAMES.items() for x in kv])
     return df.withColumn("status_en", F.coalesce(F.try_element_at(names, F.col("status_ar")), F.col("status_ar")))
 
@@ -147,15 +158,20 @@ def prepare(objects: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _pieces(df: DataFrame, words: list[str]) -> DataFrame:
-    """Each text cut before every line that starts with one of the words: raw_object_key, piece, body, at, length.
+def _cut(df: DataFrame, heading: str, bodies: bool = True) -> DataFrame:
+    """Each text cut at its headings: raw_object_key, piece, heading, body, length (of the body), at.
 
-    Piece 0 is what precedes the first such line. ``at`` is the offset of the piece in the text.
+    Piece 0 is what precedes the first heading; ``at`` is the offset of a piece's heading in the text. ``heading`` starts with
+    the line feed before a heading's line. Everything that follows reads short headings instead of the text. Without
+    ``bodies`` only their lengths are kept.
     """
-    cut = "\n(?=" + "|".join(words) + ")"
-    rows = df.select(KEY, F.posexplode(F.split(F.concat(F.lit("\n"), "text"), cut, -1)).alias("piece", "body"))
+    text, pattern = F.concat(F.lit("\n"), "text"), P.java(heading)
+    heads, between = F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit(pattern), 0)), F.split(text, pattern, -1)
+    held = F.arrays_zip(heads.alias("heading"), (between if bodies else F.transform(between, F.length)).alias("body"))
+    rows = df.select(KEY, F.posexplode(held).alias("piece", "_held")).select(KEY, "piece", "_held.heading", "_held.body")
+    rows = rows.withColumn("length", F.length("body")) if bodies else rows.withColumnRenamed("body", "length")
     before = Window.partitionBy(KEY).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("at", F.coalesce(F.sum(F.length("body") + 1).over(before), F.lit(0)) - 1)
+    return rows.withColumn("at", F.coalesce(F.sum(F.length("heading") + F.col("length")).over(before), F.lit(0)))
 
 
 def _longest(text: Column, names: dict[str, int]) -> Column:
@@ -197,52 +213,19 @@ def segment_articles(valid: DataFrame, complete: bool = False) -> DataFrame:
     """One row per article heading: raw_object_key, pos, number, start, section.
 
     ``start`` is the 0-based offset just after the heading; ``section`` the stripped text up to the next heading or the end.
-    Lines that start with the word for an article are taken first; what number follows, if any, is read in a step of its own.
+    Headings are found in one search of the text; their numbers are read in a step of its own.
 
     A heading takes the rest of the line that its number's next visible character stands in: a heading alone on its line
     swallows the next one, which is then no heading itself. With ``complete`` it ends with its own line, and ordinals up to
     999 are read instead of 30; numbers of over 18 digits are then no headings, and otherwise have no ``number``.
     """
-    rows = _pieces(valid, [r"\(?المادة", "مادة"])
-    rows = rows.withColumn("_opening", F.regexp_extract("body", P.java(r"^\(?(?:ال)?مادة\s*(?:رقم\s*)?"), 0))
-    rows = rows.withColumn("_stated", F.substr("body", F.length("_opening") + 1))
+    rows = _cut(valid, P.article_heading(complete)).where("piece > 0")
+    rows = rows.withColumn("_opening", F.regexp_extract("heading", P.java(r"^\n\(?(?:ال)?مادة\s*(?:رقم\s*)?"), 0))
+    rows = rows.withColumn("_stated", F.substr("heading", F.length("_opening") + 1))
     rows = _read_ordinal(_read_numeral(rows, "_stated"), "_stated", 999 if complete else 30)
-    opening, spaced = F.col("_opening"), F.col("_opening").rlike(P.java(r"^\(?المادة\s"))
-    closed = F.substr("_stated", F.col("_ordinal.length") + 1, F.lit(1)) == ")"
-    numeral = F.struct(F.length("_digits").alias("length"), _value(F.col("_digits")).alias("number"))
-    ordinal = F.struct("_ordinal.length", "_ordinal.number")
-    stated = (
-        F.when(opening.startswith("("), F.when(spaced & closed & ~opening.contains("رقم"), F.struct((F.col("_ordinal.length") + 1).alias("length"), "_ordinal.number")))
-        .when(opening.contains("رقم"), F.when(spaced & F.col("_stated").rlike(P.java(r"^\(\d+\)")), numeral))
-        .when(F.col("_ordinal").isNotNull(), ordinal)
-        .when(F.col("_digits") != "", numeral)
-    )
-    rows = rows.withColumn("_stated", F.when(F.col("piece") > 0, stated)).withColumn("_end", F.length("_opening") + F.col("_stated.length"))
-    rows = rows.withColumn("_rest", F.substr("body", F.col("_end") + 1))
-    line = F.length(F.regexp_extract("_rest", P.java(r"^[^\n]*" if complete else r"^\s*[^\n]*"), 0))
-    rows = rows.withColumns({"_start": F.col("_end") + line, "_line": F.length(F.substring_index("body", "\n", 1))})
-    heads = F.col("_stated").isNotNull()
-    in_text = Window.partitionBy(KEY).orderBy("piece")
-    if complete:
-        rows = rows.withColumns({"_head": heads & F.col("_stated.number").isNotNull(), "_swallowed": F.lit(False), "_open": F.lit(False)})
-    else:
-        # A heading followed by white space alone swallows the next piece's first line. In a run of such headings every
-        # second one is swallowed.
-        rows = rows.withColumn("_open", heads & is_blank(F.col("_rest")))
-        last = F.max(F.when(~F.col("_open"), F.col("piece"))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.withColumn("_swallowed", (F.col("piece") - F.coalesce(last, F.col("piece") - 1) - 1) % 2 == 1)
-        rows = rows.withColumn("_head", heads & ~F.col("_swallowed"))
-    following = F.lead(F.col("at") + F.col("_line")).over(in_text)
-    rows = rows.withColumns({
-        "pos": F.count_if("_head").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-        "start": F.when(F.col("_head"), F.when(F.col("_open"), F.coalesce(following, F.col("at") + F.length("body"))).otherwise(F.col("at") + F.col("_start"))),
-        "_part": F.when(F.col("_head"), F.substr("body", F.col("_start") + 1)).when(F.col("_swallowed"), F.substr("body", F.col("_line") + 1))
-                  .otherwise(F.concat(F.lit("\n"), "body")),
-    })
-    parts = F.array_sort(F.collect_list(F.struct("piece", "_part")))["_part"]
-    sections = rows.where("pos > 0").groupBy(KEY, "pos").agg(
-        F.max(F.when(F.col("_head"), F.col("_stated.number"))).alias("number"), F.max("start").cast("int").alias("start"), parts.alias("_parts"))
-    return sections.select(KEY, "pos", "number", "start", strip(F.array_join("_parts", "")).alias("section"))
+    return rows.select(
+        KEY, F.col("piece").alias("pos"), F.coalesce("_ordinal.number", _value(F.col("_digits"))).alias("number"),
+        (F.col("at") + F.length("heading") - 1).cast("int").alias("start"), strip(F.col("body")).alias("section"))
 
 
 def drop_repeated_index(sections_rows: DataFrame) -> DataFrame:
@@ -336,16 +319,15 @@ def find_chapters(valid: DataFrame) -> DataFrame:
     A heading is a line that starts with the word for a chapter and a number. 'الفصل' headings are used when a text has
     any, else 'الباب' ones; a text with neither gets the placeholder (NULL number and remainder, start 0).
     """
-    rows = _pieces(valid, P.CHAPTER_WORDS)
-    rows = rows.withColumn("_opening", F.regexp_extract("body", P.java(rf"^(?:{'|'.join(P.CHAPTER_WORDS)})\s*"), 0))
-    rows = _read_numeral(rows.withColumn("_stated", F.substr("body", F.length("_opening") + 1)), "_stated")
+    rows = _cut(valid, P.chapter_heading(), bodies=False)
+    rows = rows.withColumn("_opening", F.regexp_extract("heading", P.java(rf"^\n(?:{'|'.join(P.CHAPTER_WORDS)})\s*"), 0))
+    rows = _read_numeral(rows.withColumn("_stated", F.substr("heading", F.length("_opening") + 1)), "_stated")
     rows = rows.withColumn("_ordinal", _longest(F.col("_stated"), P.CHAPTER_NAMES))
     end = F.coalesce("_ordinal.length", F.length("_digits"))
-    word = F.coalesce(*[F.when(F.startswith("body", F.lit(w)), F.lit(i)) for i, w in enumerate(P.CHAPTER_WORDS)])
-    found = (F.col("piece") > 0) & (F.col("_ordinal").isNotNull() | (F.col("_digits") != ""))
     rows = rows.withColumns({
-        "number": F.coalesce("_ordinal.number", _value(F.col("_digits"))), "_word": F.when(found, word),
-        "remainder": strip(F.substring_index(F.substr("_stated", end + 1), "\n", 1)),
+        "number": F.coalesce("_ordinal.number", _value(F.col("_digits"))),
+        "_word": F.coalesce(*[F.when(F.startswith("_opening", F.lit(f"\n{w}")), F.lit(i)) for i, w in enumerate(P.CHAPTER_WORDS)]),
+        "remainder": strip(F.substr("_stated", end + 1)),
     })
     rows = rows.withColumn("_used", F.min("_word").over(Window.partitionBy(KEY)))
     none = F.col("_used").isNull()

@@ -141,3 +141,15 @@ def test_high_numbers_keep_their_articles_and_chapters(spark):
     assert {r.title_ar for r in rows.collect()} == {"المادة (1000)", "المادة (1001)"}
     chapters = spark.createDataFrame([("k", 120, "x", 0)], "raw_object_key string, number int, remainder string, start int")
     assert documents.dedupe_chapters(chapters).first().title_ar == "الفصل (120): x"
+
+
+def test_texts_are_sorted_once_to_find_articles(spark):
+    texts = _objects(spark, {"a": TEXTS["colon"]})
+    plan = D.segment_articles(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+
+
+def test_header_below_the_first_lines(spark):
+    texts = _objects(spark, {"a": HEADER, "b": "مقدمة طويلة\n" * 500 + HEADER})
+    rows = D.prepare(texts).select("title_ar", "issue_date", "status_ar", "reject_reason").collect()
+    assert rows[0] == rows[1] and rows[0].title_ar == "نظام تجريبي" and rows[0].status_ar == "ساري" and rows[0].reject_reason is None
