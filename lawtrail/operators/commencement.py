@@ -74,7 +74,8 @@ def with_commencement(df: DataFrame, text: str = "text") -> DataFrame:
     # Only lines that may name an event are normalised and cut into clauses: few of a text.
     lines = F.regexp_extract_all(text, F.lit(P.java(P.event_lines(), multiline=True)), 0)
     spaced = F.regexp_replace(normalize_arabic(F.array_join(lines, "\n")), P.java(r"[\s&&[^\n]]+"), " ")
-    clauses = F.filter(F.split(spaced, P.java(r"\n|" + P.CLAUSE_START)), lambda c: c.rlike(P.java("^" + P.CLAUSE_START)))
+    # A clause without an event is dropped first, because reading it would try every length of its other parts in vain.
+    clauses = F.filter(F.split(spaced, P.java(r"\n|" + P.CLAUSE_START)), lambda c: c.rlike(P.java("^" + P.CLAUSE_START)) & c.rlike(P.java(P.EVENT)))
     read = F.filter(F.transform(clauses, _read_clause), lambda c: c["event"] != "")
     found = F.filter(F.transform(read, ranked), lambda c: c["rank"].isNotNull() & (
         (c["rank"] != skipped) | duration_cols(c["delay"])[0].isNotNull()))

@@ -266,11 +266,11 @@ def resolve_amendments(sections_rows: DataFrame, marker: str | None = None) -> D
     """
     phrase = P.AMENDMENTS_PHRASE
     sec = F.col("section")
-    at = F.instr(sec, phrase)
+    amended = sec.contains(phrase)
     df = sections_rows.withColumn("_first", F.col("pos") == F.min("pos").over(Window.partitionBy(KEY, "number")))
     df = df.withColumns({
-        "_src": F.when(F.col("_first"), F.when(at > 0, F.substr(sec, at + F.lit(len(phrase))))).otherwise(sec),
-        "_base": F.when(F.col("_first"), F.when(at > 0, strip(F.substring_index(sec, phrase, 1))).otherwise(sec)),
+        "_src": F.when(F.col("_first"), F.when(amended, F.substr(sec, F.instr(sec, phrase) + F.lit(len(phrase))))).otherwise(sec),
+        "_base": F.when(F.col("_first"), F.when(amended, strip(F.substring_index(sec, phrase, 1))).otherwise(sec)),
     })
     df = _with_replacement(df, "_src", "_cand", marker).select(KEY, "number", "pos", "start", "_base", "_cand")
     return df.groupBy(KEY, "number").agg(
@@ -282,7 +282,7 @@ def resolve_amendments(sections_rows: DataFrame, marker: str | None = None) -> D
 
 def _before_form(content: Column) -> Column:
     """Content before the first feedback-form marker that occurs anywhere, the markers tried in list order."""
-    return F.coalesce(*[F.when(F.instr(content, m) > 0, F.substring_index(content, m, 1)) for m in P.FORM_MARKERS], content)
+    return F.coalesce(*[F.when(content.contains(m), F.substring_index(content, m, 1)) for m in P.FORM_MARKERS], content)
 
 
 def clean_articles(resolved: DataFrame, whole_lines: bool = False) -> DataFrame:

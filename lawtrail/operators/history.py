@@ -137,6 +137,7 @@ class Merge:
         return df.select(*[F.col(n).cast(t) for n, t in columns_of(SCHEMAS[table])])
 
     def tables(self) -> dict[str, DataFrame]:
+        self._headings, self._articles  # All tables together need both, so each is read once.
         return {name: getattr(self, name) for name in SCHEMAS}
 
     @cached_property
@@ -212,20 +213,30 @@ class Merge:
         """Chapters of every new version's first object."""
         return written(D.dedupe_chapters(D.find_chapters(self._new_texts)), "chapters")
 
+    def _read_articles(self, *contents: str) -> DataFrame:
+        """Articles of every new version, with their chapter, ids and content fingerprint, and with ``contents`` if named."""
+        # Chapters that are not written yet are found in the same pass over the texts.
+        chapters = self._headings if "_headings" in self.__dict__ else D.dedupe_chapters(D.find_chapters(self._new_texts))
+        parsed = D.articles_in(self._new_texts, chapters).withColumnRenamed("title_ar", "article_title_ar")
+        parsed = parsed.select(KEY, "chapter_title_ar", "article_title_ar", fingerprint(F.col("content_ar")).alias("hash"), *contents)
+        rows = parsed.join(self._new_versions, KEY).withColumn("chapter_id", digest(F.col("law_id"), F.col("chapter_title_ar")))
+        return written(rows.withColumn("article_id", digest(F.col("chapter_id"), F.col("article_title_ar"), F.col("hash"))), "articles")
+
     @cached_property
     def _articles(self) -> DataFrame:
-        """Articles of every new version, with their chapter, ids and content fingerprint."""
-        parsed = D.articles_in(self._new_texts, self._headings).withColumnRenamed("title_ar", "article_title_ar")
-        rows = parsed.join(self._new_versions, KEY).withColumn("hash", fingerprint(F.col("content_ar")))
-        rows = rows.withColumn("chapter_id", digest(F.col("law_id"), F.col("chapter_title_ar")))
-        rows = rows.withColumn("article_id", digest(F.col("chapter_id"), F.col("article_title_ar"), F.col("hash")))
-        return written(rows.drop("start", "number"), "articles")
+        """Articles of every new version with their contents, which are together as long as the texts."""
+        return self._read_articles("content_ar")
+
+    @cached_property
+    def _held(self) -> DataFrame:
+        """Articles of every new version; without contents, unless those were read before."""
+        return self._articles if "_articles" in self.__dict__ else self._read_articles()
 
     @cached_property
     def chapters(self) -> DataFrame:
         """Chapters not stored yet, one per (law, chapter title), with or without articles."""
         headed = self._headings.join(self._new_versions, KEY).select(*LAW_COLUMNS, "title_ar", "title_en", "batch")
-        bare = self._articles.where(F.col("chapter_title_ar") == PLACEHOLDER_CHAPTER_AR).select(
+        bare = self._held.where(F.col("chapter_title_ar") == PLACEHOLDER_CHAPTER_AR).select(
             *LAW_COLUMNS, F.col("chapter_title_ar").alias("title_ar"), F.lit(PLACEHOLDER_CHAPTER_EN).alias("title_en"), "batch")
         seen = headed.unionByName(bare).groupBy(*LAW_COLUMNS, "title_ar").agg(F.max("title_en").alias("title_en"), F.min("batch").alias("batch"))
         seen = seen.withColumn("chapter_id", digest(F.col("law_id"), F.col("title_ar")))
@@ -234,13 +245,20 @@ class Merge:
     @cached_property
     def articles(self) -> DataFrame:
         """Revisions not stored yet: one per (logical article, content fingerprint), holding the content first seen."""
-        first = self._articles.groupBy("article_id", "chapter_id", *LAW_COLUMNS, "chapter_title_ar", "article_title_ar", "hash").agg(
-            F.min(F.struct("seq", "content_ar", "batch")).alias("first"))
+        return self._rows("articles", self._revisions(self._articles, "content_ar").withColumn("content_en", F.lit(None)))
+
+    @cached_property
+    def revisions(self) -> DataFrame:
+        """As ``articles``, without the contents: for ids, titles and counts, which need not carry them."""
+        return self._revisions(self._held).select(*[n for n, _ in columns_of(SCHEMAS["articles"]) if not n.startswith("content")])
+
+    def _revisions(self, rows: DataFrame, *contents: str) -> DataFrame:
+        first = rows.groupBy("article_id", "chapter_id", *LAW_COLUMNS, "chapter_title_ar", "article_title_ar", "hash").agg(
+            F.min(F.struct("seq", *contents, "batch")).alias("first"))
         new = first.join(self.stored.articles.select("article_id"), "article_id", "left_anti")
-        nothing = F.lit(None).cast("string")
-        return self._rows("articles", new.select("*", "first.*").withColumns({
-            "title_ar": F.col("article_title_ar"), "title_en": nothing, "content_en": nothing,
-            "chapter_title_en": F.when(F.col("chapter_title_ar") == PLACEHOLDER_CHAPTER_AR, F.lit(PLACEHOLDER_CHAPTER_EN))}))
+        return new.select("*", "first.*").withColumns({
+            "title_ar": F.col("article_title_ar"), "title_en": F.lit(None).cast("string"),
+            "chapter_title_en": F.when(F.col("chapter_title_ar") == PLACEHOLDER_CHAPTER_AR, F.lit(PLACEHOLDER_CHAPTER_EN))})
 
     @cached_property
     def links(self) -> DataFrame:
@@ -249,7 +267,8 @@ class Merge:
         A link is changed when the nearest lower version of the law that holds the same logical article had a different
         content fingerprint. Stored links take part in that comparison and never change themselves.
         """
-        new = self._articles.dropDuplicates(["law_version_id", "chapter_title_ar", "article_title_ar"])
+        # One row for each article title of a version: only its first object is read, and a title stands for one number.
+        new = self._held
         mine = [*LOGICAL, "version_number", "hash"]
         before = self.stored.links.join(new.select(*LOGICAL).distinct(), LOGICAL, "left_semi").select(*mine, F.lit(None).alias("_row"))
         payload = F.struct("article_id", "law_version_id", "law_title_ar", "issue_date", "effective_date", "batch")

@@ -8,6 +8,8 @@ the new rows into the previous tables.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +52,12 @@ def dim_regulations(h: History | Merge) -> DataFrame:
     )
 
 
-def dim_articles(h: History | Merge) -> DataFrame:
-    """Every stored article revision with its chapter and regulation."""
-    return h.articles.select(
+def dim_articles(h: History | Merge, contents: bool = True) -> DataFrame:
+    """Every stored article revision with its chapter and regulation; of a merge, also without the ``contents``."""
+    return (h.articles if contents else h.revisions).select(
         "article_id", "chapter_id", F.col("law_id").alias("regulation_id"), F.col("law_title_ar").alias("title_ar"), "issue_date",
         "chapter_title_ar", "chapter_title_en", F.col("title_ar").alias("article_title_ar"), F.col("title_en").alias("article_title_en"),
-        "content_ar", "content_en", "hash",
+        *(["content_ar", "content_en"] if contents else []), "hash",
     )
 
 
@@ -115,14 +117,17 @@ STAR_TABLES = ["dim_regulations", "dim_articles", "dim_date", "dim_change_type",
 
 
 class Star(dict):
-    """The star schema of a history, by table name; a table is planned when it is first asked for."""
+    """The star schema of a history, by table name; a table is planned when it is first asked for.
+
+    Measures and checks read no article's content; for them, a merge's ``dim_articles`` can do without ``contents``.
+    """
 
-    def __init__(self, spark: SparkSession, history: History | Merge):
+    def __init__(self, spark: SparkSession, history: History | Merge, contents: bool = True):
         super().__init__()
-        self.spark, self.history = spark, history
+        self.spark, self.history, self.contents = spark, history, contents
 
     def __missing__(self, name: str) -> DataFrame:
-        build = {"dim_regulations": dim_regulations, "dim_articles": dim_articles, "dim_date": dim_date,
+        build = {"dim_regulations": dim_regulations, "dim_articles": partial(dim_articles, contents=self.contents), "dim_date": dim_date,
                  "fact_article_changes": fact_article_changes}
         self[name] = dim_change_type(self.spark) if name == "dim_change_type" else build[name](self.history)
         return self[name]

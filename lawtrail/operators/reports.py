@@ -78,8 +78,9 @@ def commencement_audit(h: History) -> DataFrame:
 def current_articles(h: History) -> DataFrame:
     """Articles of each law's highest version, with chapter and content."""
     top = h.versions.groupBy("law_id").agg(F.max_by("law_version_id", "version_number").alias("law_version_id"))
+    contents = h.articles.select("article_id", "content_ar")  # before the links, which then need no reading of their own
     links = h.links.join(top, "law_version_id", "left_semi")
-    return links.join(h.articles.select("article_id", "content_ar"), "article_id").select(
+    return links.join(contents, "article_id").select(
         F.col("law_title_ar").alias("title_ar"), "issue_date", "version_number", "chapter_title_ar", "article_title_ar", "content_ar"
     )
 

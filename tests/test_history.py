@@ -159,3 +159,10 @@ def test_streamed_history_follows_the_order_of_landing(spark, tmp_path, batches)
     assert found == {("2025-01-02/bb/raw.txt", 1), ("2025-01-01/aa/raw.txt", 2), ("2025-01-06/aa/raw.txt", 3)}
     facts = [(r.article_title_ar, r.version_number) for r in wh.read_table("facts").collect()]
     assert sorted(facts) == [("المادة الأولى", 3), ("المادة الثانية", 2)]
+
+
+def test_article_contents_are_carried_only_for_tables_that_hold_them(spark):
+    h = build(spark, DAYS)
+    assert h.links.count() and "content_ar" not in h._held.columns
+    columns = h.revisions.columns
+    assert "content_ar" not in columns and sorted(h.revisions.collect()) == sorted(h.articles.select(columns).collect())

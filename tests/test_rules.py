@@ -104,3 +104,11 @@ def test_only_lines_that_may_name_an_event_are_read(spark):
     df = spark.createDataFrame([("k", "\n".join(lines))], "raw_object_key string, text string")
     assert df.select(found).first()[0] == [lines[1]]
     assert E.classify_commencement(df).first()["rule"] == "FROM_PUBLICATION"
+
+
+def test_white_space_of_any_width_is_stripped_and_visible_ends_stay(spark):
+    from lawtrail.functions.text import strip
+
+    texts = ["نص ", "نص　", "نص  \n", "نص\u0085", "ب", "\U0001F600", " ", "", "a", "é\t", "ن é"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip(F.col("t")).alias("s")).collect()
+    assert [r.s for r in rows] == [r.t.strip() for r in rows]
