@@ -9,14 +9,18 @@ object reuse that partitioning and add no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lawtrail.functions import ordinals
 from lawtrail.functions import patterns as P
-from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, normalize_arabic, strip
+from lawtrail.functions.text import WS, ascii_digits, collapse_ws, fingerprint, holds, normalize_arabic, strip
 
 KEY = "raw_object_key"
+HEADER_COLUMNS = ["title_ar", "issue_date", "issue_date_hijri", "publication_date", "publication_date_hijri"]
 
 
 def _nullif_empty(c: Column) -> Column:
@@ -139,18 +143,16 @@ def prepare(objects: DataFrame) -> DataFrame:
     """
     df = objects.withColumn("_valid_reject", reject_reason_col(F.col("text")))
     df = with_statuses(with_headers(df))
-    df = df.withColumns(
-        {
-            "reject_reason": F.coalesce(F.col("_valid_reject"), F.col("header_reject")),
-            "hash": fingerprint(F.col("text")),
-            "collected_at": key_date(F.col(KEY)),
-        }
-    )
-    df = df.withColumn("loaded", F.col("reject_reason").isNull())
+    # A filter on columns made by expressions repeats these, all searches of the text included; one on a generated row reads it.
+    read = [F.coalesce("_valid_reject", "header_reject").alias("reject_reason"), *HEADER_COLUMNS, "status_ar", "status_en"]
+    df = df.select(*objects.drop("collected_at").columns, F.explode(F.array(F.struct(*read))).alias("_read"))
+    df = df.select(*objects.drop("collected_at").columns, "_read.*").withColumns({
+        "hash": fingerprint(F.col("text")),
+        "collected_at": key_date(F.col(KEY)),
+        "loaded": F.col("reject_reason").isNull(),
+    })
     # Header columns of rejected objects are meaningless.
-    for c in ["title_ar", "issue_date", "issue_date_hijri", "publication_date", "publication_date_hijri"]:
-        df = df.withColumn(c, F.when(F.col("loaded"), F.col(c)))
-    return df.drop("_valid_reject", "header_reject")
+    return df.withColumns({c: F.when(F.col("loaded"), F.col(c)) for c in HEADER_COLUMNS})
 
 
 # ---------------------------------------------------------------------------
@@ -266,7 +268,7 @@ def resolve_amendments(sections_rows: DataFrame, marker: str | None = None) -> D
     """
     phrase = P.AMENDMENTS_PHRASE
     sec = F.col("section")
-    amended = sec.contains(phrase)
+    amended = holds(sec, phrase)
     df = sections_rows.withColumn("_first", F.col("pos") == F.min("pos").over(Window.partitionBy(KEY, "number")))
     df = df.withColumns({
         "_src": F.when(F.col("_first"), F.when(amended, F.substr(sec, F.instr(sec, phrase) + F.lit(len(phrase))))).otherwise(sec),
@@ -282,7 +284,8 @@ def resolve_amendments(sections_rows: DataFrame, marker: str | None = None) -> D
 
 def _before_form(content: Column) -> Column:
     """Content before the first feedback-form marker that occurs anywhere, the markers tried in list order."""
-    return F.coalesce(*[F.when(content.contains(m), F.substring_index(content, m, 1)) for m in P.FORM_MARKERS], content)
+    cut = F.coalesce(*[F.when(content.contains(m), F.substring_index(content, m, 1)) for m in P.FORM_MARKERS])
+    return F.when(content.rlike("|".join(P.FORM_MARKERS)), cut).otherwise(content)  # Few articles hold any: one search rules them out.
 
 
 def clean_articles(resolved: DataFrame, whole_lines: bool = False) -> DataFrame:
@@ -319,7 +322,10 @@ def find_chapters(valid: DataFrame) -> DataFrame:
     A heading is a line that starts with the word for a chapter and a number. 'الفصل' headings are used when a text has
     any, else 'الباب' ones; a text with neither gets the placeholder (NULL number and remainder, start 0).
     """
-    rows = _cut(valid, P.chapter_heading(), bodies=False)
+    # Looking for a line with either word is far cheaper than searching a text that has none for headings.
+    text = F.col("text")
+    worded = reduce(or_, [text.startswith(w) | text.contains(f"\n{w}") for w in P.CHAPTER_WORDS])
+    rows = _cut(valid.select(KEY, F.when(~worded, "").otherwise(text).alias("text")), P.chapter_heading(), bodies=False)
     rows = rows.withColumn("_opening", F.regexp_extract("heading", P.java(rf"^\n(?:{'|'.join(P.CHAPTER_WORDS)})\s*"), 0))
     rows = _read_numeral(rows.withColumn("_stated", F.substr("heading", F.length("_opening") + 1)), "_stated")
     rows = rows.withColumn("_ordinal", _longest(F.col("_stated"), P.CHAPTER_NAMES))

@@ -283,11 +283,12 @@ class Merge:
             "date_key": F.date_format("effective_date", "yyyyMMdd").cast("int")}))
 
 
-def prepare_docs(objects: DataFrame, sources: DataFrame, months: DataFrame, source_name: str = DEFAULT_SOURCE,
+def prepare_docs(objects: DataFrame, sources: DataFrame, months: DataFrame | None, source_name: str = DEFAULT_SOURCE,
                  seq: str | Column = KEY, batch: Column | None = None) -> DataFrame:
     """Objects ready to load: validated, headers read, fingerprinted, source and law attached, effective date computed.
 
-    ``seq`` orders them, and must start with a day; ``batch`` is the number of the batch each belongs to.
+    ``seq`` orders them, and must start with a day; ``batch`` is the number of the batch each belongs to. Without the
+    calendar's ``months`` effective dates are left out, and the texts are not searched for commencement clauses.
     """
     from lawtrail.operators.commencement import with_effective_dates
 
@@ -295,7 +296,7 @@ def prepare_docs(objects: DataFrame, sources: DataFrame, months: DataFrame, sour
     df = attach_source(df, sources, source_name)
     df = df.withColumn("law_id", F.when(F.col("loaded"), law_id(F.col("source_id"), F.col("title_ar"), F.col("issue_date"))))
     df = df.withColumn("law_version_id", digest(F.col("law_id"), F.col("hash")))
-    return with_effective_dates(df, months)
+    return df if months is None else with_effective_dates(df, months)
 
 
 def load_report(docs: DataFrame, versions: DataFrame, links: DataFrame) -> DataFrame:

@@ -153,3 +153,20 @@ def test_header_below_the_first_lines(spark):
     texts = _objects(spark, {"a": HEADER, "b": "مقدمة طويلة\n" * 500 + HEADER})
     rows = D.prepare(texts).select("title_ar", "issue_date", "status_ar", "reject_reason").collect()
     assert rows[0] == rows[1] and rows[0].title_ar == "نظام تجريبي" and rows[0].status_ar == "ساري" and rows[0].reject_reason is None
+
+
+def test_kept_objects_are_searched_for_headers_once(spark):
+    texts = spark.createDataFrame([("2025-01-01/a/raw.txt", "a text without headers")], "raw_object_key string, text string")
+    read = D.prepare(texts)
+
+    def searches(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(")
+
+    assert 0 < searches(read.where("loaded")) <= searches(read)
+
+
+def test_feedback_form_labels_are_tried_in_their_order(spark):
+    # Made up: the label tried first stands after another one.
+    rows = [("k", 1, 0, "نص المادة تعليق ثم الاسم والبقية"), ("k", 2, 9, "نص المادة تعليق"), ("k", 3, 20, "نص المادة")]
+    cleaned = D.clean_articles(spark.createDataFrame(rows, "raw_object_key string, number long, start int, content string"))
+    assert [r.content_ar for r in cleaned.orderBy("number").collect()] == ["نص المادة تعليق ثم", "نص المادة", "نص المادة"]
